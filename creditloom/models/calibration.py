@@ -42,6 +42,11 @@ class CalibratedModel:
 
     folds: tuple[tuple[Model, Sigmoid], ...]
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The columns to assemble, in order, for the model's expressions."""
+        return self.folds[0][0].features
+
     def probability(self) -> Column:
         parts = [sigmoid.probability(model.score()) for model, sigmoid in self.folds]
         return sum(parts[1:], parts[0]) / len(parts)

@@ -1,9 +1,10 @@
 """Labelled rows laid out for repeated fitting, and what the model families have in common."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
+from itertools import batched, product
+from typing import Protocol, TypeVar
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,27 +12,35 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import sql
 from creditloom.operators import splits
-from creditloom.runtime import MAX_CONCURRENT_JOBS, materialize
+from creditloom.operators.columns import require_columns
+from creditloom.runtime import MAX_CONCURRENT_JOBS, in_parallel, materialize
 
-# A fit starts hundreds of short jobs. Below the lower size, a task costs more to start than it
-# saves; the upper size is about 128 MB of doubles.
-_MIN_CELLS_PER_PARTITION = 500_000
-_MAX_CELLS_PER_PARTITION = 16_000_000
+Setting = TypeVar("Setting")
+Fitted = TypeVar("Fitted")
 
+# The array column from which models read a row's features.
+FEATURES = "_features"
 
-def feature_array(features: Sequence[str]) -> Column:
-    return F.expr(sql.array(map(sql.identifier, features), "DOUBLE"))
+# Below the lower size, a task costs more to start than it saves. The upper is 128 MB of doubles.
+_MIN_CELLS_PER_TASK = 400_000
+_MAX_CELLS_PER_TASK = 16_000_000
+
+
+def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the array that models read, with the named columns in the given order."""
+    require_columns(df.columns, features, "the matrix")
+    return df.withColumn(FEATURES, F.expr(sql.array(map(sql.identifier, features), "DOUBLE")))
 
 
 @dataclass(frozen=True)
 class Matrix:
-    """Rows with a unique key, a 0/1 label and numeric features without gaps."""
+    """Rows with a unique key, a 0/1 label and an array of features without gaps."""
 
     rows: DataFrame
     key: str
     label: str
     features: tuple[str, ...]
-    partitions: int
+    cells: int
 
     @classmethod
     def lay_out(cls, df: DataFrame, key: str, label: str, features: Sequence[str]) -> "Matrix":
@@ -42,32 +51,26 @@ class Matrix:
         """
         cells = df.count() * len(features)
         cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            math.ceil(cells / _MAX_CELLS_PER_PARTITION),
-            min(cores, math.ceil(cells / _MIN_CELLS_PER_PARTITION)),
-            1,
-        )
-        rows = materialize(df.repartition(partitions, key).sortWithinPartitions(key), "matrix")
-        return cls(rows, key, label, tuple(features), partitions)
+        worthwhile = min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK))
+        others = [column for column in df.columns if column not in features]
+        rows = assemble(df, features).select(*others, FEATURES)
+        rows = rows.repartition(max(_fewest_tasks(cells), worthwhile), key)
+        stored = materialize(rows.sortWithinPartitions(key), "matrix")
+        return cls(stored, key, label, tuple(features), cells)
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    @property
-    def concurrent_fits(self) -> int:
-        """Each fit caches its own copy of the rows, so many run at once only on idle cores."""
-        fitting = 4 * self.spark.sparkContext.defaultParallelism // self.partitions
-        return max(1, min(MAX_CONCURRENT_JOBS, fitting))
-
     def where(self, condition: Column) -> "Matrix":
         return replace(self, rows=self.rows.where(condition))
 
     def split(self, name: str) -> "Matrix":
         return self.where(F.col(splits.SPLIT) == name)
 
-    def narrowed(self, features: Sequence[str]) -> "Matrix":
-        return replace(self, features=tuple(features))
+    def first_features(self, count: int) -> "Matrix":
+        rows = self.rows.withColumn(FEATURES, F.slice(FEATURES, 1, count))
+        return replace(self, rows=rows, features=self.features[:count])
 
     def with_folds(self, folds: int = splits.FOLDS) -> "Matrix":
         return replace(self, rows=splits.stratified_folds(self.rows, self.key, self.label, folds))
@@ -81,19 +84,48 @@ class Matrix:
         """The ``features``, ``label`` and ``weight`` columns that MLlib estimators read."""
         width = {"ml_attr": {"num_attrs": len(self.features)}}
         return self.rows.select(
-            array_to_vector(feature_array(self.features)).alias("features", metadata=width),
+            array_to_vector(FEATURES).alias("features", metadata=width),
             label.cast("double").alias("label"),
             weight.alias("weight"),
         )
 
-    def balanced_vectors(self) -> DataFrame | None:
-        weight = self.balanced_weight()
-        return None if weight is None else self.vectors(F.col(self.label), weight)
+
+def fit_each(
+    samples: Sequence[Matrix],
+    settings: Sequence[Setting],
+    fit: Callable[[Sequence[str], DataFrame | None, Setting], Fitted],
+) -> list[list[Fitted]]:
+    """``fit(features, vectors, setting)`` for every sample and setting, sharing the cluster.
+
+    Vectors are class-balanced, or None for a sample that lacks a class. Small fits run side by
+    side, each on its share of the cores. Fits that fill the cluster run one after another, because
+    each caches its own copy of the rows.
+    """
+    spark = samples[0].spark
+    cores = spark.sparkContext.defaultParallelism
+    fewest = _fewest_tasks(max(sample.cells for sample in samples))
+    workers = max(1, min(MAX_CONCURRENT_JOBS, len(samples) * len(settings), cores // fewest))
+
+    def balanced_vectors(sample: Matrix) -> DataFrame | None:
+        weight = sample.balanced_weight()
+        if weight is None:
+            return None
+        return sample.vectors(F.col(sample.label), weight).coalesce(max(fewest, cores // workers))
+
+    inputs = zip([sample.features for sample in samples], in_parallel(spark, balanced_vectors, samples))
+    fitted = in_parallel(spark, lambda job: fit(*job[0], job[1]), product(inputs, settings), workers)
+    return [list(own) for own in batched(fitted, len(settings))]
+
+
+def _fewest_tasks(cells: int) -> int:
+    return max(1, math.ceil(cells / _MAX_CELLS_PER_TASK))
 
 
 class Model(Protocol):
+    features: tuple[str, ...]
+
     def score(self) -> Column:
-        """An uncalibrated score over the feature columns that rises with the risk of default."""
+        """An uncalibrated score of the assembled features that rises with the risk of default."""
 
 
 class ModelGrid(Protocol):

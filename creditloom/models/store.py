@@ -105,18 +105,18 @@ def save_forest(spark: SparkSession, forest: CalibratedModel, folder: str) -> No
         spark,
         lambda: write_table(local_table(spark, folds, _FOREST_FOLDS), folder, FOLDS),
         lambda: write_table(_tree_table(spark, forests), folder, TREES),
-        lambda: save_features(spark, forests[0].features, folder),
+        lambda: save_features(spark, forest.features, folder),
     )
 
 
 def save_logistic(spark: SparkSession, logistic: CalibratedModel, folder: str) -> None:
     """Save a calibrated logistic model with its feature list."""
     folds = [
-        (no, *sigmoid, model.intercept, list(model.weights))
+        (no, *sigmoid, model.intercept, list(zip(model.features, model.weights)))
         for no, (model, sigmoid) in enumerate(logistic.folds, start=1)
     ]
     write_table(local_table(spark, folds, _LOGISTIC_FOLDS), folder, FOLDS)
-    save_features(spark, [feature for feature, _ in logistic.folds[0][0].weights], folder)
+    save_features(spark, logistic.features, folder)
 
 
 def _tree_table(spark: SparkSession, forests: Sequence[Trees]) -> DataFrame:
@@ -176,11 +176,13 @@ def load_forest(spark: SparkSession, folder: str, features: Sequence[str]) -> Ca
     )
 
 
-def load_logistic(spark: SparkSession, folder: str) -> CalibratedModel:
-    folds = _load_folds(spark, folder, "logistic_a", "logistic_b", "intercept", "weights")
-    return CalibratedModel(
-        tuple(
-            (LogisticModel(intercept, tuple(map(tuple, weights))), Sigmoid(a, b))
-            for _, a, b, intercept, weights in folds
-        )
-    )
+def load_logistic(spark: SparkSession, folder: str, features: Sequence[str]) -> CalibratedModel:
+    """The saved logistic model, with its weights in the order of the saved ``features``."""
+    folds = []
+    for fold in _load_folds(spark, folder, "logistic_a", "logistic_b", "intercept", "weights"):
+        weights = dict.fromkeys(features, 0.0)
+        for term in fold.weights:
+            weights[term.feature] += term.weight
+        model = LogisticModel(tuple(features), tuple(weights.values()), fold.intercept)
+        folds.append((model, Sigmoid(fold.logistic_a, fold.logistic_b)))
+    return CalibratedModel(tuple(folds))

@@ -11,11 +11,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.models.matrix import feature_array
+from creditloom.models.matrix import FEATURES
 from creditloom.runtime import collect_bounded_arrow, new_folder
 
 MAX_NODES = 10_000_000
@@ -42,6 +42,17 @@ _MLLIB_NODES = """treeID int, nodeData struct<
 _PATHS_PER_CHUNK = 32_768
 
 
+class _GrownEnsemble(RandomForestRegressionModel):
+    """PySpark wraps every tree after a fit, at dozens of JVM calls each, unless this is lazy."""
+
+    trees = property(lambda self: RandomForestRegressionModel.trees.func(self))
+
+
+class _Grower(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> _GrownEnsemble:
+        return _GrownEnsemble(java_model)
+
+
 def _blank_nodes(trees: int, width: int) -> np.ndarray:
     nodes = np.zeros((trees, width), _NODE)
     nodes["feature"] = LEAF
@@ -75,12 +86,14 @@ class Trees:
         return cls(tuple(features), nodes)
 
     @classmethod
-    def from_mllib(
-        cls, spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str]
-    ) -> "Trees":
-        """Read the trees from the model's saved form, the only place where Python can see them."""
+    def grow(cls, vectors: DataFrame, features: Sequence[str], **params: object) -> "Trees":
+        """Fit MLlib's random forest regressor, with the given parameters, to weighted vectors.
+
+        The nodes are read from the model's saved form, the only place where Python can see them.
+        """
+        spark = vectors.sparkSession
         path = new_folder(spark, "trees")
-        model.write().save(path)
+        _Grower(weightCol="weight", cacheNodeIds=True, **params).fit(vectors).save(path)
         table = (
             spark.read.schema(_MLLIB_NODES)
             .parquet(f"{path}/data")
@@ -211,4 +224,4 @@ class Trees:
                 results.append(finish(node))
             return pa.concat_arrays(results)
 
-        return F.arrow_udf(walk, result_type)(feature_array(self.features))
+        return F.arrow_udf(walk, result_type)(FEATURES)

@@ -10,6 +10,7 @@ from creditloom.functions import scalar
 from creditloom.models import store
 from creditloom.models.calibration import CalibratedModel, calibrate_sigmoid
 from creditloom.models.forest import ForestGrid
+from creditloom.models.matrix import assemble
 from creditloom.operators.categories import Category
 from creditloom.operators.ordering import number_rows
 from creditloom.operators.preparation import Preparation
@@ -66,7 +67,7 @@ class ApplicantModel:
     def score(self, applications: DataFrame, history: Mapping[str, DataFrame]) -> DataFrame:
         """Each applicant's number, probability of default and class. Nothing is refitted."""
         features = feature_table(applications, history, self.shares).rows
-        matrix = self.preparation.transform(features, [KEY])
+        matrix = assemble(self.preparation.transform(features, [KEY]), self.forest.features)
         scored = matrix.select(KEY, self.forest.probability().alias("probability"))
         return number_rows(materialize(scored, "scores"), [], [KEY], "applicant_no").select(
             KEY,

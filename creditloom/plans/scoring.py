@@ -11,6 +11,7 @@ from creditloom.errors import MissingInputError
 from creditloom.functions import scalar, sql
 from creditloom.models import store
 from creditloom.models.calibration import CalibratedModel
+from creditloom.models.matrix import assemble
 from creditloom.operators import selection
 from creditloom.operators.columns import nans_to_null, project, require_columns
 from creditloom.operators.ordering import number_rows
@@ -40,7 +41,7 @@ def score_batch(
     uploads = read_uploads(spark, source, features)
     forest = store.load_forest(spark, model_dir, features)
     # Numbering samples its input before it sorts, which must not score the rows a second time.
-    scored = materialize(forest_scores(uploads, forest, features, [ROW_ID, UPLOAD_ID]), "scores")
+    scored = materialize(forest_scores(uploads, forest, [ROW_ID, UPLOAD_ID]), "scores")
     numbered = number_rows(scored, [UPLOAD_ID], [ROW_ID], "applicant_no")
     identity = [ROW_ID, UPLOAD_ID, "applicant_no"]
     verdict = scalar.verdict("predicted").alias("verdict")
@@ -93,12 +94,11 @@ def usable_rows(uploads: DataFrame, features: Sequence[str]) -> DataFrame:
     return uploads.where(_missing_cells(uploads, features) == 0)
 
 
-def forest_scores(
-    uploads: DataFrame, forest: CalibratedModel, features: Sequence[str], keep: Sequence[str]
-) -> DataFrame:
+def forest_scores(uploads: DataFrame, forest: CalibratedModel, keep: Sequence[str]) -> DataFrame:
     """Every row, marked ``usable`` with its score or else with its ``missing_features``."""
-    usable = F.col("usable")
-    scored = uploads.withColumn("usable", _missing_cells(uploads, features) == 0).select(
+    features, usable = forest.features, F.col("usable")
+    checked = uploads.withColumn("usable", _missing_cells(uploads, features) == 0)
+    scored = assemble(checked, features).select(
         *keep,
         usable,
         F.when(~usable, _names_where(_gaps(uploads, features))).alias("missing_features"),
@@ -109,7 +109,7 @@ def forest_scores(
 
 def logistic_scores(usable: DataFrame, logistic: CalibratedModel) -> DataFrame:
     """The calibrated probability, and the class by the uncalibrated mean margin."""
-    scored = usable.select(
+    scored = assemble(usable, logistic.features).select(
         ROW_ID, logistic.mean_score().alias("margin"), logistic.probability().alias("probability")
     )
     return scored.withColumn("predicted", scalar.predict_label("margin", 0.0))
@@ -119,7 +119,9 @@ def model_agreement(
     usable: DataFrame, forest: CalibratedModel, logistic: CalibratedModel
 ) -> DataFrame:
     """Rows and mean probabilities for each of the four pairs of the two models' classes."""
-    scored = usable.select(
+    if forest.features != logistic.features:
+        raise ValueError("the two models must share one feature list")
+    scored = assemble(usable, forest.features).select(
         forest.probability().alias("forest"),
         logistic.probability().alias("logistic"),
         scalar.predict_label(logistic.mean_score(), 0.0).alias("logistic_label"),

@@ -49,8 +49,9 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved logistic model's margin, probability and class for every usable uploaded row."""
-    usable = scoring.usable_rows(*_uploads_and_features(spark, data_dir))
-    return scoring.logistic_scores(usable, store.load_logistic(spark, data_dir))
+    uploads, features = _uploads_and_features(spark, data_dir)
+    logistic = store.load_logistic(spark, data_dir, features)
+    return scoring.logistic_scores(scoring.usable_rows(uploads, features), logistic)
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     forest, logistic = together(
         spark,
         lambda: store.load_forest(spark, data_dir, features),
-        lambda: store.load_logistic(spark, data_dir),
+        lambda: store.load_logistic(spark, data_dir, features),
     )
     return scoring.model_agreement(scoring.usable_rows(uploads, features), forest, logistic)
 

@@ -19,7 +19,7 @@ _SCORE_COLUMNS = (ROW_ID, UPLOAD_ID, "probability", "predicted")
 def _scored(uploads: DataFrame, model_dir: str, keep: Sequence[str]) -> DataFrame:
     features = store.load_features(uploads.sparkSession, model_dir)
     forest = store.load_forest(uploads.sparkSession, model_dir, features)
-    return forest_scores(uploads, forest, features, keep)
+    return forest_scores(uploads, forest, keep)
 
 
 def score_arrivals(uploads: DataFrame, model_dir: str, output_dir: str) -> StreamJob:
