@@ -13,10 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditloom.functions import scalar, sql
+from creditloom.functions import scalar
 from creditloom.models.matrix import Matrix, Model, ModelGrid
 from creditloom.operators.profile import varies
-from creditloom.operators.reshape import melt_numbers, per_column, union_all
+from creditloom.operators.reshape import melt_numbers, number_of, per_column, union_all
 from creditloom.operators.splits import FOLD, FOLDS
 
 _MAX_PASSES = 100
@@ -148,9 +148,7 @@ class _NewtonFit:
 
 
 def _per_score(values: Sequence[float | None]) -> Column:
-    """Each row's own score's value. As an array, it leaves the generated code the same."""
-    items = ["NULL" if value is None else sql.double(value) for value in values]
-    return F.expr(f"{sql.array(items, 'DOUBLE')}[column_no]")
+    return number_of("column_no", values)
 
 
 def _loss_and_derivatives(

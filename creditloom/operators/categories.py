@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import names, sql
 from creditloom.operators.columns import CATEGORICAL, columns_of_kind, rewrite
-from creditloom.operators.reshape import melt_strings, stack
+from creditloom.operators.reshape import melt_strings, name_of, stack
 from creditloom.runtime import collect_bounded
 
 MISSING = "MISSING"
@@ -54,17 +54,21 @@ def category_values(tables: Mapping[str, DataFrame], prefixes: Mapping[str, str]
     """The distinct non-null values of all string columns, each with its uncleaned feature name."""
 
     def values_of(table: str) -> DataFrame:
-        values = melt_categories(tables[table]).where(F.col("category").isNotNull())
-        return values.withColumn("prefix", F.lit(prefixes.get(table, "")))
-
-    values = stack({table: values_of(table) for table in tables}).distinct()
-    return values.select(
-        "table_name",
-        "column_name",
-        "category",
-        F.concat("prefix", "column_name", F.lit("_"), "category").alias("raw_name"),
-        F.concat_ws("/", "table_name", "column_name", "category").alias("origin"),
-    )
+        columns = columns_of_kind(tables[table], CATEGORICAL)
+        cells = melt_strings(tables[table], columns).select("column_no", "value")
+        distinct = cells.dropna().distinct()
+        column_name, value = name_of("column_no", columns), F.col("value")
+        # Unlike concat, concat_ws is never null. A join on such a name would otherwise push its
+        # null check, and with it the whole naming work, down to every cell of the table.
+        stem = F.concat_ws("", F.lit(prefixes.get(table, "")), column_name)
+        return distinct.select(
+            column_name.alias("column_name"),
+            value.alias("category"),
+            F.concat_ws("_", stem, value).alias("raw_name"),
+            F.concat_ws("/", F.lit(table), column_name, value).alias("origin"),
+        )
+
+    return stack({table: values_of(table) for table in tables})
 
 
 def fit_vocabulary(

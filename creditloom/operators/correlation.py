@@ -11,8 +11,7 @@ from creditloom.functions import scalar, sql
 from creditloom.operators.profile import varies
 from creditloom.operators.reshape import melt_numbers, name_of, per_column
 
-_PAIR_SUMS = ("rows", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-_PAIR_RANGES = ("min_a", "min_b", "max_a", "max_b")
+_SIDE_FIGURES = ("mean", "squares", "min", "max")
 
 
 def _within_unit_range(correlation: Column) -> Column:
@@ -53,67 +52,74 @@ def top_correlations(correlations: DataFrame, count: int = 15) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per pair of different columns, with the pair's row count and correlation.
 
-    Columns are first centred on a rough median, which keeps sums of squares accurate for values
-    far from zero and next to outliers.
+    A single scan yields each partition's moments about its own means. They are merged about the
+    common means, which stays accurate for values far from zero.
     """
     columns = sorted(columns)
-    rough_median = F.coalesce(F.percentile_approx("value", 0.5, 20), F.lit(0.0))
-    centres = dict(per_column(melt_numbers(df, columns), columns, rough_median).collect())
-    totals = (
-        _pair_sums(df, {column: centres[column] for column in columns})
+    rows, pair = F.col("rows"), Window.partitionBy("a", "b")
+
+    def shift(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        return mean - F.try_divide(F.sum(rows * mean).over(pair), F.sum(rows).over(pair))
+
+    def merged(moment: str, x: str, y: str) -> Column:
+        return F.sum(F.col(moment) + rows * F.col(f"shift_{x}") * F.col(f"shift_{y}"))
+
+    spread = F.sqrt(merged("squares_a", "a", "a")) * F.sqrt(merged("squares_b", "b", "b"))
+    correlation = _within_unit_range(scalar.ratio(merged("products", "a", "b"), spread))
+    both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
+    return (
+        _pair_moments(df, columns)
+        .withColumns({"shift_a": shift("a"), "shift_b": shift("b")})
         .groupBy("a", "b")
         .agg(
-            *[F.sum(name).alias(name) for name in _PAIR_SUMS],
-            ((F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))).alias("vary"),
+            name_of("a", columns).alias("column_a"),
+            name_of("b", columns).alias("column_b"),
+            F.sum(rows).cast("bigint").alias("pair_count"),
+            F.when(both_vary, correlation).alias("correlation"),
         )
-    )
-
-    def comoment(x: str, y: str) -> Column:
-        return F.col(f"sum_{x}{y}") - F.try_divide(F.col(f"sum_{x}") * F.col(f"sum_{y}"), "rows")
-
-    spread = F.sqrt(comoment("a", "a")) * F.sqrt(comoment("b", "b"))
-    correlation = _within_unit_range(scalar.ratio(comoment("a", "b"), spread))
-    return totals.select(
-        name_of("a", columns).alias("column_a"),
-        name_of("b", columns).alias("column_b"),
-        F.col("rows").cast("bigint").alias("pair_count"),
-        F.when(F.col("vary"), correlation).alias("correlation"),
+        .drop("a", "b")
     )
 
 
-def _pair_sums(df: DataFrame, centres: dict[str, float]) -> DataFrame:
-    """Sums and ranges per partition and pair of columns.
+def _pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per partition and pair of columns ``a`` < ``b``.
 
     Matrix products do this without turning every row into one row per pair.
     """
-    centre = np.array(list(centres.values()))
-    width = len(centre)
-    names = ["a", "b", *_PAIR_SUMS, *_PAIR_RANGES]
+    width = len(columns)
+    figures = ["rows", "products", *(f"{name}_{side}" for side in "ab" for name in _SIDE_FIGURES)]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Entry [i, j] describes column i on the rows where column j is present too.
         rows, sums, squares, products = np.zeros((4, width, width))
         least, most = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+        centre = np.zeros((width, 1))
         for batch in batches:
-            raw = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch])
+            raw = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
             present = ~np.isnan(raw)
-            mask, values = present.astype(float), np.where(present, raw - centre, 0.0)
-            rows += mask.T @ mask
-            sums += values.T @ mask
-            squares += np.square(values).T @ mask
-            products += values.T @ values
-            for i in range(width):
+            for i in np.flatnonzero(present.any(axis=1)):
+                if not rows[i, i]:
+                    centre[i] = np.median(raw[i, present[i]])
                 # Once a column has varied within a pair, its range there needs no more care.
-                flat = np.flatnonzero(~(least[i] < most[i]))
-                seen = np.where(present[:, flat], raw[:, [i]], np.nan)
-                least[i, flat] = np.fmin(least[i, flat], np.fmin.reduce(seen, initial=np.inf))
-                most[i, flat] = np.fmax(most[i, flat], np.fmax.reduce(seen, initial=-np.inf))
+                for j in np.flatnonzero(~(least[i] < most[i])):
+                    shared = raw[i, present[i] & present[j]]
+                    least[i, j] = shared.min(initial=least[i, j])
+                    most[i, j] = shared.max(initial=most[i, j])
+            mask, values = present.astype(float), np.where(present, raw - centre, 0.0)
+            rows += mask @ mask.T
+            sums += values @ mask.T
+            squares += np.square(values) @ mask.T
+            products += values @ values.T
+
+        means = sums / rows.clip(1)
+        sides = (centre + means, squares - sums * means, least, most)
         a, b = np.triu_indices(width, 1)
-        matrices = (rows, sums, sums.T, squares, squares.T, products, least, least.T, most, most.T)
-        yield pa.record_batch([a, b, *(matrix[a, b] for matrix in matrices)], names)
+        matrices = (rows, products - sums * means.T, *sides, *(side.T for side in sides))
+        yield pa.record_batch([a, b, *(matrix[a, b] for matrix in matrices)], ["a", "b", *figures])
 
-    numbers = df.selectExpr(*[f"{sql.number(name)} AS c{no}" for no, name in enumerate(centres)])
+    numbers = df.selectExpr(*[f"{sql.number(name)} AS c{no}" for no, name in enumerate(columns)])
     # One row of gaps counts for nothing, but makes every pair appear even for an empty table.
     gaps = df.sparkSession.range(1, numPartitions=1).selectExpr(*["DOUBLE(NULL)"] * width)
-    schema = ", ".join(["a bigint", "b bigint", *(f"{name} double" for name in names[2:])])
+    schema = ", ".join(["a bigint", "b bigint", *(f"{name} double" for name in figures)])
     return numbers.union(gaps).mapInArrow(summarise, schema)

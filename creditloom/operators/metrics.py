@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import scalar, sql
 from creditloom.operators.ordering import SLICE, running_sums, slice_by_range
-from creditloom.operators.reshape import melt, melt_numbers, name_of
+from creditloom.operators.reshape import aggregate_over, melt, melt_numbers, name_of, per_column
 
 # Cuts per class for the sketched curves: 4 * 241 cells stay under 1,000 points, and no cell of
 # mixed scores holds more than 1/240 of a class, plus the sketch's error.
@@ -44,22 +44,23 @@ def _count_by_bin(
     grid = df.sparkSession.range(len(scores) * bins, numPartitions=1).selectExpr(
         f"INT(id DIV {bins}) AS column_no", f"INT(id % {bins}) AS bin"
     )
-    return (
-        binned.unionByName(grid, allowMissingColumns=True)
-        .groupBy("column_no", "bin")
-        .agg(*_class_counts(label), *extra)
-    )
+    return aggregate_over(grid, binned, *_class_counts(label), *extra)
 
 
-def _merge_runs(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Join consecutive runs of scores into one. ``wins`` counts pairs that a default tops."""
+def _with_wins_over_lower(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Add to each run's ``wins``, the pairs that a default tops, those against all lower runs."""
     below = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     repaid_below = F.coalesce(F.sum("repaid").over(below), F.lit(0)).cast("double")
-    return (
-        runs.withColumn("wins", F.col("wins") + F.col("defaults") * repaid_below)
-        .groupBy(*by)
-        .agg(*[F.sum(name).alias(name) for name in ("defaults", "repaid", "wins")])
-    )
+    return runs.withColumn("wins", F.col("wins") + F.col("defaults") * repaid_below)
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def _per_score(rows: DataFrame, scores: Sequence[str], *sums: Column) -> DataFrame:
+    totals = per_column(rows, scores, *sums).fillna(0, ["defaults", "repaid"])
+    return totals.withColumnRenamed("column_name", "score_name")
 
 
 def _pairs() -> Column:
@@ -72,17 +73,17 @@ def roc_auc(df: DataFrame, scores: Sequence[str], label: str, by: Sequence[str]
     It is null where a class is absent. Without ``by``, every score has a row. Pairs are counted
     inside range slices and then across them, so no task sees a whole group.
     """
-    group = ["column_no", *by]
-    long = _scores(df, scores, [label, *by])
-    if not by:
-        padding = df.sparkSession.range(len(scores), numPartitions=1)
-        long = long.unionByName(padding.selectExpr("INT(id) column_no"), allowMissingColumns=True)
-    ties = long.groupBy(*group, "value").agg(*_class_counts(label))
+    group, sums = ["column_no", *by], _sums("defaults", "repaid", "wins")
+    ties = _scores(df, scores, [label, *by]).groupBy(*group, "value").agg(*_class_counts(label))
     sliced = slice_by_range(ties, group, ["value"]).withColumn("wins", _pairs() / 2)
-    merged = _merge_runs(_merge_runs(sliced, [*group, SLICE], "value"), group, SLICE)
-    return merged.select(
-        _score_name(scores), *by, "defaults", "repaid", F.try_divide("wins", _pairs()).alias("auc")
-    )
+    within = _with_wins_over_lower(sliced, [*group, SLICE], "value")
+    across = _with_wins_over_lower(within.groupBy(*group, SLICE).agg(*sums), group, SLICE)
+    if by:
+        totals = across.groupBy(*group).agg(_score_name(scores), *sums)
+    else:
+        totals = _per_score(across, scores, *sums)
+    auc = F.try_divide("wins", _pairs())
+    return totals.select("score_name", *by, "defaults", "repaid", auc.alias("auc"))
 
 
 def auc_values(df: DataFrame, scores: Sequence[Column], label: str) -> list[float | None]:
@@ -244,10 +245,9 @@ def _sketch_cells(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame
     bucketizer = Bucketizer(
         splitsArray=[sorted(own) for own in edges], inputCols=values, outputCols=cells
     )
-    located = {s: f"struct({v}, {c})" for s, v, c in zip(scores, values, cells)}
-    located = {s: f"CAST({pair} AS STRUCT<score: DOUBLE, cell: DOUBLE>)" for s, pair in located.items()}
+    located = {s: f"struct({v} AS score, {c} AS cell)" for s, v, c in zip(scores, values, cells)}
     return (
-        melt(bucketizer.transform(numbers), located, "STRUCT<score: DOUBLE, cell: DOUBLE>", [label])
+        melt(bucketizer.transform(numbers), located, "STRUCT<score DOUBLE, cell DOUBLE>", [label])
         .where(F.col("value.score").isNotNull())
         .groupBy("column_no", "value.cell")
         .agg(
@@ -263,24 +263,11 @@ def approx_roc_auc(df: DataFrame, scores: Sequence[str], label: str) -> DataFram
 
     Only pairs that share a cell of mixed scores are undecided; the bounds count none or all.
     """
-    below = Window.partitionBy("column_no").orderBy("cell")
-    below = below.rowsBetween(Window.unboundedPreceding, -1)
-    clear_wins = F.col("defaults") * F.coalesce(F.sum("repaid").over(below), F.lit(0.0))
-    cells = _sketch_cells(df, scores, label).select(
-        "column_no",
-        "defaults",
-        "repaid",
-        (clear_wins + _pairs() / 2).alias("wins"),
-        F.when(F.col("lowest") < F.col("highest"), _pairs() / 2).otherwise(0.0).alias("doubt"),
-    )
-    padding = df.sparkSession.range(len(scores), numPartitions=1)
-    totals = (
-        cells.union(padding.selectExpr("INT(id)", "0L", "0L", "0D", "0D"))
-        .groupBy("column_no")
-        .agg(*[F.sum(name).alias(name) for name in cells.columns[1:]])
-    )
-    return totals.select(
-        _score_name(scores),
+    doubt = F.when(F.col("lowest") < F.col("highest"), _pairs() / 2).otherwise(0.0)
+    cells = _sketch_cells(df, scores, label).withColumns({"wins": _pairs() / 2, "doubt": doubt})
+    cells = _with_wins_over_lower(cells, ["column_no"], "cell")
+    return _per_score(cells, scores, *_sums("defaults", "repaid", "wins", "doubt")).select(
+        "score_name",
         "defaults",
         "repaid",
         F.try_divide("wins", _pairs()).alias("auc_estimate"),

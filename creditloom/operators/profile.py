@@ -10,7 +10,13 @@ from creditloom.functions import scalar, sql
 from creditloom.operators.columns import CATEGORICAL, FLOATING, columns_of_kind, nans_to_null
 from creditloom.operators.ordering import number_rows
 from creditloom.operators.quantiles import exact_quantiles
-from creditloom.operators.reshape import melt, melt_numbers, melt_strings, name_of, per_column
+from creditloom.operators.reshape import (
+    melt_numbers,
+    melt_strings,
+    name_of,
+    per_column,
+    summarise_columns,
+)
 from creditloom.runtime import local_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -29,7 +35,7 @@ def moment_aggregates() -> list[Column]:
     count = F.count("value")
     return [
         count.alias("value_count"),
-        (F.count("column_name") - count).alias("missing_count"),
+        (F.count("*") - count).alias("missing_count"),
         F.when(varies("value"), F.avg("value")).otherwise(F.min("value")).alias("mean_value"),
         F.when(varies("value"), F.stddev_samp("value")).when(count > 1, 0.0).alias("stddev"),
         F.min("value").alias("min_value"),
@@ -59,15 +65,15 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Exact count and range with sketched quartiles, in a single scan."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), round(2 / rank_error))
-    return per_column(
-        melt_numbers(df, columns).where(F.col("value").isNotNull()),
-        columns,
-        F.count("value").alias("value_count"),
-        F.min("value").alias("min_value"),
-        *[sketch[index].alias(name) for index, name in enumerate(QUARTILES)],
-        F.max("value").alias("max_value"),
-    )
+    levels = sql.array(map(sql.double, QUARTILES.values()), "DOUBLE")
+
+    def figures(column: str) -> str:
+        value = sql.number(column)
+        sketch = f"percentile_approx({value}, {levels}, {round(2 / rank_error)})"
+        return f"count({value}), min({value}), {sketch}[0], {sketch}[1], {sketch}[2], max({value})"
+
+    schema = "value_count long, min_value double, q25 double, q50 double, q75 double, max_value double"
+    return summarise_columns(df, columns, figures, schema)
 
 
 def _gap_counts(df: DataFrame) -> DataFrame:
@@ -117,21 +123,21 @@ def categorical_cardinality(df: DataFrame) -> DataFrame:
         melt_strings(df, columns).groupBy("column_no", "value").count(),
         columns,
         F.count("value").alias("distinct_values"),
-        F.expr("sum(IF(value IS NULL, 0, count)) AS value_count"),
+        F.expr("coalesce(sum(IF(value IS NULL, 0, count)), 0) AS value_count"),
         F.expr("coalesce(sum(IF(value IS NULL, count, 0)), 0) AS missing_count"),
     )
 
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """The exact number of values and a HyperLogLog estimate of the distinct ones, per column."""
-    quoted = {column: sql.identifier(column) for column in df.columns}
-    hashes = {column: f"IF({q} IS NULL, NULL, xxhash64({q}))" for column, q in quoted.items()}
-    return per_column(
-        melt(nans_to_null(df), hashes, "BIGINT").where(F.col("value").isNotNull()),
-        df.columns,
-        F.count("value").alias("value_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", _SKETCH_BITS)).alias("distinct_estimate"),
-    )
+
+    def figures(column: str) -> str:
+        value = sql.identifier(column)
+        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
+        return f"count({value}), hll_sketch_estimate({sketch})"
+
+    schema = "value_count long, distinct_estimate long"
+    return summarise_columns(nans_to_null(df), df.columns, figures, schema)
 
 
 def rank_by_count(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:

@@ -6,36 +6,30 @@ histogram passes first narrow such a range until few enough values lie in it. Ea
 with map-side aggregation and makes the range a few thousand times smaller.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from creditloom.operators.reshape import melt_numbers
-from creditloom.runtime import local_table
+from creditloom.functions import sql
+from creditloom.operators.reshape import melt, number_of
 
 MAX_VALUES_PER_TASK = 500_000
 _BINS = 4096
 
 
 class _Bracket(NamedTuple):
-    """A range with at most ``size`` distinct values that encloses one quantile of one column."""
+    """A range of one column's values, ``size`` in number, that encloses the wanted quantiles."""
 
-    column_no: int
-    probability: float
-    position: float
+    column: str
+    probabilities: tuple[float, ...]
     low: float
     high: float
     size: int
 
 
-_BRACKET_KEY = ("column_no", "probability", "position")
-_BRACKET_SCHEMA = (
-    "column_no int, probability double, position double, low double, high double, size bigint"
-)
-
-
 def exact_quantiles(
     df: DataFrame,
     summaries: Sequence[Row],
@@ -46,95 +40,76 @@ def exact_quantiles(
 
     ``summaries`` are the rows of ``profile.moments`` for the wanted columns of ``df``.
     """
-    small = [row for row in summaries if 0 < _size(row) <= max_values]
-    large = [row for row in summaries if _size(row) > max_values]
-    found = {}
-    if small:
-        found |= _directly(df, small, probabilities)
-    if large:
-        found |= _by_narrowing(df, large, probabilities, max_values)
-    return {
-        row.column_name: [found.get((row.column_name, p)) for p in probabilities]
-        for row in summaries
-    }
-
-
-def _size(summary: Row) -> int:
-    constant = summary.value_count and summary.min_value == summary.max_value
-    return 1 if constant else summary.value_count
-
-
-def _values(df: DataFrame, summaries: Sequence[Row]) -> DataFrame:
-    long = melt_numbers(df, [row.column_name for row in summaries])
-    return long.where(F.col("value").isNotNull()).select("column_no", "value")
-
-
-def _percentiles(values: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> list[Row]:
-    counted = values.groupBy(*by, "value").count()
-    quantiles = F.percentile("value", list(probabilities), F.col("count"))
-    return counted.groupBy(*by).agg(quantiles.alias("quantiles")).collect()
-
-
-def _directly(df: DataFrame, summaries: Sequence[Row], probabilities: Sequence[float]) -> dict:
-    return {
-        (summaries[row.column_no].column_name, probability): quantile
-        for row in _percentiles(_values(df, summaries), ["column_no"], probabilities)
-        for probability, quantile in zip(probabilities, row.quantiles)
-    }
+    counts = {row.column_name: row.value_count for row in summaries}
+    brackets = []
+    for row in summaries:
+        apart = row.value_count > max_values
+        for own in [(p,) for p in probabilities] if apart else [tuple(probabilities)]:
+            brackets.append(
+                _Bracket(row.column_name, own, row.min_value, row.max_value, row.value_count)
+            )
+
+    while wide := [b for b in brackets if b.size > max_values and b.low != b.high]:
+        brackets = [b for b in brackets if b not in wide] + _narrow(df, wide, counts)
+
+    found = {(b.column, p): b.low for b in brackets for p in b.probabilities}
+    if unsettled := [b for b in brackets if b.low != b.high]:
+        found |= _clamped_quantiles(df, unsettled, probabilities)
+    return {column: [found[column, p] for p in probabilities] for column in counts}
+
+
+def _bracketed_values(df: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
+    """Each bracket's column in long form; ``column_no`` is the bracket's position."""
+    cells = {str(no): sql.number(bracket.column) for no, bracket in enumerate(brackets)}
+    return (
+        melt(df, cells, "DOUBLE")
+        .where(F.col("value").isNotNull())
+        .withColumn("low", number_of("column_no", [bracket.low for bracket in brackets]))
+        .withColumn("high", number_of("column_no", [bracket.high for bracket in brackets]))
+    )
 
 
-def _by_narrowing(
-    df: DataFrame, summaries: Sequence[Row], probabilities: Sequence[float], max_values: int
-) -> dict:
-    values = _values(df, summaries)
-    wide = [
-        _Bracket(no, p, p * (row.value_count - 1), row.min_value, row.max_value, row.value_count)
-        for no, row in enumerate(summaries)
-        for p in probabilities
-    ]
-    narrow = []
-    while wide:
-        narrowed = _narrow(_with_brackets(values, wide))
-        narrow += [bracket for bracket in narrowed if bracket.size <= max(max_values, 2)]
-        wide = [bracket for bracket in narrowed if bracket.size > max(max_values, 2)]
-
-    clamped = _with_brackets(values, narrow).withColumn(
-        "value", F.least(F.greatest("value", "low"), "high")
-    )
+def _clamped_quantiles(
+    df: DataFrame, brackets: Sequence[_Bracket], probabilities: Sequence[float]
+) -> dict[tuple[str, float], float]:
+    clamped = F.least(F.greatest("value", "low"), "high").alias("value")
+    counted = _bracketed_values(df, brackets).groupBy("column_no", clamped).count()
+    percentiles = F.percentile("value", list(probabilities), F.col("count"))
     return {
-        (summaries[no].column_name, probability): quantiles[probabilities.index(probability)]
-        for no, probability, quantiles in _percentiles(
-            clamped, ["column_no", "probability"], probabilities
-        )
+        (brackets[no].column, probability): quantile
+        for no, quantiles in counted.groupBy("column_no").agg(percentiles).collect()
+        for probability, quantile in zip(probabilities, quantiles)
+        if probability in brackets[no].probabilities
     }
 
 
-def _with_brackets(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
-    """Attach the brackets, of which there is one per column and probability."""
-    table = local_table(values.sparkSession, brackets, _BRACKET_SCHEMA)
-    return values.join(F.broadcast(table), "column_no")
-
-
-def _narrow(bracketed: DataFrame) -> list[_Bracket]:
-    """Shrink each bracket to the histogram bin that holds its position."""
+def _bin_in_bracket() -> Column:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     # Measured against the larger end, so that even the widest range cannot overflow.
     unit = F.greatest(F.abs(low), F.abs(high))
     offset = (value / unit - low / unit) / (high / unit - low / unit)
-    bin_no = F.when(value < low, -1).otherwise(F.floor(offset * _BINS))
-    bins = (
-        bracketed.where(value <= high)
-        .groupBy(*_BRACKET_KEY, bin_no.alias("bin"))
-        .agg(F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("most"))
-        .withColumn("end", F.sum("rows").over(Window.partitionBy(*_BRACKET_KEY).orderBy("bin")))
+    return F.when(value < low, -1).otherwise(F.floor(offset * _BINS))
+
+
+def _narrow(df: DataFrame, brackets: Sequence[_Bracket], counts: dict[str, int]) -> list[_Bracket]:
+    """Shrink each bracket to the histogram bin that holds its quantile."""
+    positions = [b.probabilities[0] * (counts[b.column] - 1) for b in brackets]
+    position, end = number_of("column_no", positions), F.col("end")
+    hits = (
+        _bracketed_values(df, brackets)
+        .where(F.col("value") <= F.col("high"))
+        .groupBy("column_no", _bin_in_bracket().alias("bin"))
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("end", F.sum("size").over(Window.partitionBy("column_no").orderBy("bin")))
+        .where((end > F.floor(position)) & (end - F.col("size") <= F.ceil(position)))
+        .groupBy("column_no")
+        .agg(F.max("low"), F.min("high"), F.sum("size"))
     )
-    hit = (F.col("end") > F.floor("position")) & (F.col("end") - F.col("rows") <= F.ceil("position"))
-    hits = bins.where(hit).groupBy(*_BRACKET_KEY)
-    brackets = []
-    for *key, least, most, rows in hits.agg(F.max("least"), F.min("most"), F.sum("rows")).collect():
-        if least < most:
-            brackets.append(_Bracket(*key, least, most, rows))
-        else:
-            # A bin of equal values, or a position between the end of one bin and the next.
-            brackets.append(_Bracket(*key, most, least, 2))
-    return brackets
+    narrowed = []
+    for no, low, high, size in hits.collect():
+        if low > high:
+            # The position lies between the end of one bin and the start of the next: that settles it.
+            beyond = positions[no] - math.floor(positions[no])
+            low = high = high * (1 - beyond) + low * beyond
+        narrowed.append(brackets[no]._replace(low=low, high=high, size=size))
+    return narrowed

@@ -1,6 +1,6 @@
 """Wide tables in long form, so that one small plan serves any number of columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,12 @@ def name_of(position: str, names: Sequence[str]) -> Column:
     return F.expr(f"{sql.array(map(sql.string, names), 'STRING')}[{position}]")
 
 
+def number_of(position: str, numbers: Sequence[float | None]) -> Column:
+    """Like :func:`name_of` for doubles. Other numbers reuse the code that Spark compiled for it."""
+    items = ["NULL" if number is None else sql.double(number) for number in numbers]
+    return F.expr(f"{sql.array(items, 'DOUBLE')}[{position}]")
+
+
 def melt(
     df: DataFrame, values: Mapping[str, str], value_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -32,19 +38,39 @@ def melt_strings(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     return melt(df, {column: sql.identifier(column) for column in columns}, "STRING", keep)
 
 
+def aggregate_over(grid: DataFrame, rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate ``rows`` to exactly one row per row of a small ``grid`` of group keys.
+
+    A group without rows has counts of 0 and is null otherwise.
+    """
+    found = rows.groupBy(grid.columns).agg(*aggregates)
+    counts = [field.name for field in found.schema[len(grid.columns) :] if not field.nullable]
+    # The broadcast side has no more rows than the grid.
+    return grid.join(F.broadcast(found), grid.columns, "left").fillna(0, counts)
+
+
 def per_column(long: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate a melted table to exactly one row per column, even if it has no rows.
+    """Aggregate a melted table to exactly one row per column, even if it has no rows."""
+    grid = long.sparkSession.range(len(columns), numPartitions=1).selectExpr("INT(id) column_no")
+    found = aggregate_over(grid, long, *aggregates)
+    return found.select(name_of("column_no", columns).alias("column_name"), *found.columns[1:])
+
+
+def summarise_columns(
+    df: DataFrame,
+    columns: Sequence[str],
+    figures: Callable[[str], str],
+    schema: str,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group and column, from a single wide aggregation.
 
-    Each column is given one all-null row, so aggregates must skip nulls. ``count("column_name")``
-    is the number of real rows.
+    ``figures(column)`` lists SQL aggregates that match ``schema``. Unlike melting, this leaves the
+    number of rows alone, which suits sketches and groupings with many keys.
     """
-    padding = long.sparkSession.range(len(columns), numPartitions=1)
-    return (
-        long.unionByName(padding.selectExpr("INT(id) AS column_no"), allowMissingColumns=True)
-        .groupBy("column_no")
-        .agg(name_of("column_no", columns).alias("column_name"), *aggregates)
-        .drop("column_no")
-    )
+    cells = [f"struct({sql.string(column)}, {figures(column)})" for column in columns]
+    wide = F.expr(sql.array(cells, f"STRUCT<column_name STRING, {schema}>"))
+    return df.groupBy(*by).agg(wide.alias("cells")).select(*by, F.inline("cells"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,12 +6,19 @@ large part of a table therefore reaches its reducer as one row per input partiti
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions import scalar, sql
-from creditloom.operators.categories import Category, melt_categories
-from creditloom.operators.columns import fill_zero, nans_to_null
+from creditloom.operators.categories import Category
+from creditloom.operators.columns import (
+    CATEGORICAL,
+    columns_of_kind,
+    fill_zero,
+    nans_to_null,
+    project,
+)
+from creditloom.operators.reshape import melt_strings, name_of, summarise_columns
 
 
 def named(aggregates: Mapping[str, Column]) -> list[Column]:
@@ -34,6 +41,12 @@ def shares(categories: Iterable[Category]) -> list[Column]:
     ]
 
 
+def categories_held(categories: Iterable[Category]) -> Column:
+    """Aggregate: how many of the categories occur. Unlike a distinct count, it adds no shuffle."""
+    held = [f"INT(count_if({category.condition}) > 0)" for category in categories]
+    return F.expr(f"BIGINT({sql.total(held)})")
+
+
 def total(column: str) -> Column:
     """Aggregate: the sum of a column in which gaps add 0."""
     return F.expr(f"coalesce(sum({sql.number(column)}), 0D)")
@@ -44,45 +57,48 @@ def ratio_of_totals(numerator: str, denominator: str) -> Column:
     return scalar.finite_or_zero(F.try_divide(total(numerator), total(denominator))).cast("float")
 
 
-def left_enrich(parent: DataFrame, rollups: Iterable[DataFrame], key: str) -> DataFrame:
+def left_enrich(parent: DataFrame, rollups: Sequence[DataFrame], key: str) -> DataFrame:
     """Attach tables that have one row per key. Gaps in their columns become 0; the parent's stay.
 
     Rollups leave their aggregation partitioned by the key, so only the parent is shuffled, once.
+    Each join copies the row so far, so the narrow rollups go first.
     """
-    enriched, added = parent, []
-    for rollup in rollups:
+    enriched = parent
+    for rollup in sorted(rollups, key=lambda rollup: len(rollup.columns)):
         enriched = enriched.join(rollup, key, "left")
-        added += [column for column in rollup.columns if column != key]
-    return fill_zero(enriched, added)
+    added = [column for rollup in rollups for column in rollup.columns if column != key]
+    return project(fill_zero(enriched, added), [*parent.columns, *added])
 
 
 def child_means(child: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per key and column, with the number of values present and their mean."""
-    cells = [
-        f"struct({sql.string(column)}, count({sql.number(column)}), avg({sql.number(column)}))"
-        for column in columns
-    ]
-    cell_type = "STRUCT<feature: STRING, value_count: BIGINT, mean_value: DOUBLE>"
-    wide = child.groupBy(key).agg(F.expr(sql.array(cells, cell_type)).alias("cells"))
-    return wide.select(key, F.inline("cells"))
+    summary = summarise_columns(
+        child,
+        columns,
+        lambda column: f"count({sql.number(column)}), avg({sql.number(column)})",
+        "value_count long, mean_value double",
+        by=[key],
+    )
+    return summary.withColumnRenamed("column_name", "feature")
 
 
 def with_shares(counts: DataFrame, by: Sequence[str], category: str) -> DataFrame:
-    """Add each ``row_count``'s share of its group. The null category counts but is not returned."""
-    totals = counts.groupBy(*by).agg(F.sum("row_count").alias("group_rows"))
-    return (
-        counts.where(F.col(category).isNotNull())
-        .join(totals, list(by))
-        .select(*by, category, "row_count", F.expr("row_count / group_rows AS share"))
-    )
+    """Add each ``row_count``'s share of its group. The null category counts but is not returned.
+
+    The window sees one row per category, however many rows were counted.
+    """
+    share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy(*by))
+    return counts.withColumn("share", share).where(F.col(category).isNotNull())
 
 
 def child_category_shares(child: DataFrame, key: str) -> DataFrame:
     """One row per string column, key and value that occur together. It needs no vocabulary."""
-    by = ["column_name", key]
-    long = melt_categories(child, keep=[key])
-    counts = long.groupBy(*by, "category").agg(F.count("*").alias("row_count"))
-    return with_shares(counts, by, "category")
+    columns, by = columns_of_kind(child, CATEGORICAL), ["column_no", key]
+    long = melt_strings(child, columns, keep=[key])
+    counts = long.groupBy(*by, F.col("value").alias("category")).agg(F.count("*").alias("row_count"))
+    return with_shares(counts, by, "category").select(
+        name_of("column_no", columns).alias("column_name"), key, "category", "row_count", "share"
+    )
 
 
 def coverage(parent: DataFrame, children: Mapping[str, DataFrame], key: str, label: str) -> DataFrame:

@@ -83,6 +83,9 @@ def feature_table(
     if shares is None:
         values = category_values({name: history[name] for name in PREFIXES}, PREFIXES)
         shares = fit_vocabulary(values, reserved=taken)
+        # Only a vocabulary fitted on this very history is sure to know every type of loan.
+        loan_types = [share for share in shares if share[:2] == (BUREAU.name, "credit_type")]
+        named[BUREAU]["bureau_loan_types"] = rollup.categories_held(loan_types)
 
     rollups = {}
     for table in HISTORY:
@@ -97,7 +100,8 @@ def feature_table(
 
     sources = dict.fromkeys(DERIVED_FEATURES, TRAIN_TABLE)
     sources |= {c: name for name, df in rollups.items() for c in df.columns if c != KEY}
-    return FeatureTable(rollup.left_enrich(parent, rollups.values(), KEY), tuple(shares), sources)
+    rows = rollup.left_enrich(parent, list(rollups.values()), KEY)
+    return FeatureTable(rows, tuple(shares), sources)
 
 
 def applicant_ids(*applications: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.functions import sql
-from creditloom.operators.reshape import melt, stack
+from creditloom.operators.reshape import melt, name_of, stack, summarise_columns
 from creditloom.sources.schemas import SOURCE_SCHEMAS
 from creditloom.sources.tables import find_sources, read_sources, write_tables
 
@@ -36,20 +36,19 @@ def reconciliation(table: DataFrame) -> DataFrame:
     The checksum is the number of distinct values for ids, the total length for strings and the sum
     of absolute values for other numbers.
     """
-    ids = {name: sql.identifier(name) for name in table.columns if name.startswith(_ID_PREFIX)}
+    types = dict(table.dtypes)
+    ids = {name: sql.identifier(name) for name in types if name.startswith(_ID_PREFIX)}
 
-    def figures(name: str, data_type: str) -> str:
+    def figures(name: str) -> str:
         column = sql.identifier(name)
-        size = f"length({column})" if data_type == "string" else f"abs(DOUBLE({column}))"
-        return (
-            f"struct({sql.string(name)} AS column_name, '{data_type}' AS data_type,"
-            f" count(*) AS row_count, count(*) - count({column}) AS missing_count,"
-            f" DOUBLE({'NULL' if name in ids else f'sum({size})'}) AS total)"
-        )
-
-    cells = ", ".join(figures(name, data_type) for name, data_type in table.dtypes)
-    totals = table.selectExpr(f"array({cells}) AS cells").select(F.inline("cells"))
-    distinct_ids = melt(table, ids, "BIGINT").select("column_name", "value").dropna().distinct()
-    return totals.join(distinct_ids.groupBy("column_name").count(), "column_name", "left").select(
+        size = f"length({column})" if types[name] == "string" else f"abs(DOUBLE({column}))"
+        total = "NULL" if name in ids else f"sum({size})"
+        return f"'{types[name]}', count(*), count(*) - count({column}), DOUBLE({total})"
+
+    schema = "data_type string, row_count long, missing_count long, total double"
+    totals = summarise_columns(table, table.columns, figures, schema)
+    distinct_ids = melt(table, ids, "BIGINT").select("column_no", "value").dropna().distinct()
+    id_counts = distinct_ids.groupBy(name_of("column_no", list(ids)).alias("column_name")).count()
+    return totals.join(id_counts, "column_name", "left").select(
         *totals.columns[:-1], F.coalesce("total", "count", F.lit(0.0)).alias("checksum")
     )

@@ -15,6 +15,7 @@ from creditloom.models.matrix import assemble
 from creditloom.operators import selection
 from creditloom.operators.columns import nans_to_null, project, require_columns
 from creditloom.operators.ordering import number_rows
+from creditloom.operators.reshape import aggregate_over
 from creditloom.plans.training import FINAL_FEATURES, SELECTED_FEATURES
 from creditloom.runtime import materialize, together
 from creditloom.sources import folders
@@ -129,17 +130,10 @@ def model_agreement(
     all_pairs = usable.sparkSession.range(4, numPartitions=1).selectExpr(
         "INT(id DIV 2) AS forest_label", "INT(id % 2) AS logistic_label"
     )
-    rows = F.count("forest")
-    return (
-        scored.unionByName(all_pairs, allowMissingColumns=True)
-        .groupBy("forest_label", "logistic_label")
-        .agg(
-            rows.alias("row_count"),
-            F.try_divide(rows, F.sum(rows).over(Window.partitionBy())).alias("share"),
-            F.avg("forest").alias("mean_forest_probability"),
-            F.avg("logistic").alias("mean_logistic_probability"),
-        )
-    )
+    means = [F.avg(model).alias(f"mean_{model}_probability") for model in ("forest", "logistic")]
+    pairs = aggregate_over(all_pairs, scored, F.count("*").alias("row_count"), *means)
+    share = F.try_divide("row_count", F.sum("row_count").over(Window.partitionBy()))
+    return pairs.select(*pairs.columns[:3], share.alias("share"), *pairs.columns[3:])
 
 
 def validate_uploads(uploads: DataFrame, features: Sequence[str]) -> DataFrame:

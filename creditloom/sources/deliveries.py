@@ -22,7 +22,8 @@ def _split_fields(line: str) -> str:
     """The unquoted fields of a line, or null if it has an unclosed or stray quote."""
     written = f"regexp_extract_all({line} || ',', {_FIELD_AND_COMMA}, 1)"
     unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"IF({line} RLIKE {_WHOLE_LINE}, transform({written}, f -> {unquoted}), NULL)"
+    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE {_WHOLE_LINE} THEN transform({written}, f -> {unquoted}) END"""
 
 
 def split_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
