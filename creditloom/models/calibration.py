@@ -18,6 +18,7 @@ from creditloom.models.matrix import Matrix, Model, ModelGrid
 from creditloom.operators.profile import varies
 from creditloom.operators.reshape import melt_numbers, number_of, per_column, union_all
 from creditloom.operators.splits import FOLD, FOLDS
+from creditloom.runtime import cached
 
 _MAX_PASSES = 100
 
@@ -100,8 +101,7 @@ def fit_sigmoids(long: DataFrame, count: int, label: str) -> list[Sigmoid]:
 
     Each Newton step of all the fits is a single aggregation.
     """
-    scores = long.where(F.col("value").isNotNull()).select("column_no", "value", label).persist()
-    try:
+    with cached(long.select("column_no", "value", label).dropna()) as scores:
         summaries = scores.groupBy("column_no").agg(
             F.count_if(F.col(label) == 1).alias("defaults"),
             F.count_if(F.col(label) == 0).alias("repaid"),
@@ -115,8 +115,6 @@ def fit_sigmoids(long: DataFrame, count: int, label: str) -> list[Sigmoid]:
                 break
             for row in _loss_and_derivatives(scores, count, label, unfinished).collect():
                 fits[row.column_no].advance(row)
-    finally:
-        scores.unpersist()
     return [fits[no].sigmoid() if no in fits else Sigmoid(0.0, 0.0) for no in range(count)]
 
 

@@ -1,9 +1,10 @@
 """Labelled rows laid out for repeated fitting, and what the model families have in common."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import batched, product
+from itertools import batched
 from typing import Protocol, TypeVar
 
 from pyspark.ml.functions import array_to_vector
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from creditloom.functions import sql
 from creditloom.operators import splits
 from creditloom.operators.columns import require_columns
-from creditloom.runtime import MAX_CONCURRENT_JOBS, in_parallel, materialize
+from creditloom.runtime import MAX_CONCURRENT_JOBS, cached, in_parallel, materialize
 
 Setting = TypeVar("Setting")
 Fitted = TypeVar("Fitted")
 
-# The array column from which models read a row's features.
+# A row's features: as the array that fitted models read, and as the vector that MLlib reads.
 FEATURES = "_features"
+_VECTOR = "_vector"
 
 # Below the lower size, a task costs more to start than it saves. The upper is 128 MB of doubles.
 _MIN_CELLS_PER_TASK = 400_000
@@ -32,6 +34,10 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.withColumn(FEATURES, F.expr(sql.array(map(sql.identifier, features), "DOUBLE")))
 
 
+def _with_array(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn(FEATURES, F.unwrap_udt(_VECTOR)["values"])
+
+
 @dataclass(frozen=True)
 class Matrix:
     """Rows with a unique key, a 0/1 label and an array of features without gaps."""
@@ -53,10 +59,10 @@ class Matrix:
         cores = df.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK))
         others = [column for column in df.columns if column not in features]
-        rows = assemble(df, features).select(*others, FEATURES)
+        rows = assemble(df, features).select(*others, array_to_vector(FEATURES).alias(_VECTOR))
         rows = rows.repartition(max(_fewest_tasks(cells), worthwhile), key)
         stored = materialize(rows.sortWithinPartitions(key), "matrix")
-        return cls(stored, key, label, tuple(features), cells)
+        return cls(_with_array(stored), key, label, tuple(features), cells)
 
     @property
     def spark(self) -> SparkSession:
@@ -70,11 +76,18 @@ class Matrix:
 
     def first_features(self, count: int) -> "Matrix":
         rows = self.rows.withColumn(FEATURES, F.slice(FEATURES, 1, count))
+        rows = rows.withColumn(_VECTOR, array_to_vector(FEATURES))
         return replace(self, rows=rows, features=self.features[:count])
 
     def with_folds(self, folds: int = splits.FOLDS) -> "Matrix":
         return replace(self, rows=splits.stratified_folds(self.rows, self.key, self.label, folds))
 
+    @contextmanager
+    def cached_with(self, columns: dict[str, Column]) -> Iterator["Matrix"]:
+        """The matrix with further columns, cached for the length of a block."""
+        with cached(self.rows.withColumns(columns).drop(FEATURES)) as rows:
+            yield replace(self, rows=_with_array(rows))
+
     def balanced_weight(self) -> Column | None:
         """Weights that make both classes count equally, or None if a class is absent."""
         sizes = splits.class_sizes(self.rows, self.label)
@@ -84,7 +97,7 @@ class Matrix:
         """The ``features``, ``label`` and ``weight`` columns that MLlib estimators read."""
         width = {"ml_attr": {"num_attrs": len(self.features)}}
         return self.rows.select(
-            array_to_vector(FEATURES).alias("features", metadata=width),
+            F.col(_VECTOR).alias("features", metadata=width),
             label.cast("double").alias("label"),
             weight.alias("weight"),
         )
@@ -112,8 +125,11 @@ def fit_each(
             return None
         return sample.vectors(F.col(sample.label), weight).coalesce(max(fewest, cores // workers))
 
-    inputs = zip([sample.features for sample in samples], in_parallel(spark, balanced_vectors, samples))
-    fitted = in_parallel(spark, lambda job: fit(*job[0], job[1]), product(inputs, settings), workers)
+    vectors = in_parallel(spark, balanced_vectors, samples)
+    jobs = [
+        (sample.features, own, setting) for sample, own in zip(samples, vectors) for setting in settings
+    ]
+    fitted = in_parallel(spark, lambda job: fit(*job), jobs, workers)
     return [list(own) for own in batched(fitted, len(settings))]
 
 

@@ -21,6 +21,7 @@ from creditloom.operators.categories import Category, category_values, fit_vocab
 from creditloom.operators.reshape import union_all
 from creditloom.plans.applications import DERIVED_FEATURES, with_derived_features
 
+FEATURE_TABLE = "applicant_features"
 PREFIXES = {table.name: table.prefix for table in HISTORY}
 
 CREDIT, DEBT, OVERDUE = "amt_credit_sum", "amt_credit_sum_debt", "amt_credit_sum_overdue"

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.domain import KEY
+from creditloom.runtime import cached
 from creditloom.sources.deliveries import parse_lines
 from creditloom.sources.schemas import DELIVERED_APPLICATION
 from creditloom.sources.tables import write_tables
 
+FILES = "application_files"
 APPLICATIONS = "applications"
 QUARANTINE = "quarantine"
 
@@ -28,9 +30,6 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_applications(files: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables of good and of quarantined lines, parsing once, and return the first."""
-    lines = parse_applications(files).persist()
-    try:
+    with cached(parse_applications(files)) as lines:
         outputs = {APPLICATIONS: good_lines(lines), QUARANTINE: bad_lines(lines)}
         return write_tables(outputs, output_dir)[APPLICATIONS]
-    finally:
-        lines.unpersist()

@@ -11,7 +11,7 @@ from creditloom.errors import MissingInputError
 from creditloom.functions import scalar, sql
 from creditloom.models import store
 from creditloom.models.calibration import CalibratedModel
-from creditloom.models.matrix import assemble
+from creditloom.models.matrix import FEATURES, assemble
 from creditloom.operators import selection
 from creditloom.operators.columns import nans_to_null, project, require_columns
 from creditloom.operators.ordering import number_rows
@@ -75,42 +75,32 @@ def read_uploads(spark: SparkSession, path: str, features: Sequence[str]) -> Dat
     return rows.withColumns({c: value for c, value in stand_ins.items() if c not in rows.columns})
 
 
-def _gaps(uploads: DataFrame, features: Sequence[str]) -> dict[str, str]:
-    """For each feature, SQL that is true where its value is missing."""
-    require_columns(uploads.columns, features, "the matrix to score")
-    return {feature: f"{sql.number(feature)} IS NULL" for feature in features}
-
-
-def _missing_cells(uploads: DataFrame, features: Sequence[str]) -> Column:
-    return F.expr(sql.total([f"INT({gap})" for gap in _gaps(uploads, features).values()]))
-
-
-def _names_where(conditions: dict[str, str]) -> Column:
-    names = [f"IF({condition}, {sql.string(name)}, NULL)" for name, condition in conditions.items()]
-    return F.expr(f"concat_ws(',', {sql.array(names, 'STRING')})")
+def _is_usable() -> Column:
+    """Whether the assembled features have no gap: the search gives null if it meets a null."""
+    return F.array_contains(FEATURES, float("nan")).eqNullSafe(False)
 
 
 def usable_rows(uploads: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The rows that have a value for every feature."""
-    return uploads.where(_missing_cells(uploads, features) == 0)
+    """The rows that have a value for every feature, assembled for the models."""
+    return assemble(uploads, features).where(_is_usable())
 
 
 def forest_scores(uploads: DataFrame, forest: CalibratedModel, keep: Sequence[str]) -> DataFrame:
     """Every row, marked ``usable`` with its score or else with its ``missing_features``."""
-    features, usable = forest.features, F.col("usable")
-    checked = uploads.withColumn("usable", _missing_cells(uploads, features) == 0)
-    scored = assemble(checked, features).select(
+    names = F.expr(sql.array(map(sql.string, forest.features), "STRING"))
+    gaps = F.filter(names, lambda _, no: scalar.nan_to_null(F.get(FEATURES, no)).isNull())
+    scored = assemble(uploads, forest.features).select(
         *keep,
-        usable,
-        F.when(~usable, _names_where(_gaps(uploads, features))).alias("missing_features"),
-        F.when(usable, forest.probability()).alias("probability"),
+        _is_usable().alias("usable"),
+        F.when(~_is_usable(), gaps).alias("missing_features"),
+        F.when(_is_usable(), forest.probability()).alias("probability"),
     )
     return scored.withColumn("predicted", scalar.predict_label("probability", DEFAULT_THRESHOLD))
 
 
 def logistic_scores(usable: DataFrame, logistic: CalibratedModel) -> DataFrame:
     """The calibrated probability, and the class by the uncalibrated mean margin."""
-    scored = assemble(usable, logistic.features).select(
+    scored = usable.select(
         ROW_ID, logistic.mean_score().alias("margin"), logistic.probability().alias("probability")
     )
     return scored.withColumn("predicted", scalar.predict_label("margin", 0.0))
@@ -120,9 +110,7 @@ def model_agreement(
     usable: DataFrame, forest: CalibratedModel, logistic: CalibratedModel
 ) -> DataFrame:
     """Rows and mean probabilities for each of the four pairs of the two models' classes."""
-    if forest.features != logistic.features:
-        raise ValueError("the two models must share one feature list")
-    scored = assemble(usable, forest.features).select(
+    scored = usable.select(
         forest.probability().alias("forest"),
         logistic.probability().alias("logistic"),
         scalar.predict_label(logistic.mean_score(), 0.0).alias("logistic_label"),
@@ -138,10 +126,12 @@ def model_agreement(
 
 def validate_uploads(uploads: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per upload: its usable rows, its gaps, and the features that none of its rows has."""
-    gaps = _gaps(uploads, features)
-    absent = _names_where({feature: f"every({gap})" for feature, gap in gaps.items()})
+    require_columns(uploads.columns, features, "the matrix")
+    gaps = {feature: f"{sql.number(feature)} IS NULL" for feature in features}
+    names = [f"IF(every({gap}), {sql.string(feature)}, NULL)" for feature, gap in gaps.items()]
+    absent = F.array_join(F.expr(sql.array(names, "STRING")), ",")
     summary = (
-        uploads.withColumn("_missing_cells", _missing_cells(uploads, features))
+        uploads.withColumn("_missing_cells", F.expr(sql.total([f"INT({g})" for g in gaps.values()])))
         .groupBy(UPLOAD_ID)
         .agg(
             F.count("*").alias("row_count"),

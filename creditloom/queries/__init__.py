@@ -4,3 +4,27 @@
 them in a new folder under ``spark.checkpoint.dir``; to choose the place, call the job in
 :mod:`creditloom.plans` or :mod:`creditloom.streaming`, or use the command line.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """All queries of this package by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        found |= dict(inspect.getmembers(module, _is_query))
+    return dict(sorted(found.items()))
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return member.__annotations__ == {"spark": SparkSession, "data_dir": str, "return": DataFrame}

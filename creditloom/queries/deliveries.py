@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.plans.ingestion import ingest_applications
+from creditloom.plans.ingestion import FILES, ingest_applications
 from creditloom.runtime import new_folder
 from creditloom.sources.deliveries import infer_schemas
 from creditloom.sources.tables import read_table
 
-FILES = "application_files"
-
 
 def ingest_application_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all files, typed. Bad lines are quarantined with their reason."""

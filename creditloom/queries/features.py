@@ -73,7 +73,7 @@ def training_features(spark: SparkSession, data_dir: str) -> features.FeatureTab
 def applicant_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full feature table; return its derived columns and four telling shares."""
     table = training_features(spark, data_dir)
-    written = write_table(table.rows, new_folder(spark, "features"), "applicant_features")
+    written = write_table(table.rows, new_folder(spark, "features"), features.FEATURE_TABLE)
     shares = {share[:3]: sql.identifier(share.feature) for share in table.shares}
     shown = [KEY, LABEL, "days_employed", *applications.DERIVED_FEATURES]
     for history, entries in _SUMMARY.items():

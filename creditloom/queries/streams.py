@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.domain import BUREAU, INSTALLMENTS, POS_CASH, HistoryTable
+from creditloom.plans.ingestion import FILES
 from creditloom.plans.scoring import UPLOADS
-from creditloom.queries.deliveries import FILES
 from creditloom.runtime import new_folder
 from creditloom.sources.schemas import APPLICATION_FILES, SOURCE_SCHEMAS
 from creditloom.sources.tables import read_table, table_stream

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -59,6 +60,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for the length of a block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def collect_bounded(df: DataFrame, bound: int, what: str) -> list[Row]:
     """All rows of a result that must be small. More than ``bound`` rows are an error."""
     rows = df.take(bound + 1)

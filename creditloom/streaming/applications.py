@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.domain import KEY
 from creditloom.plans import ingestion
+from creditloom.runtime import cached
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.streaming.job import StreamJob
 
@@ -27,12 +28,9 @@ def application_upsert(files: DataFrame, output_dir: str) -> StreamJob:
     quarantine = quarantine_table(spark, output_dir)
 
     def store_batch(arrived: DataFrame, batch_no: int) -> None:
-        lines = ingestion.parse_applications(arrived).persist()
-        try:
+        with cached(ingestion.parse_applications(arrived)) as lines:
             quarantine.upsert(ingestion.bad_lines(lines).distinct(), str(batch_no))
             applicants.upsert(_latest_lines(ingestion.good_lines(lines)), str(batch_no))
-        finally:
-            lines.unpersist()
 
     return StreamJob(files, output_dir, store_batch, applicants.read)
 

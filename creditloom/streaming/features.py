@@ -9,6 +9,7 @@ from creditloom.domain import INSTALLMENTS, KEY
 from creditloom.operators import rollup
 from creditloom.operators.columns import fill_zero
 from creditloom.plans.features import CREDIT, DEBT, OVERDUE, debt_ratios, history_measures
+from creditloom.runtime import cached
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.streaming.job import StreamJob, keep_current, upsert_changes
 
@@ -66,11 +67,8 @@ def _from_category_totals(
     features = KeyedTable(spark, f"{output_dir}/features", feature_key)
 
     def store_batch(changed: DataFrame, batch_no: int) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
             upsert_changes(totals, changed, batch_no)
             features.upsert(derive(totals.read(among=changed.select(KEY))), str(batch_no))
-        finally:
-            changed.unpersist()
 
     return StreamJob(aggregated, output_dir, store_batch, features.read)

@@ -26,13 +26,17 @@ class StreamJob:
         """Keep running, looking for new files at the given interval."""
         return self._writer().trigger(processingTime=interval).start()
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived since the last run and return the stored result."""
+    def run_once(self) -> None:
+        """Process everything that has arrived since the last run, and stop."""
         query = self._writer().trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def catch_up(self) -> DataFrame:
+        """The stored result after :meth:`run_once`."""
+        self.run_once()
         return self.read()
 
     def _writer(self) -> DataStreamWriter:

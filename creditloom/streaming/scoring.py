@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.domain import ROW_ID, UPLOAD_ID
 from creditloom.models import store
 from creditloom.plans.scoring import QUARANTINE, forest_scores
+from creditloom.runtime import cached
 from creditloom.sources.tables import table_path
 from creditloom.streaming.job import StreamJob, keep_current
 
@@ -31,13 +32,10 @@ def score_arrivals(uploads: DataFrame, model_dir: str, output_dir: str) -> Strea
         rows.write.mode("overwrite").parquet(f"{table_path(output_dir, name)}/batch={batch_no}")
 
     def store_batch(rows: DataFrame, batch_no: int) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             append(rows.where("usable").select(*_SCORE_COLUMNS), SCORES, batch_no)
             unusable = rows.where("NOT usable").select(ROW_ID, UPLOAD_ID, "missing_features")
             append(unusable, QUARANTINE, batch_no)
-        finally:
-            rows.unpersist()
 
     def read() -> DataFrame:
         return uploads.sparkSession.read.parquet(table_path(output_dir, SCORES)).drop("batch")
