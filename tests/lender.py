@@ -1,5 +1,6 @@
 """Input tables for the tests. Every value written here is made up, the damaged ones on purpose."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from creditloom.domain import HISTORY_TABLES, SOURCE_TABLES
+from tests import brute_force
 
 ODD_TEXTS = [
     "",
@@ -139,3 +141,17 @@ def invent(folder: Path, applicants: int = 1500, new_applicants: int = 200) -> s
     ]
     write(folder, "saved_features", {"feature": saved, "list_order": np.arange(1, 7, dtype="int32")})
     return str(folder)
+
+
+def best_auc(folder: str, applicants: Iterable[int] | None = None, history: bool = False) -> float:
+    """The AUC of the formula that :func:`invent` drew defaults from, as its tables reveal it.
+
+    No model can be expected to rank these applicants better, so it is the yardstick for accuracy.
+    """
+    rows = read(folder, "application_train").set_index("sk_id_curr")
+    rows = rows if applicants is None else rows.loc[list(applicants)]
+    risk = 6 * rows.ext_score_1.fillna(0.5) + (rows.name_contract_type == "card")
+    if history:
+        lateness = read(folder, "pos_cash_balance").groupby("sk_id_curr").sk_dpd.mean() / 30
+        risk += 4 * lateness.reindex(rows.index).fillna(0.5)
+    return brute_force.auc(rows.target, risk)
