@@ -156,7 +156,7 @@ def _loss_and_derivatives(
     table = [states.get(no, [None] * 6) for no in range(count)]
     centre, spread, slope, level, if_repaid, if_default = map(_per_score, zip(*table))
     z, p, target = F.col("z"), F.col("p"), F.col("smoothed")
-    curvature = p * (1 - p)
+    hessian = [F.sum(p * (1 - p) * factor) for factor in (z * z, z, z, 1)]
     return (
         scores.where(centre.isNotNull())
         .select(
@@ -170,8 +170,6 @@ def _loss_and_derivatives(
         .agg(
             F.sum(scalar.log_loss(F.col("log_odds"), target)).alias("loss"),
             F.array(F.sum((p - target) * z), F.sum(p - target)).alias("gradient"),
-            F.array(
-                F.sum(curvature * z * z), F.sum(curvature * z), F.sum(curvature * z), F.sum(curvature)
-            ).alias("hessian"),
+            F.array(*hessian).alias("hessian"),
         )
     )

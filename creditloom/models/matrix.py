@@ -107,28 +107,28 @@ def fit_each(
     samples: Sequence[Matrix],
     settings: Sequence[Setting],
     fit: Callable[[Sequence[str], DataFrame | None, Setting], Fitted],
+    spread: bool,
 ) -> list[list[Fitted]]:
     """``fit(features, vectors, setting)`` for every sample and setting, sharing the cluster.
 
     Vectors are class-balanced, or None for a sample that lacks a class. Small fits run side by
-    side, each on its share of the cores. Fits that fill the cluster run one after another, because
-    each caches its own copy of the rows.
+    side. Fits that fill the cluster run one after another, because each caches its own copy of the
+    rows. With ``spread``, idle cores are shared out as well, which pays only for costly passes.
     """
     spark = samples[0].spark
     cores = spark.sparkContext.defaultParallelism
     fewest = _fewest_tasks(max(sample.cells for sample in samples))
     workers = max(1, min(MAX_CONCURRENT_JOBS, len(samples) * len(settings), cores // fewest))
+    tasks = max(fewest, cores // workers) if spread else fewest
 
     def balanced_vectors(sample: Matrix) -> DataFrame | None:
         weight = sample.balanced_weight()
         if weight is None:
             return None
-        return sample.vectors(F.col(sample.label), weight).coalesce(max(fewest, cores // workers))
+        return sample.vectors(F.col(sample.label), weight).coalesce(tasks)
 
-    vectors = in_parallel(spark, balanced_vectors, samples)
-    jobs = [
-        (sample.features, own, setting) for sample, own in zip(samples, vectors) for setting in settings
-    ]
+    inputs = zip(samples, in_parallel(spark, balanced_vectors, samples))
+    jobs = [(sample.features, rows, setting) for sample, rows in inputs for setting in settings]
     fitted = in_parallel(spark, lambda job: fit(*job), jobs, workers)
     return [list(own) for own in batched(fitted, len(settings))]
 

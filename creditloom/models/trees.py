@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.models.matrix import FEATURES
-from creditloom.runtime import collect_bounded_arrow, new_folder
+from creditloom.runtime import collect_bounded_arrow, write_scratch
 
 MAX_NODES = 10_000_000
 
@@ -92,8 +92,8 @@ class Trees:
         The nodes are read from the model's saved form, the only place where Python can see them.
         """
         spark = vectors.sparkSession
-        path = new_folder(spark, "trees")
-        _Grower(weightCol="weight", cacheNodeIds=True, **params).fit(vectors).save(path)
+        model = _Grower(weightCol="weight", cacheNodeIds=True, **params).fit(vectors)
+        path = write_scratch(spark, "trees", model.save)
         table = (
             spark.read.schema(_MLLIB_NODES)
             .parquet(f"{path}/data")

@@ -109,6 +109,7 @@ def unseen_categories(train: DataFrame, new: DataFrame) -> DataFrame:
     """Values of ``new`` that the same column of ``train`` lacks, with their count and share."""
     key = ["column_name", "category"]
     known = melt_categories(gaps_as_category(train)).distinct()
-    held = melt_categories(gaps_as_category(new)).groupBy(*key).agg(F.count("*").alias("applicants"))
+    new_values = melt_categories(gaps_as_category(new))
+    held = new_values.groupBy(*key).agg(F.count("*").alias("applicants"))
     all_rows = new.select(F.count("*")).scalar()
     return held.join(known, key, "left_anti").withColumn("share", F.col("applicants") / all_rows)

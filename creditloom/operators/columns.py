@@ -37,7 +37,9 @@ def columns_of_kind(df: DataFrame, kind: str, exclude: Collection[str] = ()) ->
     ]
 
 
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
+def project(
+    df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()
+) -> DataFrame:
     """Keep columns in the given order and drop others. An unknown name is an error."""
     keep = df.columns if keep is None else keep
     require_columns(df.columns, [*keep, *drop], "the table")

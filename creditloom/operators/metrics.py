@@ -20,6 +20,9 @@ from creditloom.operators.reshape import aggregate_over, melt, melt_numbers, nam
 _SKETCH_CUTS = 240
 _SKETCH_ACCURACY = 5_000
 
+# Bounds are widened by this much, so that they also hold after floating-point rounding.
+_ROUNDING_MARGIN = 1e-12
+
 
 def _scores(df: DataFrame, scores: Sequence[str], keep: Sequence[str]) -> DataFrame:
     return melt_numbers(df, scores, keep).where(F.col("value").isNotNull())
@@ -211,7 +214,9 @@ def threshold_sweep(df: DataFrame, scores: Sequence[str], label: str) -> DataFra
     )
 
 
-def reliability_table(df: DataFrame, scores: Sequence[str], label: str, bins: int = 10) -> DataFrame:
+def reliability_table(
+    df: DataFrame, scores: Sequence[str], label: str, bins: int = 10
+) -> DataFrame:
     """Mean score against observed default rate, in equal bins of the range 0 to 1."""
     bin_no = F.floor(F.least(F.greatest(F.col("value") * bins, F.lit(0.0)), F.lit(bins - 1.0)))
     counts = _count_by_bin(df, scores, label, bin_no, bins, F.avg("value").alias("mean_score"))
@@ -236,12 +241,13 @@ def _sketch_cells(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame
     cells = [f"cell_{no}" for no in range(len(scores))]
     levels = sql.array(map(sql.double, np.linspace(0, 1, _SKETCH_CUTS + 1)), "DOUBLE")
     sketch = F.percentile_approx("value", F.expr(levels), _SKETCH_ACCURACY)
+    by_class = _scores(df, scores, [label]).groupBy("column_no", label)
     edges = [{-np.inf, 0.0, np.inf} for _ in scores]
-    for no, _, cuts in _scores(df, scores, [label]).groupBy("column_no", label).agg(sketch).collect():
+    for no, _, cuts in by_class.agg(sketch).collect():
         edges[no].update(cuts, np.nextafter(cuts, np.inf).tolist())
 
     # Adding 0 turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
-    numbers = df.selectExpr(label, *[f"{sql.number(s)} + 0D AS {v}" for s, v in zip(scores, values)])
+    numbers = df.selectExpr(label, *[f"{sql.number(s)} + 0D" for s in scores]).toDF(label, *values)
     bucketizer = Bucketizer(
         splitsArray=[sorted(own) for own in edges], inputCols=values, outputCols=cells
     )
@@ -266,13 +272,14 @@ def approx_roc_auc(df: DataFrame, scores: Sequence[str], label: str) -> DataFram
     doubt = F.when(F.col("lowest") < F.col("highest"), _pairs() / 2).otherwise(0.0)
     cells = _sketch_cells(df, scores, label).withColumns({"wins": _pairs() / 2, "doubt": doubt})
     cells = _with_wins_over_lower(cells, ["column_no"], "cell")
+    margin = F.col("doubt") + _ROUNDING_MARGIN * _pairs()
     return _per_score(cells, scores, *_sums("defaults", "repaid", "wins", "doubt")).select(
         "score_name",
         "defaults",
         "repaid",
         F.try_divide("wins", _pairs()).alias("auc_estimate"),
-        F.try_divide(F.col("wins") - F.col("doubt"), _pairs()).alias("auc_low"),
-        F.try_divide(F.col("wins") + F.col("doubt"), _pairs()).alias("auc_high"),
+        F.try_divide(F.greatest(F.col("wins") - margin, F.lit(0.0)), _pairs()).alias("auc_low"),
+        F.try_divide(F.least(F.col("wins") + margin, _pairs()), _pairs()).alias("auc_high"),
     )
 
 

@@ -72,7 +72,9 @@ def approx_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float =
         sketch = f"percentile_approx({value}, {levels}, {round(2 / rank_error)})"
         return f"count({value}), min({value}), {sketch}[0], {sketch}[1], {sketch}[2], max({value})"
 
-    schema = "value_count long, min_value double, q25 double, q50 double, q75 double, max_value double"
+    schema = (
+        "value_count long, min_value double, q25 double, q50 double, q75 double, max_value double"
+    )
     return summarise_columns(df, columns, figures, schema)
 
 

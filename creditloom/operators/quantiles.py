@@ -108,7 +108,7 @@ def _narrow(df: DataFrame, brackets: Sequence[_Bracket], counts: dict[str, int])
     narrowed = []
     for no, low, high, size in hits.collect():
         if low > high:
-            # The position lies between the end of one bin and the start of the next: that settles it.
+            # The position lies between two bins, so both of its neighbours are known.
             beyond = positions[no] - math.floor(positions[no])
             low = high = high * (1 - beyond) + low * beyond
         narrowed.append(brackets[no]._replace(low=low, high=high, size=size))

@@ -60,12 +60,12 @@ def ratio_of_totals(numerator: str, denominator: str) -> Column:
 def left_enrich(parent: DataFrame, rollups: Sequence[DataFrame], key: str) -> DataFrame:
     """Attach tables that have one row per key. Gaps in their columns become 0; the parent's stay.
 
-    Rollups leave their aggregation partitioned by the key, so only the parent is shuffled, once.
-    Each join copies the row so far, so the narrow rollups go first.
+    Rollups leave their aggregation partitioned by the key, so merge joins shuffle only the parent,
+    once, and broadcast nothing. Each join copies the row so far, so narrow rollups go first.
     """
     enriched = parent
     for rollup in sorted(rollups, key=lambda rollup: len(rollup.columns)):
-        enriched = enriched.join(rollup, key, "left")
+        enriched = enriched.join(rollup.hint("merge"), key, "left")
     added = [column for rollup in rollups for column in rollup.columns if column != key]
     return project(fill_zero(enriched, added), [*parent.columns, *added])
 
@@ -94,14 +94,16 @@ def with_shares(counts: DataFrame, by: Sequence[str], category: str) -> DataFram
 def child_category_shares(child: DataFrame, key: str) -> DataFrame:
     """One row per string column, key and value that occur together. It needs no vocabulary."""
     columns, by = columns_of_kind(child, CATEGORICAL), ["column_no", key]
-    long = melt_strings(child, columns, keep=[key])
-    counts = long.groupBy(*by, F.col("value").alias("category")).agg(F.count("*").alias("row_count"))
+    long = melt_strings(child, columns, keep=[key]).withColumnRenamed("value", "category")
+    counts = long.groupBy(*by, "category").agg(F.count("*").alias("row_count"))
     return with_shares(counts, by, "category").select(
         name_of("column_no", columns).alias("column_name"), key, "category", "row_count", "share"
     )
 
 
-def coverage(parent: DataFrame, children: Mapping[str, DataFrame], key: str, label: str) -> DataFrame:
+def coverage(
+    parent: DataFrame, children: Mapping[str, DataFrame], key: str, label: str
+) -> DataFrame:
     """Per child table, the size and default rate of the parent rows with and without history."""
     counts = [child.groupBy(key).agg(F.count("*").alias(name)) for name, child in children.items()]
     long = left_enrich(parent.select(key, label), counts, key).unpivot(

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.domain import ID_COLUMNS
 from creditloom.functions import sql
 from creditloom.operators.reshape import melt, name_of, stack, summarise_columns
 from creditloom.sources.schemas import SOURCE_SCHEMAS
 from creditloom.sources.tables import find_sources, read_sources, write_tables
 
-_ID_PREFIX = "sk_id_"
-
 
 def load_sources(
     spark: SparkSession,
@@ -37,7 +36,7 @@ def reconciliation(table: DataFrame) -> DataFrame:
     of absolute values for other numbers.
     """
     types = dict(table.dtypes)
-    ids = {name: sql.identifier(name) for name in types if name.startswith(_ID_PREFIX)}
+    ids = {name: sql.identifier(name) for name in types if name in ID_COLUMNS}
 
     def figures(name: str) -> str:
         column = sql.identifier(name)

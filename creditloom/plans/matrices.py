@@ -17,8 +17,9 @@ from creditloom.operators.splits import SPLIT, TRAIN, stratified_split
 from creditloom.plans.applications import measures
 from creditloom.plans.features import FeatureTable
 from creditloom.runtime import materialize
-from creditloom.sources.csv_files import csv_sink, read_written_csv
+from creditloom.sources.tables import write_csv_table
 
+MATRIX = "matrix"
 NON_FEATURES = (KEY, LABEL, SPLIT)
 
 
@@ -48,10 +49,9 @@ def prepare_matrix(features: DataFrame) -> Prepared:
     return prepare(rows, rows.where(F.col(SPLIT) == TRAIN), NON_FEATURES)
 
 
-def export_matrices(matrix: DataFrame, path: str) -> DataFrame:
+def export_matrices(matrix: DataFrame, output_dir: str) -> DataFrame:
     """Write one folder of CSV files per split, and return them as read back."""
-    csv_sink(matrix, path, partition_by=[SPLIT])
-    return read_written_csv(matrix.sparkSession, path, matrix.schema)
+    return write_csv_table(matrix, output_dir, MATRIX, partition_by=[SPLIT])
 
 
 def _resolve(
@@ -94,11 +94,9 @@ def matrix_of(table: FeatureTable, wanted: Sequence[str]) -> Matrix:
 
 
 def export_upload(
-    train: FeatureTable, new: FeatureTable, wanted: Sequence[str], path: str
+    train: FeatureTable, new: FeatureTable, wanted: Sequence[str], output_dir: str
 ) -> DataFrame:
     """Prepare new applicants by all training rows and write them as a CSV matrix for scoring."""
     preparation = Preparation.fit(inputs_of(train, wanted), TRAIN_TABLE, exclude=(KEY, LABEL))
     prepared = Prepared(preparation.transform(new.rows, [KEY]), preparation)
-    upload = narrow(prepared, train.shares, wanted)
-    csv_sink(upload, path)
-    return read_written_csv(upload.sparkSession, path, upload.schema)
+    return write_csv_table(narrow(prepared, train.shares, wanted), output_dir, "upload")

@@ -130,8 +130,9 @@ def validate_uploads(uploads: DataFrame, features: Sequence[str]) -> DataFrame:
     gaps = {feature: f"{sql.number(feature)} IS NULL" for feature in features}
     names = [f"IF(every({gap}), {sql.string(feature)}, NULL)" for feature, gap in gaps.items()]
     absent = F.array_join(F.expr(sql.array(names, "STRING")), ",")
+    missing_cells = F.expr(sql.total([f"INT({gap})" for gap in gaps.values()]))
     summary = (
-        uploads.withColumn("_missing_cells", F.expr(sql.total([f"INT({g})" for g in gaps.values()])))
+        uploads.withColumn("_missing_cells", missing_cells)
         .groupBy(UPLOAD_ID)
         .agg(
             F.count("*").alias("row_count"),

@@ -15,7 +15,10 @@ from creditloom.sources.tables import read_table, read_tables
 
 
 def per_table(
-    spark: SparkSession, data_dir: str, names: Sequence[str], report: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    report: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """One report over several tables, told apart by ``table_name``."""
     reports = in_parallel(spark, lambda name: report(read_table(spark, data_dir, name)), names)

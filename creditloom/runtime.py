@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.errors import TooLargeError
+from creditloom.sources import folders
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -52,12 +53,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_scratch(spark: SparkSession, purpose: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new shared folder, which is removed when the application ends."""
+    path = new_folder(spark, purpose)
+    write(path)
+    file_system, location = folders.resolve(spark, path)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table, from which readers can prune columns."""
     spark = df.sparkSession
-    path = new_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(write_scratch(spark, purpose, df.write.parquet))
 
 
 @contextmanager

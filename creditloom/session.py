@@ -2,8 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-# Streaming state is a row per applicant, which belongs on disk and not on the heap.
 _DEFAULTS = {
+    # The JVM only interprets longer methods, which wide tables otherwise make Spark generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state is a row per applicant, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -13,7 +15,8 @@ _DEFAULTS = {
 
 def get_session(name: str = "creditloom") -> SparkSession:
     """The session that spark-submit configured, with defaults for what it left unset."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
     for setting, value in _DEFAULTS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

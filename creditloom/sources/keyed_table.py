@@ -64,7 +64,9 @@ class KeyedTable:
         versions = self._read_all(_since_snapshot(self._commits()))
         if not versions:
             raise MissingInputError(f"nothing has been written to {self.path}")
-        return self._current(versions, among)
+        if among is None:
+            return self._current(versions)
+        return self._winners(_matching(union_all(_numbered(versions)), among, "left_semi"))
 
     def _commits(self) -> list[_Commit]:
         commits = []
@@ -76,16 +78,32 @@ class KeyedTable:
     def _read_all(self, commits: Sequence[_Commit]) -> list[DataFrame]:
         return [self.spark.read.parquet(f"{self.path}/{commit.folder}") for commit in commits]
 
-    def _current(self, versions: Sequence[DataFrame], among: DataFrame | None = None) -> DataFrame:
-        rows = union_all(df.withColumn("_version", F.lit(no)) for no, df in enumerate(versions))
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if len(versions) > 1:
-            # A key has at most one row per version, so these windows stay tiny.
-            order = [F.desc(column) for column in (*self.precedence, "_version")]
-            place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order))
-            rows = rows.withColumn("_place", place).where("_place = 1")
-        return rows.select(versions[-1].columns)
+    def _current(self, versions: Sequence[DataFrame]) -> DataFrame:
+        """Rank only the keys that changed; the rest of the snapshot passes straight through."""
+        if len(versions) == 1:
+            return versions[0]
+        snapshot, *changes = _numbered(versions)
+        changed_keys = union_all(changes).select(*self.key)
+        if self.precedence:
+            changes.append(_matching(snapshot, changed_keys, "left_semi"))
+        unchanged = _matching(versions[0], changed_keys, "left_anti")
+        return unchanged.unionByName(self._winners(union_all(changes)))
+
+    def _winners(self, rivals: DataFrame) -> DataFrame:
+        # A key has at most one row per version, so these windows stay tiny.
+        order = [F.desc(column) for column in (*self.precedence, "_version")]
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order))
+        return rivals.withColumn("_place", place).where("_place = 1").drop("_place", "_version")
+
+
+def _numbered(versions: Sequence[DataFrame]) -> list[DataFrame]:
+    return [rows.withColumn("_version", F.lit(no)) for no, rows in enumerate(versions)]
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null is a key like any other."""
+    other = keys.toDF(*[f"_other_{column}" for column in keys.columns])
+    return rows.join(other, [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in keys.columns], how)
 
 
 def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:

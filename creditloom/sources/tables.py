@@ -9,7 +9,7 @@ from creditloom.errors import MissingInputError
 from creditloom.operators.columns import require_columns
 from creditloom.runtime import in_parallel
 from creditloom.sources import folders
-from creditloom.sources.csv_files import csv_scan
+from creditloom.sources.csv_files import csv_scan, csv_sink, read_written_csv
 from creditloom.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -32,6 +32,15 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_csv_table(
+    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`write_table`, as CSV files with a header."""
+    path = f"{folder}/{name}.csv"
+    csv_sink(df, path, partition_by, mode="overwrite")
+    return read_written_csv(df.sparkSession, path, df.schema)
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     written = in_parallel(spark, lambda name: write_table(tables[name], folder, name), tables)

@@ -68,7 +68,9 @@ def roughen(source: str, target: Path) -> str:
     return str(target)
 
 
-def _damaged(table: pa.Table, field: pa.Field, rate: float, random: np.random.Generator) -> pa.Array:
+def _damaged(
+    table: pa.Table, field: pa.Field, rate: float, random: np.random.Generator
+) -> pa.Array:
     values = table[field.name].to_pylist()
     if field.name not in _FILLED and not field.name.startswith("sk_id_"):
         choices = {
@@ -139,7 +141,8 @@ def invent(folder: Path, applicants: int = 1500, new_applicants: int = 200) -> s
         "name_contract_type_lease",
         "bureau_credit_type_Car",
     ]
-    write(folder, "saved_features", {"feature": saved, "list_order": np.arange(1, 7, dtype="int32")})
+    order = np.arange(1, len(saved) + 1, dtype="int32")
+    write(folder, "saved_features", {"feature": saved, "list_order": order})
     return str(folder)
 
 

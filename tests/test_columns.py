@@ -80,7 +80,8 @@ def test_name_catalog_marks_clashes_and_gives_the_names_in_use(spark, roughened_
     listed = catalog.category[catalog.column_name == "organization_type"]
     assert sorted(listed) == sorted(employers.fillna("MISSING").unique())
 
-    history = catalog[catalog.table_name != "application_train"].drop(columns=["clean_name", "clashes"])
+    history = catalog[catalog.table_name != "application_train"]
+    history = history.drop(columns=["clean_name", "clashes"])
     in_use = training_features(spark, roughened_dir).shares
     assert sorted(history.itertuples(index=False, name=None)) == list(in_use)
 

@@ -22,10 +22,11 @@ def awkward_scores(tmp_path_factory) -> tuple[str, pd.DataFrame]:
     random = np.random.default_rng(4)
     target = (random.random(6000) < 0.1).astype("int32")
     smooth = random.normal(target, 1)
+    zeros = random.choice([0.0, -0.0], 6000)
     columns = {
         "target": target,
         "ext_score_1": np.where(random.random(6000) < 0.1, np.nan, smooth),
-        "ext_score_2": np.where(random.random(6000) < 0.4, random.choice([0.0, -0.0], 6000), smooth),
+        "ext_score_2": np.where(random.random(6000) < 0.4, zeros, smooth),
         "ext_score_3": 1e20 * smooth.round(),
     }
     folder = tmp_path_factory.mktemp("scores")

@@ -15,7 +15,8 @@ def test_a_dominant_group_is_spread_over_slices_and_still_summed_in_order(spark)
     groups = random.choice(np.array(["big", None, "a", "b"]), 900, p=[0.5, 0.4, 0.09, 0.01])
     rows = pd.DataFrame({"g": groups, "at": np.arange(900), "x": random.integers(-5, 9, 900)})
     sliced = ordering.slice_by_range(spark.createDataFrame(rows), ["g"], ["at"])
-    result = ordering.running_sums(sliced, ["g"], ["at"], {"total": F.col("x")}, {"next": F.col("x")})
+    x = F.col("x")
+    result = ordering.running_sums(sliced, ["g"], ["at"], {"total": x}, ahead={"next": x})
     result = result.toPandas().sort_values("at")
 
     assert result[ordering.SLICE].value_counts().max() < 200

@@ -44,7 +44,8 @@ def test_a_preparation_survives_saving(spark, fitted, tmp_path):
 
 
 def test_exported_values_follow_from_the_training_split_alone(spark, lender_dir):
-    exported = preparation.export_model_matrices(spark, lender_dir).toPandas().set_index("sk_id_curr")
+    exported = preparation.export_model_matrices(spark, lender_dir).toPandas()
+    exported = exported.set_index("sk_id_curr")
     features = training_features(spark, lender_dir).rows.toPandas().set_index("sk_id_curr")
     shown = exported.columns[2:-1]
     numbers = features.loc[exported.index, shown]
@@ -57,9 +58,9 @@ def test_each_split_gets_a_folder_with_the_same_header(spark, lender_dir, tmp_pa
     applications = read_table(spark, lender_dir, "application_train")
     prepared = matrices.prepare_matrix(applications.withColumn("own", F.expr("sk_id_curr % 2 = 0")))
     for _ in range(2):
-        assert matrices.export_matrices(prepared.rows, str(tmp_path / "csv")).count() == 1500
+        assert matrices.export_matrices(prepared.rows, str(tmp_path)).count() == 1500
     for split in ("train", "validation", "test"):
-        [file] = (tmp_path / "csv" / f"split={split}").glob("*.csv")
+        [file] = (tmp_path / "matrix.csv" / f"split={split}").glob("*.csv")
         assert list(pd.read_csv(file)) == ["sk_id_curr", "target", *prepared.preparation.features]
 
 
@@ -70,14 +71,16 @@ def test_new_applicants_are_prepared_as_the_saved_list_names_them(spark, lender_
     assert set(zip(cells.feature, cells.list_order)) == set(zip(saved.feature, saved.list_order))
 
     pos, bureau = lender.read(lender_dir, "pos_cash_balance"), lender.read(lender_dir, "bureau")
+    is_car = bureau.credit_type == "Car"
     history = pd.DataFrame(
         {
             "pos_sk_dpd": pos.groupby("sk_id_curr").sk_dpd.mean(),
-            "bureau_credit_type_Car": (bureau.credit_type == "Car").groupby(bureau.sk_id_curr).mean(),
+            "bureau_credit_type_Car": is_car.groupby(bureau.sk_id_curr).mean(),
         }
     )
+    no_history = dict.fromkeys(history, 0)
     train, new = (
-        lender.read(lender_dir, name).set_index("sk_id_curr").join(history).fillna(history.min() * 0)
+        lender.read(lender_dir, name).set_index("sk_id_curr").join(history).fillna(no_history)
         for name in ("application_train", "application_test")
     )
     numbers = ["ext_score_1", *history]

@@ -40,7 +40,8 @@ def test_a_constant_column_is_widened_into_a_histogram(spark):
 
 def test_missing_percent_is_rounded_half_to_even_after_choosing(spark):
     gaps = {"rare": 1, "down": 25, "up": 35, "full": 0}
-    df = spark.range(10_000).selectExpr(*[f"IF(id < {n}, NULL, 1) AS `{c}`" for c, n in gaps.items()])
+    columns = [f"IF(id < {count}, NULL, 1) AS `{name}`" for name, count in gaps.items()]
+    df = spark.range(10_000).selectExpr(*columns)
     found = sorted(profile.missing_values(df).collect(), key=lambda row: row.missing_rank)
     assert found == [("up", 1, 35, 0.4), ("down", 2, 25, 0.2), ("rare", 3, 1, 0.0)]
 

@@ -25,7 +25,8 @@ def test_declared_schemas_match_the_sample_tables(spark, sample_dir):
 
 def test_any_text_and_number_survives_a_csv_round_trip(spark, tmp_path):
     # Made-up texts that trip CSV writers and readers.
-    texts = [*lender.ODD_TEXTS[1:], "a\r\nb", "a\rb", "\r", '"', '""', ' "x" ', "#", "\\", " NA", "\t"]
+    texts = ["a\r\nb", "a\rb", "\r", '"', '""', ' "x" ', "#", "\\", " NA", "\t"]
+    texts += lender.ODD_TEXTS[1:]
     rows = [(text, 2**62 + no, 0.1 * no, text) for no, text in enumerate(texts)]
     gaps = [(token, None, float("nan"), None) for token in ("", "NA", "n/a", "null")]
     df = local_table(spark, rows + gaps, "first string, id long, x double, last string")

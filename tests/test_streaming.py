@@ -73,9 +73,9 @@ def test_late_and_replayed_files_never_displace_newer_lines(spark, roughened_dir
     parts = shuffled_thirds(roughened_dir, "application_files")
     parts[2] = pa.concat_tables([parts[2], parts[0], parts[2]])
     schema = read_table(spark, roughened_dir, "application_files").schema
-    output = str(landing.parent / "out")
+    files, output = parquet_stream(spark, str(landing), schema), str(landing.parent / "out")
     result = run_with_a_crash(
-        lambda: applications.application_upsert(parquet_stream(spark, str(landing), schema), output),
+        lambda: applications.application_upsert(files, output),
         lambda no: pq.write_table(parts[no], landing / f"{no}.parquet"),
     )
     expected = run_sql(sql.statement("stream_application_upsert"), roughened_dir)

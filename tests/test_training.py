@@ -134,7 +134,8 @@ def test_boosting_ends_a_hundred_trees_after_its_best(spark, lender_dir):
 
 @pytest.mark.parametrize(("query", "points"), [("logistic_tuning", 9), ("forest_tuning", 6)])
 def test_tuning_evaluates_only_the_best_on_validation(spark, lender_dir, query, points):
-    grid = getattr(training, query)(spark, lender_dir).toPandas().set_index("grid_index").sort_index()
+    grid = getattr(training, query)(spark, lender_dir).toPandas()
+    grid = grid.set_index("grid_index").sort_index()
     [best] = grid.index[grid.best]
     assert len(grid) == points and best == grid.validation_auc.idxmax()
     assert grid.dropna().index.tolist() == [best]

@@ -102,7 +102,8 @@ def test_the_scoring_job_reproduces_the_scores_from_the_exported_matrix(spark, o
 
 
 def test_the_saved_model_scores_raw_applications(spark, csv_dir, output, tmp_path):
-    cli.main(["score-applicants", str(output / "model"), str(csv_dir), str(tmp_path), "--any-columns"])
+    folders = map(str, [output / "model", csv_dir, tmp_path])
+    cli.main(["score-applicants", *folders, "--any-columns"])
     assert read_table(spark, str(tmp_path), "scores").dropna().count() == 200
 
 
