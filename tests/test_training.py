@@ -51,11 +51,14 @@ def test_the_penalty_path_reaches_every_minimum(spark, lender_dir, numbers_and_l
 
 @pytest.mark.parametrize("width", [3, 300])
 def test_narrow_and_wide_logistic_models_give_the_dot_product(spark, width):
-    values, weights = np.random.default_rng(6).normal(size=(2, width))
-    names = tuple(f"x{no}" for no in range(width))
-    df = local_table(spark, [values], ", ".join(f"{name} double" for name in names))
-    margin = LogisticModel(names, tuple(weights), 0.5).score()
-    assert assemble(df, names).select(margin).first()[0] == pytest.approx(values @ weights + 0.5)
+    random = np.random.default_rng(6)
+    values, weights = random.normal(size=(20, width + 2)), random.normal(size=width)
+    names = tuple(f"x{no}" for no in range(width + 2))
+    df = local_table(spark, values, ", ".join(f"{name} double" for name in names))
+    # The model knows only the first features of the array, as when features are added in stages.
+    margin = LogisticModel(names[:width], tuple(weights), 0.5).score()
+    found = [row[0] for row in assemble(df, names).select(margin).collect()]
+    np.testing.assert_allclose(found, values[:, :width] @ weights + 0.5)
 
 
 def test_sigmoids_of_the_risk_scores_are_optimal(spark, roughened_dir):
