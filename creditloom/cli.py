@@ -1,6 +1,6 @@
 """The command line: one subcommand per job."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,14 +56,13 @@ def _schemas(args: Namespace) -> Mapping[str, StructType]:
 
 
 def _sources(spark: SparkSession, args: Namespace, names: Sequence[str]) -> dict[str, DataFrame]:
-    return read_sources(spark, find_sources(spark, args.input, names), _schemas(args))
+    paths = find_sources(spark, args.input, names)
+    return read_sources(spark, paths, _schemas(args), args.line_breaks)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the seven CSV sources into typed tables."""
-    figures = loading.load_sources(
-        spark, args.input, args.output, _schemas(args), line_breaks=not args.split_files
-    )
+    figures = loading.load_sources(spark, args.input, args.output, _schemas(args), args.line_breaks)
     write_table(figures, args.output, "reconciliation")
 
 
@@ -99,7 +98,9 @@ def train(spark: SparkSession, args: Namespace) -> None:
         logistic=LogisticGrid(tuple(args.alphas)),
         forest=ForestGrid(tuple(args.trees), tuple(args.depths)),
     )
-    workflow.train_workflow(spark, args.input, args.output, settings, _schemas(args))
+    workflow.train_workflow(
+        spark, args.input, args.output, settings, _schemas(args), args.line_breaks
+    )
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -161,6 +162,12 @@ def _parser() -> ArgumentParser:
             action="store_true",
             help="require only the columns that formulas name, and take up all others by type",
         )
+        own.add_argument(
+            "--split-files",
+            dest="line_breaks",
+            action="store_false",
+            help="let several tasks read one CSV file; fields must then hold no line breaks",
+        )
         return own
 
     def streaming(run: Callable, *positionals: str) -> ArgumentParser:
@@ -169,11 +176,7 @@ def _parser() -> ArgumentParser:
         own.add_argument("--files-per-batch", type=int)
         return own
 
-    reading_sources(load, "input", "output").add_argument(
-        "--split-files",
-        action="store_true",
-        help="let several tasks read one file; fields must then hold no line breaks",
-    )
+    reading_sources(load, "input", "output")
     command(ingest, "input", "output")
     reading_sources(explore, "input", "output")
     reading_sources(features, "input", "output")
@@ -198,8 +201,10 @@ def _parser() -> ArgumentParser:
     arrivals.add_argument("--schema", help="the files' columns, as DDL")
 
     ready_made = command(query, "input")
-    ready_made.add_argument("name", choices=queries.catalog())
-    ready_made.add_argument("--output")
+    ready_made.add_argument("name", choices=queries.catalog(), metavar="name")
+    ready_made.add_argument("--output", help="a folder to write the result to")
+    ready_made.formatter_class = RawDescriptionHelpFormatter
+    ready_made.epilog = "\n".join(f"{name}: {q.__doc__}" for name, q in queries.catalog().items())
     return parser
 
 

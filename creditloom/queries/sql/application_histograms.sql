@@ -3,7 +3,8 @@ WITH whole_numbers AS (
     UNION ALL
     SELECT 'days_employed', days_employed, 1 FROM application_train WHERE days_employed IS NOT NULL
     UNION ALL
-    SELECT 'years_employed', -days_employed, 365 FROM application_train WHERE days_employed <> 365243
+    SELECT 'years_employed', -days_employed, 365
+    FROM application_train WHERE days_employed <> 365243
 ), ranges AS (
     -- In twentieths, every edge is a whole number.
     SELECT series, unit, 10 * unit * (min(value) = max(value))::INT AS widening,

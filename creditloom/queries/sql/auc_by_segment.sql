@@ -2,7 +2,8 @@
 WITH ranked AS (
     SELECT score_name, column_name, category, target,
         rank() OVER (PARTITION BY score_name, column_name, category ORDER BY score)
-        + (count(*) OVER (PARTITION BY score_name, column_name, category, score) - 1) / 2 AS mid_rank
+        + (count(*) OVER (PARTITION BY score_name, column_name, category, score) - 1) / 2
+        AS mid_rank
     FROM ${risk_scores} JOIN ${application_categories} USING (sk_id_curr)
     WHERE is_train
 )

@@ -1,3 +1,4 @@
 SELECT sk_id_curr, target,
-    count(*) OVER () / (count(DISTINCT target) OVER () * count(*) OVER (PARTITION BY target)) AS weight
+    count(*) OVER () / (count(DISTINCT target) OVER () * count(*) OVER (PARTITION BY target))
+        AS weight
 FROM application_train

@@ -1,23 +1,20 @@
-WITH history AS (
-    SELECT 'bureau' AS table_name, sk_id_curr, sk_id_bureau AS loan, to_json(t) AS whole_row
-    FROM (SELECT COLUMNS(lambda c: c NOT LIKE 'amt%'), if(isnan(COLUMNS('^amt')), NULL, COLUMNS('^amt'))
-        FROM bureau) AS t
+WITH given(table_name, sk_id_curr, loan, cells) AS (
+    SELECT 'bureau', sk_id_curr, sk_id_bureau, to_json(t)
+    FROM bureau AS t
     UNION ALL
-    SELECT 'previous_application' AS table_name, sk_id_curr, sk_id_prev AS loan, to_json(t) AS whole_row
-    FROM (SELECT COLUMNS(lambda c: c NOT LIKE 'amt%'), if(isnan(COLUMNS('^amt')), NULL, COLUMNS('^amt'))
-        FROM previous_application) AS t
+    SELECT 'previous_application', sk_id_curr, sk_id_prev, to_json(t)
+    FROM previous_application AS t
     UNION ALL
-    SELECT 'pos_cash_balance' AS table_name, sk_id_curr, sk_id_prev AS loan, to_json(t) AS whole_row
-    FROM (SELECT *
-        FROM pos_cash_balance) AS t
+    SELECT 'pos_cash_balance', sk_id_curr, sk_id_prev, to_json(t)
+    FROM pos_cash_balance AS t
     UNION ALL
-    SELECT 'installments_payments' AS table_name, sk_id_curr, sk_id_prev AS loan, to_json(t) AS whole_row
-    FROM (SELECT COLUMNS(lambda c: c NOT LIKE 'amt%'), if(isnan(COLUMNS('^amt')), NULL, COLUMNS('^amt'))
-        FROM installments_payments) AS t
+    SELECT 'installments_payments', sk_id_curr, sk_id_prev, to_json(t)
+    FROM installments_payments AS t
     UNION ALL
-    SELECT 'credit_card_balance' AS table_name, sk_id_curr, sk_id_prev AS loan, to_json(t) AS whole_row
-    FROM (SELECT COLUMNS(lambda c: c NOT LIKE 'amt%'), if(isnan(COLUMNS('^amt')), NULL, COLUMNS('^amt'))
-        FROM credit_card_balance) AS t
+    SELECT 'credit_card_balance', sk_id_curr, sk_id_prev, to_json(t)
+    FROM credit_card_balance AS t
+), history AS (
+    SELECT *, regexp_replace(cells, '":-?NaN', '":null', 'g') AS whole_row FROM given
 ), per_applicant AS (
     SELECT table_name, count(*) AS own_rows, sk_id_curr NOT IN (
         SELECT sk_id_curr FROM application_train UNION SELECT sk_id_curr FROM application_test

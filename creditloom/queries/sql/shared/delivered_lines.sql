@@ -3,7 +3,8 @@ WITH split AS (
     SELECT file_id, exported_at, regexp_split_to_array(content, '\r?\n') AS lines
     FROM application_files
 ), numbered AS (
-    SELECT file_id, exported_at, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line
+    SELECT file_id, exported_at, generate_subscripts(lines, 1)::INT AS line_no,
+        unnest(lines) AS line
     FROM split
 ), parsed AS (
     SELECT file_id, exported_at, line_no, [

@@ -1,5 +1,6 @@
 WITH RECURSIVE cells AS MATERIALIZED ${usable_cells}, tree_nodes AS MATERIALIZED (
-    SELECT tree_id, fold_id, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, max_depth := 2)
+    SELECT tree_id, fold_id, generate_subscripts(nodes, 1) - 1 AS node,
+        unnest(nodes, max_depth := 2)
     FROM saved_trees
 ), paths AS (
     SELECT row_id, tree_id, 0 AS node FROM (SELECT DISTINCT row_id FROM cells), saved_trees

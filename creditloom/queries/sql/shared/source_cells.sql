@@ -36,7 +36,8 @@ WITH cells AS (
     ) UNPIVOT (cell FOR column_name IN (COLUMNS(* EXCLUDE (applicant))))
 ), typed AS (
     SELECT table_name, applicant AS sk_id_curr, column_name, cell.type AS data_type,
-        CASE WHEN cell.type <> 'DOUBLE' OR cell.text NOT IN ('nan', '-nan') THEN cell.text END AS text
+        CASE WHEN cell.type <> 'DOUBLE' OR cell.text NOT IN ('nan', '-nan') THEN cell.text END
+            AS text
     FROM cells
 )
 SELECT *, CASE WHEN data_type <> 'VARCHAR' THEN try_cast(text AS DOUBLE) END AS number

@@ -37,6 +37,8 @@ def split_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
         .withColumn("header", F.expr(_split_fields("lines[0]")))
         .select(*keep, "header", F.posexplode("lines").alias("index", "text"))
         .where("index > 0 AND text <> ''")
+        # Parsing costs far more than this shuffle, which spreads a long file over many tasks.
+        .repartition(*keep, "index")
     )
     return lines.selectExpr(
         *keep,

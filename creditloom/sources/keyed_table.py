@@ -50,13 +50,9 @@ class KeyedTable:
         commits = self._commits()
         if any(commit.batch == batch for commit in commits):
             return False
-        live = _since_snapshot(commits)
-        kind = _CHANGES if 0 < len(live) <= self.changes_per_snapshot else _SNAPSHOT
-        if kind == _SNAPSHOT:
-            rows = self._current([*self._read_all(live), rows])
-        folder = f"{len(commits):010d}-{kind}-{uuid.uuid4().hex}-{quote(batch, safe='')}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        folders.touch(self.spark, f"{self.path}/_commits/{folder}")
+        self._commit(rows, len(commits), _CHANGES if commits else _SNAPSHOT, batch)
+        if len(_since_snapshot(commits)) >= self.changes_per_snapshot:
+            self._commit(self.read(), len(commits) + 1, _SNAPSHOT, batch)
         return True
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
@@ -68,6 +64,11 @@ class KeyedTable:
             return self._current(versions)
         return self._winners(_matching(union_all(_numbered(versions)), among, "left_semi"))
 
+    def _commit(self, rows: DataFrame, version: int, kind: str, batch: str) -> None:
+        folder = f"{version:010d}-{kind}-{uuid.uuid4().hex}-{quote(batch, safe='')}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        folders.touch(self.spark, f"{self.path}/_commits/{folder}")
+
     def _commits(self) -> list[_Commit]:
         commits = []
         for folder in folders.list_names(self.spark, f"{self.path}/_commits"):

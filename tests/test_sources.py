@@ -103,5 +103,6 @@ def test_upserts_match_a_dictionary_across_snapshots(spark, tmp_path):
         expected |= changes
         assert dict(table.read().collect()) == expected and table.read().count() == len(expected)
     assert not table.upsert(local_table(spark, [(0, -1)], "key int, v int"), "a/b-0")
-    assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
+    snapshots = sorted(folder.name[-1] for folder in tmp_path.glob("*-snapshot-*"))
+    assert snapshots == ["0", "2", "4"]
     assert table.read(among=local_table(spark, [(1,), (1,)], "key int")).collect() == [(1, 3)]
