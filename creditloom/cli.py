@@ -26,14 +26,8 @@ from creditloom.plans.features import FEATURE_TABLE, feature_table
 from creditloom.plans.refresh import BALANCE_TABLES, BalanceFeatures
 from creditloom.session import get_session
 from creditloom.sources import schemas
-from creditloom.sources.csv_files import csv_stream
-from creditloom.sources.tables import (
-    find_sources,
-    parquet_stream,
-    read_sources,
-    read_table,
-    write_table,
-)
+from creditloom.sources.streams import csv_stream, parquet_stream
+from creditloom.sources.tables import find_sources, read_sources, read_table, write_table
 from creditloom.streaming import features as feature_streams
 from creditloom.streaming import scoring as scoring_streams
 from creditloom.streaming.applications import application_upsert

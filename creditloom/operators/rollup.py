@@ -20,6 +20,9 @@ from creditloom.operators.columns import (
 )
 from creditloom.operators.reshape import melt_strings, name_of, summarise_columns
 
+# A sum smaller than this share of its terms' sizes is nothing but their rounding errors.
+_ROUNDING_RESIDUE = sql.double(1e-14)
+
 
 def named(aggregates: Mapping[str, Column]) -> list[Column]:
     return [aggregate.alias(name) for name, aggregate in aggregates.items()]
@@ -48,8 +51,14 @@ def categories_held(categories: Iterable[Category]) -> Column:
 
 
 def total(column: str) -> Column:
-    """Aggregate: the sum of a column in which gaps add 0."""
-    return F.expr(f"coalesce(sum({sql.number(column)}), 0D)")
+    """Aggregate: the sum of a column in which gaps add 0.
+
+    Amounts that cancel, like 0.1, 0.2 and -0.3, give exactly 0 in whatever order they are added.
+    Their residue would otherwise make a divisor of 1e-17.
+    """
+    value = sql.number(column)
+    is_real = f"abs(sum({value})) >= {_ROUNDING_RESIDUE} * sum(abs({value}))"
+    return F.expr(f"IF({is_real}, sum({value}), 0D)")
 
 
 def ratio_of_totals(numerator: str, denominator: str) -> Column:

@@ -7,7 +7,8 @@ from creditloom.plans.ingestion import FILES
 from creditloom.plans.scoring import UPLOADS
 from creditloom.runtime import new_folder
 from creditloom.sources.schemas import APPLICATION_FILES, SOURCE_SCHEMAS
-from creditloom.sources.tables import read_table, table_stream
+from creditloom.sources.streams import table_stream
+from creditloom.sources.tables import read_table
 from creditloom.streaming import applications, features, scoring
 
 

@@ -84,19 +84,3 @@ def read_sources(
         return df
 
     return dict(zip(paths, in_parallel(spark, read, paths)))
-
-
-def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Parquet files as they land in a folder or match a pattern."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    """A named table's files as a stream."""
-    # Written as a pattern, the path works for a single file as well as for a directory.
-    return parquet_stream(spark, table_path(folder, f"{{{name}}}"), schema)

@@ -33,15 +33,19 @@ def logistic_objective(x, labels, weights, intercept: float, alpha: float) -> fl
     return float(np.mean(balanced_weights(labels) * losses) + alpha * np.abs(weights).sum())
 
 
-def least_logistic_objective(x, labels, alpha: float) -> float:
-    """By many small proximal gradient steps."""
+def logistic_fit(x, labels, alpha: float) -> tuple[np.ndarray, float]:
+    """Weights and intercept, by many small proximal gradient steps."""
     share = balanced_weights(labels) / len(labels)
     weights, intercept, step = np.zeros(x.shape[1]), 0.0, 0.5
     for _ in range(5000):
         error = share * (sigmoid(x @ weights + intercept) - labels)
         weights, intercept = weights - step * x.T @ error, intercept - step * error.sum()
         weights = np.sign(weights) * (np.abs(weights) - step * alpha).clip(0)
-    return logistic_objective(x, labels, weights, intercept, alpha)
+    return weights, intercept
+
+
+def least_logistic_objective(x, labels, alpha: float) -> float:
+    return logistic_objective(x, labels, *logistic_fit(x, labels, alpha), alpha)
 
 
 def calibration_gradient(labels, scores, probabilities) -> np.ndarray:

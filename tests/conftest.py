@@ -4,22 +4,22 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from creditloom.session import get_session
 from tests import lender
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")
-        .getOrCreate()
     )
-    yield session
-    session.stop()
+    with builder.getOrCreate():
+        yield get_session()
 
 
 @pytest.fixture(scope="session")

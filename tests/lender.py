@@ -83,6 +83,10 @@ def _damaged(
     return pa.array(values, field.type)
 
 
+def _log_odds(score, lateness, contract):
+    return 6 * score + 4 * lateness + (contract == "card") - 7
+
+
 def invent(folder: Path, applicants: int = 1500, new_applicants: int = 200) -> str:
     """Defaults follow ext_score_1, the contract type and the days past due of shop loans."""
     random = np.random.default_rng(11)
@@ -90,7 +94,7 @@ def invent(folder: Path, applicants: int = 1500, new_applicants: int = 200) -> s
     ids = 5_000_000_000 + 3 * np.arange(count)
     score, lateness = random.random((2, count))
     contract = random.choice(np.array(["term loan", "term-loan", "Card", "card", None]), count)
-    log_odds = 6 * score + 4 * lateness + (contract == "card") - 7
+    log_odds = _log_odds(score, lateness, contract)
 
     def with_gaps(values: np.ndarray) -> pa.Array:
         return pa.array(values, mask=random.random(len(values)) < 0.05)
@@ -146,15 +150,42 @@ def invent(folder: Path, applicants: int = 1500, new_applicants: int = 200) -> s
     return str(folder)
 
 
-def best_auc(folder: str, applicants: Iterable[int] | None = None, history: bool = False) -> float:
-    """The AUC of the formula that :func:`invent` drew defaults from, as its tables reveal it.
+def true_log_odds(folder: str, applicants: Iterable[int] | None, history: bool) -> pd.DataFrame:
+    """Labels with the ``log_odds`` that :func:`invent` drew them from, as its tables reveal them.
 
-    No model can be expected to rank these applicants better, so it is the yardstick for accuracy.
+    No model can be expected to do better on these applicants, so this is the yardstick.
     """
     rows = read(folder, "application_train").set_index("sk_id_curr")
     rows = rows if applicants is None else rows.loc[list(applicants)]
-    risk = 6 * rows.ext_score_1.fillna(0.5) + (rows.name_contract_type == "card")
-    if history:
-        lateness = read(folder, "pos_cash_balance").groupby("sk_id_curr").sk_dpd.mean() / 30
-        risk += 4 * lateness.reindex(rows.index).fillna(0.5)
-    return brute_force.auc(rows.target, risk)
+    lateness = read(folder, "pos_cash_balance").groupby("sk_id_curr").sk_dpd.mean() / 30
+    lateness = lateness.reindex(rows.index).fillna(0.5) if history else 0.5
+    score = rows.ext_score_1.fillna(0.5)
+    return rows[["target"]].assign(log_odds=_log_odds(score, lateness, rows.name_contract_type))
+
+
+def best_auc(folder: str, applicants: Iterable[int] | None = None, history: bool = False) -> float:
+    truth = true_log_odds(folder, applicants, history)
+    return brute_force.auc(truth.target, truth.log_odds)
+
+
+def saved_feature_matrix(folder: str, table: str, fit_on: Iterable[int]) -> pd.DataFrame:
+    """The made-up lender's saved features for one table, scaled by the given training rows."""
+    pos, bureau = read(folder, "pos_cash_balance"), read(folder, "bureau")
+    is_car = bureau.credit_type == "Car"
+    history = pd.DataFrame(
+        {
+            "pos_sk_dpd": pos.groupby("sk_id_curr").sk_dpd.mean(),
+            "bureau_credit_type_Car": is_car.groupby(bureau.sk_id_curr).mean(),
+        }
+    )
+    train, rows = (
+        read(folder, name).set_index("sk_id_curr").join(history).fillna(dict.fromkeys(history, 0))
+        for name in ("application_train", table)
+    )
+    numbers = ["ext_score_1", *history]
+    matrix = brute_force.scaled(train.loc[list(fit_on), numbers], rows[numbers]).assign(
+        name_contract_type_card=rows.name_contract_type == "card",
+        name_contract_type_termloan=rows.name_contract_type == "term loan",
+        name_contract_type_lease=0,
+    )
+    return matrix.astype(float)

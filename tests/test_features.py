@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.domain import TRAIN_TABLE, TRAINING_TABLES
+from creditloom.operators import rollup
 from creditloom.plans.features import feature_table
 from creditloom.plans.refresh import BalanceFeatures
 from creditloom.queries.features import training_features
@@ -55,6 +56,11 @@ def test_hand_worked_rollups(tables):
     ]
 
 
+def test_debts_that_cancel_are_a_zero_divisor(spark):
+    loans = local_table(spark, [(0.1, 5.0), (0.2, 0.0), (-0.3, 0.0)], "debt double, overdue double")
+    assert loans.agg(rollup.ratio_of_totals("overdue", "debt")).first()[0] == 0
+
+
 def test_a_saved_vocabulary_fixes_the_columns_but_not_the_count_of_loan_types(tables):
     fitted = feature_table(tables[TRAIN_TABLE], tables).shares
     cars = [share for share in fitted if share.category == "car"]

@@ -70,23 +70,6 @@ def test_new_applicants_are_prepared_as_the_saved_list_names_them(spark, lender_
     saved = lender.read(lender_dir, "saved_features")
     assert set(zip(cells.feature, cells.list_order)) == set(zip(saved.feature, saved.list_order))
 
-    pos, bureau = lender.read(lender_dir, "pos_cash_balance"), lender.read(lender_dir, "bureau")
-    is_car = bureau.credit_type == "Car"
-    history = pd.DataFrame(
-        {
-            "pos_sk_dpd": pos.groupby("sk_id_curr").sk_dpd.mean(),
-            "bureau_credit_type_Car": is_car.groupby(bureau.sk_id_curr).mean(),
-        }
-    )
-    no_history = dict.fromkeys(history, 0)
-    train, new = (
-        lender.read(lender_dir, name).set_index("sk_id_curr").join(history).fillna(no_history)
-        for name in ("application_train", "application_test")
-    )
-    numbers = ["ext_score_1", *history]
-    expected = brute_force.scaled(train[numbers], new[numbers]).assign(
-        name_contract_type_card=new.name_contract_type == "card",
-        name_contract_type_termloan=new.name_contract_type == "term loan",
-        name_contract_type_lease=0,
-    )
-    np.testing.assert_allclose(found, expected[found.columns].astype(float), atol=1e-9)
+    everyone = lender.read(lender_dir, "application_train").sk_id_curr
+    expected = lender.saved_feature_matrix(lender_dir, "application_test", fit_on=everyone)
+    np.testing.assert_allclose(found, expected[found.columns], atol=1e-9)

@@ -12,9 +12,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from creditloom.queries import sql
-from creditloom.sources.csv_files import csv_stream
 from creditloom.sources.schemas import SCORING_UPLOADS
-from creditloom.sources.tables import parquet_stream, read_table
+from creditloom.sources.streams import csv_stream, parquet_stream
+from creditloom.sources.tables import read_table
 from creditloom.streaming import applications, features, scoring
 from creditloom.streaming.job import StreamJob
 from tests.comparison import assert_same_rows, run_sql

@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from creditloom.models.calibration import calibration_report
 from creditloom.models.logistic import ALPHAS, LogisticModel
@@ -135,16 +137,39 @@ def test_boosting_ends_a_hundred_trees_after_its_best(spark, lender_dir):
     assert trace.split_count.between(1, 30).all()
 
 
-@pytest.mark.parametrize(("query", "points"), [("logistic_tuning", 9), ("forest_tuning", 6)])
-def test_tuning_evaluates_only_the_best_on_validation(spark, lender_dir, query, points):
-    grid = getattr(training, query)(spark, lender_dir).toPandas()
-    grid = grid.set_index("grid_index").sort_index()
-    [best] = grid.index[grid.best]
-    assert len(grid) == points and best == grid.validation_auc.idxmax()
-    assert grid.dropna().index.tolist() == [best]
-    test = preparation.stratified_split(spark, lender_dir).where("split = 'test'").toPandas()
-    assert grid.test_auc[best] == near(lender.best_auc(lender_dir, test.sk_id_curr, history=True))
-    assert grid.test_error_percent[best] < 25
+def winner(grid: DataFrame, points: int) -> pd.Series:
+    """The best row by validation AUC, which must be the only one that was evaluated further."""
+    rows = grid.toPandas().set_index("grid_index").sort_index()
+    [best] = rows.index[rows.best]
+    assert len(rows) == points and best == rows.validation_auc.idxmax()
+    assert rows.dropna().index.tolist() == [best]
+    return rows.loc[best]
+
+
+@pytest.fixture(scope="module")
+def labels_by_split(spark, lender_dir) -> dict[str, pd.Series]:
+    rows = preparation.stratified_split(spark, lender_dir).toPandas().set_index("sk_id_curr")
+    return {name: part.target for name, part in rows.groupby("split")}
+
+
+def test_the_logistic_winner_errs_like_a_plain_fit(spark, lender_dir, labels_by_split):
+    best = winner(training.logistic_tuning(spark, lender_dir), points=9)
+    train, test = labels_by_split["train"], labels_by_split["test"]
+    assert best.test_auc == near(lender.best_auc(lender_dir, test.index, history=True))
+
+    x = lender.saved_feature_matrix(lender_dir, "application_train", fit_on=train.index)
+    weights, intercept = brute_force.logistic_fit(
+        x.loc[train.index].to_numpy(), train.to_numpy(), best.alpha
+    )
+    wrong = ((x.loc[test.index] @ weights + intercept > 0) != test).sum()
+    assert best.test_error_percent / 100 * len(test) == pytest.approx(wrong)
+
+
+def test_the_forest_winner_comes_close_to_the_true_formula(spark, lender_dir, labels_by_split):
+    best = winner(training.forest_tuning(spark, lender_dir), points=6)
+    truth = lender.true_log_odds(lender_dir, labels_by_split["test"].index, history=True)
+    assert best.test_auc == near(brute_force.auc(truth.target, truth.log_odds))
+    assert best.test_error_percent < 25
 
 
 def test_the_first_of_equally_good_settings_wins():
