@@ -5,12 +5,28 @@ from pyspark.sql import functions as F
 
 from creditloom.llm import presets
 from creditloom.llm.bpe import encode_documents
+from creditloom.llm.chat import pack_conversations, restore_conversations
+from creditloom.llm.embedding_dedup import embedding_duplicates
+from creditloom.llm.jaccard_join import near_duplicate_classes
 from creditloom.llm.language_id import fit_language_model, identify_languages
 from creditloom.llm.mixing import mix_sources
 from creditloom.llm.sharding import shard_documents
+from creditloom.llm.suffix_dedup import remove_repeats
+from creditloom.llm.top_k import quantized, top_inner_products
+from creditloom.llm.toxicity import fit_toxicity, score_toxicity
 from creditloom.sources.tables import read_table
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with evidence. A fifth of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), presets.fold(5) == 0
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence"
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of near-equal bytes; equal texts stay together."""
     return shard_documents(read_table(spark, data_dir, "documents"), shards=8).select(
@@ -24,6 +40,50 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte repeats of earlier ones, and a digest of the rest."""
+    nothing = F.lit(0).cast("long")
+    removed = F.aggregate("spans", nothing, lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at cosine 0.95 or more, its component, and whether it is the one kept."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every id divisible by 20, the 20 best of all vectors by quantized inner product."""
+    vectors = quantized(read_table(spark, data_dir, "embeddings"), scale=64)
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under Jaccard similarity 0.85 of four-word shingles."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), words=4, threshold=0.85)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Pack conversations, read each one back, and digest its turns and its text under the loss."""
+    tokenizer = presets.multilingual_tokenizer()
+    restored = restore_conversations(pack_conversations(turns, tokenizer), tokenizer)
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return restored.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every draw of a mix as large as the corpus, weighted by domain, language and source."""
     docs = read_table(spark, data_dir, "documents")
