@@ -1,8 +1,7 @@
 """Labelled rows laid out for repeated fitting, and what the model families have in common."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 from typing import Protocol, TypeVar
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from creditloom.functions import sql
 from creditloom.operators import splits
 from creditloom.operators.columns import require_columns
-from creditloom.runtime import MAX_CONCURRENT_JOBS, cached, in_parallel, materialize
+from creditloom.runtime import MAX_CONCURRENT_JOBS, checkpoint, in_parallel
 
 Setting = TypeVar("Setting")
 Fitted = TypeVar("Fitted")
@@ -27,6 +26,10 @@ _VECTOR = "_vector"
 _MIN_CELLS_PER_TASK = 400_000
 _MAX_CELLS_PER_TASK = 16_000_000
 
+# A matrix between those sizes is shared among up to this many tasks. MLlib draws its samples per
+# partition, so the number must not follow the cluster's cores.
+_SPREAD_TASKS = 8
+
 
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the array that models read, with the named columns in the given order."""
@@ -52,16 +55,15 @@ class Matrix:
     def lay_out(cls, df: DataFrame, key: str, label: str, features: Sequence[str]) -> "Matrix":
         """Write ``df`` to shared storage in partitions sized for fitting.
 
-        Rows are placed and ordered by key, so seeded fits repeat however the input was stored, and
-        a lost executor costs a re-read and not the whole feature build.
+        The data alone decides how rows are placed and ordered, so seeded fits repeat on any cluster
+        and from any file layout. A lost executor costs a re-read and not the whole feature build.
         """
         cells = df.count() * len(features)
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK))
+        worthwhile = min(_SPREAD_TASKS, math.ceil(cells / _MIN_CELLS_PER_TASK))
         others = [column for column in df.columns if column not in features]
         rows = assemble(df, features).select(*others, array_to_vector(FEATURES).alias(_VECTOR))
         rows = rows.repartition(max(_fewest_tasks(cells), worthwhile), key)
-        stored = materialize(rows.sortWithinPartitions(key), "matrix")
+        stored = checkpoint(rows.sortWithinPartitions(key))
         return cls(_with_array(stored), key, label, tuple(features), cells)
 
     @property
@@ -82,11 +84,10 @@ class Matrix:
     def with_folds(self, folds: int = splits.FOLDS) -> "Matrix":
         return replace(self, rows=splits.stratified_folds(self.rows, self.key, self.label, folds))
 
-    @contextmanager
-    def cached_with(self, columns: dict[str, Column]) -> Iterator["Matrix"]:
-        """The matrix with further columns, cached for the length of a block."""
-        with cached(self.rows.withColumns(columns).drop(FEATURES)) as rows:
-            yield replace(self, rows=_with_array(rows))
+    def stored_with(self, columns: dict[str, Column]) -> tuple["Matrix", DataFrame]:
+        """The matrix with new or replaced columns, and the checkpoint that it is read from."""
+        stored = checkpoint(self.rows.withColumns(columns).drop(FEATURES))
+        return replace(self, rows=_with_array(stored)), stored
 
     def balanced_weight(self) -> Column | None:
         """Weights that make both classes count equally, or None if a class is absent."""
@@ -113,19 +114,25 @@ def fit_each(
 
     Vectors are class-balanced, or None for a sample that lacks a class. Small fits run side by
     side. Fits that fill the cluster run one after another, because each caches its own copy of the
-    rows. With ``spread``, idle cores are shared out as well, which pays only for costly passes.
+    rows. ``spread`` is for costly, seeded fits: it gives a few fits several tasks each, with rows
+    in a fixed place and order. Cores decide only how many fits run at once.
     """
     spark = samples[0].spark
     cores = spark.sparkContext.defaultParallelism
     fewest = _fewest_tasks(max(sample.cells for sample in samples))
-    workers = max(1, min(MAX_CONCURRENT_JOBS, len(samples) * len(settings), cores // fewest))
-    tasks = max(fewest, cores // workers) if spread else fewest
+    fits = len(samples) * len(settings)
+    workers = max(1, min(MAX_CONCURRENT_JOBS, fits, cores // fewest))
 
     def balanced_vectors(sample: Matrix) -> DataFrame | None:
         weight = sample.balanced_weight()
         if weight is None:
             return None
-        return sample.vectors(F.col(sample.label), weight).coalesce(tasks)
+        if spread:
+            rows = sample.rows.repartition(max(fewest, _SPREAD_TASKS // fits), sample.key)
+            rows = rows.sortWithinPartitions(sample.key)
+        else:
+            rows = sample.rows.coalesce(fewest)
+        return replace(sample, rows=rows).vectors(F.col(sample.label), weight)
 
     inputs = zip(samples, in_parallel(spark, balanced_vectors, samples))
     jobs = [(sample.features, rows, setting) for sample, rows in inputs for setting in settings]

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import scalar, sql
 from creditloom.operators.ordering import SLICE, running_sums, slice_by_range
+from creditloom.operators.quantiles import sketch_quantiles
 from creditloom.operators.reshape import aggregate_over, melt, melt_numbers, name_of, per_column
+from creditloom.runtime import discard
 
 # Cuts per class for the sketched curves: 4 * 241 cells stay under 1,000 points, and no cell of
 # mixed scores holds more than 1/240 of a class, plus the sketch's error.
 _SKETCH_CUTS = 240
-_SKETCH_ACCURACY = 5_000
+_SKETCH_RANK_ERROR = 0.0004
 
 # Bounds are widened by this much, so that they also hold after floating-point rounding.
 _ROUNDING_MARGIN = 1e-12
@@ -76,9 +78,18 @@ def roc_auc(df: DataFrame, scores: Sequence[str], label: str, by: Sequence[str]
     It is null where a class is absent. Without ``by``, every score has a row. Pairs are counted
     inside range slices and then across them, so no task sees a whole group.
     """
-    group, sums = ["column_no", *by], _sums("defaults", "repaid", "wins")
+    return _auc_of_ties(_sliced_ties(df, scores, label, by), scores, by)
+
+
+def _sliced_ties(df: DataFrame, scores: Sequence[str], label: str, by: Sequence[str]) -> DataFrame:
+    group = ["column_no", *by]
     ties = _scores(df, scores, [label, *by]).groupBy(*group, "value").agg(*_class_counts(label))
-    sliced = slice_by_range(ties, group, ["value"]).withColumn("wins", _pairs() / 2)
+    return slice_by_range(ties, group, ["value"])
+
+
+def _auc_of_ties(ties: DataFrame, scores: Sequence[str], by: Sequence[str]) -> DataFrame:
+    group, sums = ["column_no", *by], _sums("defaults", "repaid", "wins")
+    sliced = ties.withColumn("wins", _pairs() / 2)
     within = _with_wins_over_lower(sliced, [*group, SLICE], "value")
     across = _with_wins_over_lower(within.groupBy(*group, SLICE).agg(*sums), group, SLICE)
     if by:
@@ -93,7 +104,9 @@ def auc_values(df: DataFrame, scores: Sequence[Column], label: str) -> list[floa
     """The exact AUC of each score expression, in order."""
     names = [f"score_{no}" for no in range(len(scores))]
     scored = df.select(label, *[score.alias(name) for score, name in zip(scores, names)])
-    found = {row.score_name: row.auc for row in roc_auc(scored, names, label).collect()}
+    ties = _sliced_ties(scored, names, label, by=())
+    found = {row.score_name: row.auc for row in _auc_of_ties(ties, names, by=()).collect()}
+    discard(ties)
     return [found[name] for name in names]
 
 
@@ -239,11 +252,10 @@ def _sketch_cells(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame
     """
     values = [f"value_{no}" for no in range(len(scores))]
     cells = [f"cell_{no}" for no in range(len(scores))]
-    levels = sql.array(map(sql.double, np.linspace(0, 1, _SKETCH_CUTS + 1)), "DOUBLE")
-    sketch = F.percentile_approx("value", F.expr(levels), _SKETCH_ACCURACY)
-    by_class = _scores(df, scores, [label]).groupBy("column_no", label)
+    levels, by = np.linspace(0, 1, _SKETCH_CUTS + 1), ["column_no", label]
+    sketches = sketch_quantiles(_scores(df, scores, [label]), by, levels, _SKETCH_RANK_ERROR)
     edges = [{-np.inf, 0.0, np.inf} for _ in scores]
-    for no, _, cuts in by_class.agg(sketch).collect():
+    for no, cuts in sketches.select("column_no", "quantiles").collect():
         edges[no].update(cuts, np.nextafter(cuts, np.inf).tolist())
 
     # Adding 0 turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.

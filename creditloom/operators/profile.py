@@ -8,13 +8,15 @@ from pyspark.sql.types import IntegralType
 
 from creditloom.functions import scalar, sql
 from creditloom.operators.columns import CATEGORICAL, FLOATING, columns_of_kind, nans_to_null
-from creditloom.operators.ordering import number_rows
-from creditloom.operators.quantiles import exact_quantiles
+from creditloom.operators.ordering import number_rows, preview
+from creditloom.operators.quantiles import exact_quantiles, sketch_quantiles
 from creditloom.operators.reshape import (
+    melt,
     melt_numbers,
     melt_strings,
     name_of,
     per_column,
+    sketch_group,
     summarise_columns,
 )
 from creditloom.runtime import local_table
@@ -65,17 +67,15 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Exact count and range with sketched quartiles, in a single scan."""
-    levels = sql.array(map(sql.double, QUARTILES.values()), "DOUBLE")
-
-    def figures(column: str) -> str:
-        value = sql.number(column)
-        sketch = f"percentile_approx({value}, {levels}, {round(2 / rank_error)})"
-        return f"count({value}), min({value}), {sketch}[0], {sketch}[1], {sketch}[2], max({value})"
-
-    schema = (
-        "value_count long, min_value double, q25 double, q50 double, q75 double, max_value double"
+    levels = list(QUARTILES.values())
+    return per_column(
+        sketch_quantiles(melt_numbers(df, columns), ["column_no"], levels, rank_error),
+        columns,
+        F.expr("coalesce(sum(value_count), 0) AS value_count"),
+        F.min("min_value").alias("min_value"),
+        *[F.first(F.col("quantiles")[no]).alias(name) for no, name in enumerate(QUARTILES)],
+        F.max("max_value").alias("max_value"),
     )
-    return summarise_columns(df, columns, figures, schema)
 
 
 def _gap_counts(df: DataFrame) -> DataFrame:
@@ -136,10 +136,16 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
     def figures(column: str) -> str:
         value = sql.identifier(column)
         sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
-        return f"count({value}), hll_sketch_estimate({sketch})"
+        return f"{df.columns.index(column)}, count({value}), {sketch}"
 
-    schema = "value_count long, distinct_estimate long"
-    return summarise_columns(nans_to_null(df), df.columns, figures, schema)
+    grouped = nans_to_null(df).withColumn("_sketch_group", sketch_group())
+    schema = "column_no int, value_count long, sketch binary"
+    return per_column(
+        summarise_columns(grouped, df.columns, figures, schema, by=["_sketch_group"]),
+        df.columns,
+        F.expr("coalesce(sum(value_count), 0) AS value_count"),
+        F.expr("coalesce(hll_sketch_estimate(hll_union_agg(sketch)), 0) AS distinct_estimate"),
+    )
 
 
 def rank_by_count(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
@@ -228,3 +234,20 @@ def numeric_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) ->
         "train_stddev",
         F.try_divide(F.col("test_mean") - F.col("train_mean"), "train_stddev").alias("mean_shift"),
     )
+
+
+def preview_cells(df: DataFrame, rows: int = 5) -> DataFrame:
+    """The first rows in the order of all columns, as one row per cell, so any table fits."""
+    kinds = {"integer_value": "BIGINT", "double_value": "DOUBLE", "text_value": "STRING"}
+    kind_of = {field.name: "BIGINT" for field in df.schema if isinstance(field.dataType, IntegralType)}
+    kind_of |= dict.fromkeys(columns_of_kind(df, FLOATING), "DOUBLE")
+
+    def cell(column: str) -> str:
+        own = kind_of.get(column, "STRING")
+        values = {kind: sql.identifier(column) if kind == own else "NULL" for kind in kinds.values()}
+        return f"struct({', '.join(f'{k}({values[k]}) AS {name}' for name, k in kinds.items())})"
+
+    first = preview(nans_to_null(df), list(map(sql.identifier, df.columns)), rows)
+    fields = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+    cells = melt(first, {c: cell(c) for c in df.columns}, f"STRUCT<{fields}>", keep=["row_no"])
+    return cells.selectExpr("row_no", "column_no + 1 AS column_no", "column_name", "value.*")

@@ -1,4 +1,4 @@
-"""Exact quantiles of many columns at once, without sorting or shuffling the table.
+"""Exact and sketched quantiles of many columns at once, without sorting or shuffling the table.
 
 Spark's ``percentile`` is exact but holds all distinct values of a column in one task. Clamping a
 column to any range that contains a quantile leaves that quantile unchanged. So for a large column,
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
-from creditloom.operators.reshape import melt, number_of
+from creditloom.operators.reshape import melt, number_of, sketch_group
 
 MAX_VALUES_PER_TASK = 500_000
 _BINS = 4096
@@ -58,6 +58,42 @@ def exact_quantiles(
     return {column: [found[column, p] for p in probabilities] for column in counts}
 
 
+def sketch_quantiles(
+    long: DataFrame, by: Sequence[str], probabilities: Sequence[float], rank_error: float
+) -> DataFrame:
+    """Per group with values: the exact count and range of ``value``, and its ``quantiles``.
+
+    One scan. Sketches are merged per :func:`sketch_group` into evenly spaced points, and the
+    quantiles are those of all points, weighted by their groups' sizes. Each step may spend half of
+    ``rank_error``.
+    """
+    points = math.ceil(1 / rank_error)
+    spacing = sql.array((sql.double((no + 0.5) / points) for no in range(points)), "DOUBLE")
+    partial = (
+        long.where(F.col("value").isNotNull())
+        .withColumn("sketch_group", sketch_group())
+        .groupBy(*by, "sketch_group")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.percentile_approx("value", F.expr(spacing), 2 * points).alias("points"),
+        )
+    )
+    wanted = F.expr(sql.array(map(sql.double, probabilities), "DOUBLE"))
+    return (
+        partial.select(*by, "size", "low", "high", F.posexplode("points").alias("no", "point"))
+        .repartition(*by)
+        .groupBy(*by)
+        .agg(
+            F.sum(F.when(F.col("no") == 0, F.col("size"))).alias("value_count"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+            F.percentile("point", wanted, F.col("size")).alias("quantiles"),
+        )
+    )
+
+
 def _bracketed_values(df: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
     """Each bracket's column in long form; ``column_no`` is the bracket's position."""
     cells = {str(no): sql.number(bracket.column) for no, bracket in enumerate(brackets)}

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import sql
 
+SKETCH_GROUPS = 256
+
+
+def sketch_group() -> Column:
+    """Deals input partitions to a bounded number of groups, so sketches merge in two levels."""
+    return F.spark_partition_id() % SKETCH_GROUPS
+
 
 def name_of(position: str, names: Sequence[str]) -> Column:
     """The name at the position, from 0, that the column ``position`` holds."""

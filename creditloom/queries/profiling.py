@@ -78,6 +78,11 @@ def preview_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.preview(nans_to_null(read_table(spark, data_dir, INSTALLMENTS.name)), order)
 
 
+def preview_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the first five rows of every source table, ordered by all its columns."""
+    return per_table(spark, data_dir, SOURCE_TABLES, profile.preview_cells)
+
+
 def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How gaps and means of new applications differ from those the preparation is fitted on."""
     tables = read_tables(spark, data_dir, [TRAIN_TABLE, NEW_TABLE])

@@ -48,9 +48,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, keeping its partitions as they are."""
+    """Compute ``df`` once into the shared folder, keeping its partitions as they are.
+
+    The files are removed when the application ends.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    file_system, location = _checkpoint_files(stored)
+    file_system.deleteOnExit(location)
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the files of a result of :func:`checkpoint` that nothing will read again."""
+    file_system, location = _checkpoint_files(stored)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
+def _checkpoint_files(stored: DataFrame) -> tuple:
+    path = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return folders.resolve(stored.sparkSession, path)
 
 
 def write_scratch(spark: SparkSession, purpose: str, write: Callable[[str], None]) -> str:

@@ -1,6 +1,7 @@
 """Every query that SQL can state, against that SQL, on tables full of odd rows."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from creditloom import queries
 from creditloom.queries import sql
@@ -11,7 +12,11 @@ NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", sql.names())
-def test_query_agrees_with_its_sql(spark, roughened_dir, name, capsys):
+def test_query_agrees_with_its_sql(spark, roughened_dir, name, capsys, monkeypatch):
+    # Many queries return a table that they wrote, so every plan is shown on its way to storage.
+    write, checkpoint = DataFrame.write.fget, DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: df.explain() or write(df)))
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: df.explain() or checkpoint(df))
     result = queries.catalog()[name](spark, roughened_dir)
     assert_same_rows(result, run_sql(sql.statement(name), roughened_dir))
     result.explain()

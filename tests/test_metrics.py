@@ -71,7 +71,9 @@ def test_an_absent_class_or_score_gives_nulls(five_rows):
 
 def test_auc_bounds_are_tight_and_enclose_the_truth(spark, awkward_scores):
     folder, rows = awkward_scores
-    for found in evaluation.approx_roc_auc(spark, folder).collect():
+    bounds = evaluation.approx_roc_auc(spark, folder).collect()
+    assert len(bounds) == 3
+    for found in bounds:
         scored = rows.dropna(subset=found.score_name)
         truth = brute_force.auc(scored.target, scored[found.score_name])
         assert (found.defaults, found.repaid) == (scored.target.sum(), (1 - scored.target).sum())

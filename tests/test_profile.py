@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from creditloom.domain import HISTORY_TABLES, SOURCE_TABLES
@@ -90,7 +91,9 @@ def test_approx_distinct_counts_cover_every_source_column(spark, roughened_dir):
 
 def test_approx_history_quartiles_are_close_in_rank(spark, roughened_dir):
     tables = {name: lender.read(roughened_dir, name) for name in HISTORY_TABLES}
-    for row in profiling.approx_history_quartiles(spark, roughened_dir).collect():
+    found = profiling.approx_history_quartiles(spark, roughened_dir).collect()
+    assert len(found) == sum(table.select_dtypes("number").shape[1] - 2 for table in tables.values())
+    for row in found:
         values = tables[row.table_name][row.column_name].dropna()
         assert row.value_count == len(values)
         assert (row.min_value, row.max_value) == (values.min(), values.max())
@@ -103,8 +106,46 @@ def test_approx_medians_fill_new_applications(spark, roughened_dir):
         lender.read(roughened_dir, name).replace({"days_employed": {365243: np.nan}})
         for name in ("application_train", "application_test")
     )
-    for row in preparation.approx_impute_median(spark, roughened_dir).collect():
+    found = preparation.approx_impute_median(spark, roughened_dir).collect()
+    assert len(found) == new.select_dtypes("number").shape[1] - 1
+    for row in found:
         values, to_fill = train[row.column_name].dropna(), new[row.column_name]
         assert (row.train_values, row.cells_filled) == (len(values), to_fill.isna().sum())
         assert_within_rank_error(values, row.fill_value, 0.5)
         assert row.filled_mean == pytest.approx(to_fill.fillna(row.fill_value).mean())
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_sketches_of_unequal_partitions_merge_in_several_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr("creditloom.operators.reshape.SKETCH_GROUPS", 5)
+    df = spark.range(60_000, numPartitions=12).where("id < 10000 OR id % 7 = 0")
+    df = df.selectExpr("DOUBLE(id * id) AS square", "DOUBLE(NULL) AS empty")
+    values = df.toPandas().square
+    quartiles, counts = profile.approx_quartiles(df, df.columns), profile.approx_distinct_counts(df)
+    for result in (quartiles, counts):
+        result.explain()
+        assert "SinglePartition" not in capsys.readouterr().out
+    empty, square = sorted(quartiles.collect())
+    assert empty[1:] == (0, *[None] * 5) and square.value_count == len(values)
+    for name, level in profile.QUARTILES.items():
+        assert_within_rank_error(values, square[name], level)
+    estimate = pytest.approx(len(values), rel=0.05)
+    assert sorted(counts.collect()) == [("empty", 0, 0), ("square", len(values), estimate)]
+
+
+def test_previews_show_the_first_rows_of_every_source(spark, roughened_dir):
+    found = {}
+    for table, row_no, column_no, column, *values in profiling.preview_sources(
+        spark, roughened_dir
+    ).collect():
+        found[table, row_no, column_no, column] = values
+    expected = {}
+    for name in SOURCE_TABLES:
+        table = pq.read_table(f"{roughened_dir}/{name}.parquet")
+        rows = [[None if v != v else v for v in row.values()] for row in table.to_pylist()]
+        rows.sort(key=lambda row: [(value is None, value) for value in row])
+        for row_no, row in enumerate(rows[:5], start=1):
+            for column_no, (column, value) in enumerate(zip(table.column_names, row), start=1):
+                cell = [value if isinstance(value, kind) else None for kind in (int, float, str)]
+                expected[name, row_no, column_no, column] = cell
+    assert found == expected

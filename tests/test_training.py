@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from creditloom.models.calibration import calibration_report
-from creditloom.models.logistic import ALPHAS, LogisticModel
-from creditloom.models.matrix import assemble
+from creditloom.models.logistic import ALPHAS, LogisticGrid, LogisticModel
+from creditloom.models.matrix import Matrix, assemble
 from creditloom.models.tuning import best_index
 from creditloom.queries import preparation, training
 from creditloom.runtime import local_table
@@ -65,9 +65,9 @@ def test_narrow_and_wide_logistic_models_give_the_dot_product(spark, width):
 
 def test_sigmoids_of_the_risk_scores_are_optimal(spark, roughened_dir):
     applications = lender.read(roughened_dir, "application_train")
-    for name, defaults, repaid, a, b, mean in training.sigmoid_calibration(
-        spark, roughened_dir
-    ).collect():
+    fitted = training.sigmoid_calibration(spark, roughened_dir).collect()
+    assert len(fitted) == 3
+    for name, defaults, repaid, a, b, mean in fitted:
         rows = applications.dropna(subset=name)
         probabilities = brute_force.sigmoid(-(a * rows[name] + b))
         assert (defaults, repaid) == (rows.target.sum(), len(rows) - rows.target.sum())
@@ -134,7 +134,30 @@ def test_boosting_ends_a_hundred_trees_after_its_best(spark, lender_dir):
     [best] = trace.index[trace.best]
     assert best == trace.holdout_auc.idxmax() and trace.holdout_auc[best] > 0.75
     assert trace.index.tolist() == list(range(1, best + 101))
-    assert trace.split_count.between(1, 30).all()
+    assert trace.split_count.between(1, 127).all() and trace.split_count.max() > 31
+
+
+def test_boosting_ranks_the_planted_signals_among_the_selected(spark, lender_dir):
+    ranking = training.boosted_feature_selection(spark, lender_dir).toPandas()
+    ranking = ranking.sort_values("importance_rank").set_index("feature")
+    assert ranking.importance_rank.tolist() == list(range(1, len(ranking) + 1))
+    assert ranking.importance.is_monotonic_decreasing and ranking.holdout_auc.min() > 0.78
+    assert (ranking.selected == (ranking.importance >= 50)).all()
+    assert ranking.selected[["ext_score_1", "pos_sk_dpd"]].all()
+    assert ranking.importance["flag_mobile"] == 0
+
+
+def test_a_fold_model_of_the_tuning_grid_reaches_its_minimum(spark, lender_dir):
+    labels = lender.read(lender_dir, "application_train").set_index("sk_id_curr").target
+    x = lender.saved_feature_matrix(lender_dir, "application_train", fit_on=labels.index)
+    rows = spark.createDataFrame(x.assign(target=labels).reset_index())
+    fold = Matrix.lay_out(rows, "sk_id_curr", "target", list(x)).with_folds().where("fold != 1")
+    ids = [row.sk_id_curr for row in fold.rows.select("sk_id_curr").collect()]
+    x, labels = x.loc[ids].to_numpy(), labels[ids].to_numpy()
+    [models] = LogisticGrid(ALPHAS[:3]).fit([fold])
+    for alpha, model in zip(ALPHAS[:3], models, strict=True):
+        reached = brute_force.logistic_objective(x, labels, model.weights, model.intercept, alpha)
+        assert reached <= brute_force.least_logistic_objective(x, labels, alpha) + 1e-5
 
 
 def winner(grid: DataFrame, points: int) -> pd.Series:

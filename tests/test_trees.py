@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -79,12 +80,58 @@ def test_a_single_class_gives_neutral_models(matrix):
     assert (boosted.best_round, boosted.holdout_aucs) == (1, (None,) * 4)
 
 
-@pytest.mark.parametrize("trees_per_search", [1, 25])
-def test_each_boosted_tree_takes_a_newton_step_after_all_earlier_ones(
-    rows, matrix, trees_per_search
-):
-    rounds = 2 * trees_per_search + 1
-    settings = BoostingSettings(max_rounds=rounds, max_depth=2, trees_per_search=trees_per_search)
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, rows, monkeypatch):
+    monkeypatch.setattr("creditloom.models.matrix._MIN_CELLS_PER_TASK", 500)
+    found = []
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        matrix = Matrix.lay_out(spark.createDataFrame(rows), "id", "y", FEATURES)
+        assert matrix.rows.rdd.getNumPartitions() == 8
+        found.append(scores(matrix, forest_fit(matrix, 5, 3)))
+    np.testing.assert_allclose(*found)
+
+
+def test_more_bins_allow_more_thresholds(matrix):
+    def thresholds(bins: int) -> int:
+        [[forest]] = ForestGrid((10,), (5,), max_bins=bins).fit([matrix])
+        return len(np.unique(forest.nodes["threshold"][forest.nodes["feature"] == 0]))
+
+    assert thresholds(4) == 3 < thresholds(64)
+
+
+def test_each_boosted_tree_splits_best_on_its_own_gradient(spark, rows):
+    # With so few values per feature, binning leaves out no threshold.
+    coarse = rows.assign(**{name: rows[name].round() + 0.0 for name in FEATURES})
+    matrix = Matrix.lay_out(spark.createDataFrame(coarse), "id", "y", FEATURES)
+    settings = BoostingSettings(max_rounds=6, max_depth=1, learning_rate=0.8, feature_share=1)
+    trees = boosted_fit(matrix, matrix, settings).trees.nodes
+    labels, margins = coarse.y.to_numpy(), np.zeros(len(coarse))
+    weights, chosen = brute_force.balanced_weights(labels), []
+    for tree in trees:
+        p = brute_force.sigmoid(margins)
+        slope, curvature = weights * (labels - p), weights * p * (1 - p)
+        gains = {
+            (no, value + 0.5): sum(slope[side].sum() ** 2 / curvature[side].sum() for side in sides)
+            for no, name in enumerate(FEATURES)
+            for value in np.unique(coarse[name])[:-1]
+            for sides in [(coarse[name] <= value, coarse[name] > value)]
+        }
+        chosen.append((tree[0]["feature"], tree[0]["threshold"]))
+        assert chosen[-1] == max(gains, key=gains.get)
+        margins += tree["value"][leaves(tree, coarse)]
+    assert len(chosen) == 6 and len(set(chosen)) > 2
+
+
+def test_boosted_trees_are_cut_to_leaves_only_on_request(matrix):
+    settings = BoostingSettings(max_rounds=1)
+    assert boosted_fit(matrix, matrix, settings).trees.splits.sum() > 31
+    assert boosted_fit(matrix, matrix, replace(settings, max_leaves=8)).trees.splits.sum() == 7
+
+
+def test_each_boosted_tree_takes_a_newton_step_after_all_earlier_ones(rows, matrix, monkeypatch):
+    monkeypatch.setattr("creditloom.models.boosting.TREES_PER_CHECKPOINT", 4)
+    rounds = 9
+    settings = BoostingSettings(max_rounds=rounds, max_depth=3)
     model = boosted_fit(matrix.where(F.col("id") < 900), matrix.where(F.col("id") >= 900), settings)
     fitted, labels = (rows.id < 900).to_numpy(), rows.y.to_numpy()
     weights, margins = brute_force.balanced_weights(labels[fitted]), np.zeros(len(rows))
@@ -95,7 +142,7 @@ def test_each_boosted_tree_takes_a_newton_step_after_all_earlier_ones(
         used = np.unique(leaf[fitted])
         slope = np.bincount(leaf[fitted], weights * (labels[fitted] - p))[used]
         curvature = np.bincount(leaf[fitted], weights * p * (1 - p))[used]
-        np.testing.assert_allclose(tree["value"][used] / 0.01, slope / curvature, atol=0.01)
+        np.testing.assert_allclose(tree["value"][used] / 0.01, slope / curvature)
         margins += tree["value"][leaf]
         assert auc == pytest.approx(brute_force.auc(labels[~fitted], margins[~fitted]))
         if no == model.best_round:
