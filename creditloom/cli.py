@@ -13,25 +13,30 @@ from creditloom.domain import (
     INSTALLMENTS,
     NEW_TABLE,
     POS_CASH,
+    SOURCE_TABLES,
     TRAIN_TABLE,
     TRAINING_TABLES,
 )
 from creditloom.errors import MissingColumnError, MissingInputError, TooLargeError
+from creditloom.functions import sql
 from creditloom.models.boosting import BoostingSettings
 from creditloom.models.forest import ForestGrid
 from creditloom.models.logistic import LogisticGrid
+from creditloom.operators import categories, ordering
+from creditloom.operators.columns import nans_to_null
 from creditloom.plans import exploration, ingestion, loading, scoring, workflow
 from creditloom.plans.applicant_model import ApplicantModel
 from creditloom.plans.features import FEATURE_TABLE, feature_table
 from creditloom.plans.refresh import BALANCE_TABLES, BalanceFeatures
 from creditloom.session import get_session
 from creditloom.sources import schemas
-from creditloom.sources.streams import csv_stream, parquet_stream
+from creditloom.sources.streams import parquet_stream, table_stream
 from creditloom.sources.tables import find_sources, read_sources, read_table, write_table
 from creditloom.streaming import features as feature_streams
 from creditloom.streaming import scoring as scoring_streams
 from creditloom.streaming.applications import application_upsert
 from creditloom.streaming.job import StreamJob
+from creditloom.streaming.risk import applicant_risk
 
 _TABLE_STREAMS = {
     "applications": (application_upsert, schemas.APPLICATION_FILES),
@@ -40,8 +45,9 @@ _TABLE_STREAMS = {
     "status-shares": (feature_streams.pos_status_shares, schemas.SOURCE_SCHEMAS[POS_CASH.name]),
 }
 _SCORING_STREAMS = {
+    "verdicts": scoring_streams.score_arriving_files,
     "rows": scoring_streams.score_arrivals,
-    "daily": scoring_streams.daily_verdicts,
+    "daily": scoring_streams.daily_file_verdicts,
 }
 
 
@@ -65,6 +71,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingestion.ingest_applications(read_table(spark, args.input, ingestion.FILES), args.output)
 
 
+def preview(spark: SparkSession, args: Namespace) -> None:
+    """Show the first rows of a source, in the order of all its columns."""
+    table = nans_to_null(_sources(spark, args, [args.table])[args.table])
+    ordering.preview(table, list(map(sql.identifier, table.columns)), args.rows).show(args.rows)
+
+
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Write the exploration reports on the training applications."""
     exploration.explore(_sources(spark, args, [TRAIN_TABLE])[TRAIN_TABLE], args.output)
@@ -86,11 +98,16 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Run or resume the whole training workflow."""
     settings = workflow.WorkflowSettings(
-        boosting=BoostingSettings(max_rounds=args.max_rounds),
+        boosting=BoostingSettings(
+            max_rounds=args.max_rounds,
+            max_leaves=args.max_leaves,
+            min_leaf_rows=args.min_leaf_rows,
+            max_bins=args.max_bins,
+        ),
         min_importance=args.min_importance,
         excluded_features=tuple(args.exclude),
         logistic=LogisticGrid(tuple(args.alphas)),
-        forest=ForestGrid(tuple(args.trees), tuple(args.depths)),
+        forest=ForestGrid(tuple(args.trees), tuple(args.depths), max_bins=args.max_bins),
     )
     workflow.train_workflow(
         spark, args.input, args.output, settings, _schemas(args), args.line_breaks
@@ -102,6 +119,11 @@ def score(spark: SparkSession, args: Namespace) -> None:
     scoring.score_batch(spark, args.model, args.output, args.source)
 
 
+def score_folder(spark: SparkSession, args: Namespace) -> None:
+    """Score a folder of CSV matrices without ids, numbering applicants from 1 in each file."""
+    scoring.score_folder(spark, args.model, args.input, args.output)
+
+
 def score_applicants(spark: SparkSession, args: Namespace) -> None:
     """Score raw new applications, with their history, by a saved model and its preparation."""
     tables = _sources(spark, args, [NEW_TABLE, *HISTORY_TABLES])
@@ -117,9 +139,19 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Score the CSV matrices that land in a folder."""
-    schema = StructType.fromDDL(args.schema) if args.schema else schemas.SCORING_UPLOADS
-    uploads = csv_stream(spark, args.input, schema, args.files_per_batch)
-    _run(_SCORING_STREAMS[args.keep](uploads, args.model, args.output), args)
+    landing = scoring_streams.Landing(spark, args.input, args.files_per_batch)
+    _run(_SCORING_STREAMS[args.keep](landing, args.model, args.output), args)
+
+
+def stream_risk(spark: SparkSession, args: Namespace) -> None:
+    """Keep new applicants' scores current as Parquet files land in the five history tables."""
+    tables = _sources(spark, args, [NEW_TABLE, *HISTORY_TABLES])
+    history = {
+        name: table_stream(spark, args.input, name, tables[name].schema, args.files_per_batch)
+        for name in HISTORY_TABLES
+    }
+    model = ApplicantModel.load(spark, args.model)
+    _run(applicant_risk(tables[NEW_TABLE], history, model, args.output), args)
 
 
 def _run(job: StreamJob, args: Namespace) -> None:
@@ -160,18 +192,25 @@ def _parser() -> ArgumentParser:
             "--split-files",
             dest="line_breaks",
             action="store_false",
-            help="let several tasks read one CSV file; fields must then hold no line breaks",
+            help="promise that no CSV field holds a line break, which saves a scan",
+        )
+        own.add_argument(
+            "--max-categories",
+            type=int,
+            help=f"how many category values may become columns ({categories.MAX_CATEGORIES:,})",
         )
         return own
 
-    def streaming(run: Callable, *positionals: str) -> ArgumentParser:
-        own = command(run, *positionals)
+    def streaming(own: ArgumentParser) -> ArgumentParser:
         own.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
         own.add_argument("--files-per-batch", type=int)
         return own
 
     reading_sources(load, "input", "output")
     command(ingest, "input", "output")
+    first_rows = reading_sources(preview, "input")
+    first_rows.add_argument("table", choices=SOURCE_TABLES)
+    first_rows.add_argument("--rows", type=int, default=5)
     reading_sources(explore, "input", "output")
     reading_sources(features, "input", "output")
     reading_sources(refresh, "input", "output", "delivery")
@@ -179,6 +218,9 @@ def _parser() -> ArgumentParser:
     defaults = workflow.WorkflowSettings()
     training = reading_sources(train, "input", "output")
     training.add_argument("--max-rounds", type=int, default=defaults.boosting.max_rounds)
+    training.add_argument("--max-leaves", type=int, help="cut boosted trees to their best leaves")
+    training.add_argument("--min-leaf-rows", type=int, default=defaults.boosting.min_leaf_rows)
+    training.add_argument("--max-bins", type=int, default=defaults.forest.max_bins)
     training.add_argument("--min-importance", type=int, default=defaults.min_importance)
     training.add_argument("--exclude", nargs="+", default=(), metavar="FEATURE")
     training.add_argument("--alphas", nargs="+", type=float, default=defaults.logistic.alphas)
@@ -186,13 +228,16 @@ def _parser() -> ArgumentParser:
     training.add_argument("--depths", nargs="+", type=int, default=defaults.forest.depths)
 
     command(score, "model", "output").add_argument("--source", help="a CSV or Parquet matrix")
+    command(score_folder, "model", "input", "output")
     reading_sources(score_applicants, "model", "input", "output")
-    streaming(stream, "input", "output").add_argument("table", choices=_TABLE_STREAMS)
-    arrivals = streaming(stream_scores, "model", "input", "output")
-    arrivals.add_argument(
-        "--keep", choices=_SCORING_STREAMS, default="rows", help="each row's score or daily totals"
+    streaming(command(stream, "input", "output")).add_argument("table", choices=_TABLE_STREAMS)
+    streaming(command(stream_scores, "model", "input", "output")).add_argument(
+        "--keep",
+        choices=_SCORING_STREAMS,
+        default="verdicts",
+        help="verdicts by file and number, scores by row_id and upload_id, or daily totals",
     )
-    arrivals.add_argument("--schema", help="the files' columns, as DDL")
+    streaming(reading_sources(stream_risk, "model", "input", "output"))
 
     ready_made = command(query, "input")
     ready_made.add_argument("name", choices=queries.catalog(), metavar="name")
@@ -205,7 +250,10 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(arguments)
+    spark = get_session()
+    if getattr(args, "max_categories", None):
+        spark.conf.set(categories.MAX_CATEGORIES_SETTING, args.max_categories)
     try:
-        args.run(get_session(), args)
+        args.run(spark, args)
     except (MissingInputError, MissingColumnError, TooLargeError) as error:
         parser.exit(1, f"creditloom: {error}\n")

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from creditloom.functions import names, sql
 from creditloom.operators.columns import CATEGORICAL, columns_of_kind, rewrite
+from creditloom.operators.ordering import number_rows
 from creditloom.operators.reshape import melt_strings, name_of, stack
 from creditloom.runtime import collect_bounded
 
 MISSING = "MISSING"
 
-# Every category becomes a column, so a vocabulary has to fit in a schema.
+# Every category becomes a column, so a vocabulary has to fit in a schema. The Spark setting
+# replaces the default bound.
 MAX_CATEGORIES = 10_000
+MAX_CATEGORIES_SETTING = "spark.creditloom.maxCategories"
 
 
 class Category(NamedTuple):
@@ -71,11 +74,11 @@ def category_values(tables: Mapping[str, DataFrame], prefixes: Mapping[str, str]
     return stack({table: values_of(table) for table in tables})
 
 
-def fit_vocabulary(
-    values: DataFrame, reserved: Iterable[str] = (), bound: int = MAX_CATEGORIES
-) -> tuple[Category, ...]:
+def fit_vocabulary(values: DataFrame, reserved: Iterable[str] = ()) -> tuple[Category, ...]:
     """Give :func:`category_values` safe column names, in code point order within each column."""
-    rows = sorted(collect_bounded(values, bound, "category values to turn into columns"))
+    bound = int(values.sparkSession.conf.get(MAX_CATEGORIES_SETTING, str(MAX_CATEGORIES)))
+    what = f"category values to turn into columns; see {MAX_CATEGORIES_SETTING}"
+    rows = sorted(collect_bounded(values, bound, what))
     features = names.safe_names({row.origin: row.raw_name for row in rows}, reserved)
     return tuple(Category(*described, features[origin]) for *described, origin in rows)
 
@@ -105,6 +108,27 @@ def name_catalog(values: DataFrame) -> DataFrame:
     )
 
 
+def indicator_rows(train: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """One-hot encoding in long form: a 0/1 ``indicator`` per row of ``new`` and training category.
+
+    The vocabulary stays a table, so it may have any size. There are few column names to join on, so
+    rows are salted by key and each salt gets a copy of the vocabulary.
+    """
+    known = melt_categories(gaps_as_category(train)).distinct()
+    vocabulary = number_rows(known, ["column_name"], ["category"], "category_no")
+    salts = int(new.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vocabulary = vocabulary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    held = melt_categories(gaps_as_category(new), [key]).withColumnRenamed("category", "held")
+    held = held.withColumn("salt", F.pmod(F.hash(key), F.lit(salts)))
+    return held.join(vocabulary, ["column_name", "salt"]).selectExpr(
+        key,
+        "column_name",
+        "category",
+        "INT(category_no) AS category_no",
+        "INT(category = held) AS indicator",
+    )
+
+
 def unseen_categories(train: DataFrame, new: DataFrame) -> DataFrame:
     """Values of ``new`` that the same column of ``train`` lacks, with their count and share."""
     key = ["column_name", "category"]

@@ -4,7 +4,15 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    FloatType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from creditloom.errors import MissingColumnError
 from creditloom.functions import scalar, sql
@@ -20,6 +28,8 @@ _TYPES_OF_KIND = {
     FLOATING: (FloatType, DoubleType),
 }
 
+_COMPLETE = "never_missing"
+
 
 def require_columns(available: Collection[str], needed: Iterable[str], source: str) -> None:
     """Raise an error that names every needed column that ``source`` lacks."""
@@ -74,6 +84,17 @@ def fill_zero(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     )
 
 
+def mark_complete(df: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Note in the schema, which Parquet keeps, that the columns cannot have gaps on any input."""
+    marked = {name: {_COMPLETE: True} for name in columns}
+    fields = [StructField(f.name, f.dataType, f.nullable, marked.get(f.name)) for f in df.schema]
+    return df.to(StructType(fields))
+
+
+def complete_columns(df: DataFrame) -> set[str]:
+    return {field.name for field in df.schema if field.metadata.get(_COMPLETE)}
+
+
 def sentinel_filter(df: DataFrame, column: str, sentinel: int, match: bool = True) -> DataFrame:
     """Rows that hold the sentinel or, with ``match=False``, all others, gaps included."""
     holds = F.col(column).eqNullSafe(sentinel)

@@ -1,7 +1,7 @@
 """Filling, scaling and encoding, fitted on training rows and applied unchanged to any others."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from creditloom.operators.columns import (
     CATEGORICAL,
     NUMERIC,
     columns_of_kind,
+    complete_columns,
     project,
     require_columns,
     rewrite,
@@ -39,10 +40,16 @@ SCALING_SCHEMA = (
 )
 
 
-def fit_scalings(train: DataFrame, columns: Sequence[str]) -> tuple[Scaling, ...]:
-    """Exact medians, and the means and population deviations of the median-filled columns."""
+def fit_scalings(
+    train: DataFrame, columns: Sequence[str], complete: Collection[str] = ()
+) -> tuple[Scaling, ...]:
+    """Exact medians, and the means and population deviations of the median-filled columns.
+
+    The ``complete`` columns never need filling, so their mean stands in for the costlier median.
+    """
     summaries = moments(train, columns).collect()
-    medians = exact_quantiles(train, summaries, [0.5])
+    medians = {row.column_name: [row.mean_value] for row in summaries}
+    medians |= exact_quantiles(train, [s for s in summaries if s.column_name not in complete], [0.5])
     scalings = {row.column_name: _scaling(row, *medians[row.column_name]) for row in summaries}
     return tuple(scalings[column] for column in columns)
 
@@ -117,10 +124,11 @@ class Preparation:
     def fit(cls, train: DataFrame, table_name: str, exclude: Sequence[str]) -> "Preparation":
         """Learn from all numeric, boolean and string columns of ``train`` but the excluded ones."""
         inputs = project(train, drop=exclude)
+        numbers = columns_of_kind(inputs, NUMERIC)
         return cls(
             *together(
                 train.sparkSession,
-                lambda: fit_scalings(inputs, columns_of_kind(inputs, NUMERIC)),
+                lambda: fit_scalings(inputs, numbers, complete_columns(inputs)),
                 lambda: fit_indicators(inputs, table_name, reserved=exclude),
             )
         )

@@ -1,6 +1,6 @@
 """A forest that carries its own preparation, so that it can score raw applications."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,8 @@ from creditloom.models.matrix import assemble
 from creditloom.operators.categories import Category
 from creditloom.operators.ordering import number_rows
 from creditloom.operators.preparation import Preparation
-from creditloom.plans.features import feature_table
-from creditloom.plans.matrices import prepare
+from creditloom.plans.features import feature_table, history_of
+from creditloom.plans.matrices import Prepared, inputs_of, narrow, prepare
 from creditloom.plans.scoring import DEFAULT_THRESHOLD
 from creditloom.runtime import materialize, together
 
@@ -44,6 +44,15 @@ class ApplicantModel:
         [forest] = calibrate_sigmoid(grid, prepared.lay_out().with_folds())
         return cls(table.shares, prepared.preparation, forest)
 
+    @classmethod
+    def around(
+        cls, forest: CalibratedModel, applications: DataFrame, history: Mapping[str, DataFrame]
+    ) -> "ApplicantModel":
+        """Fit, on all the labelled applications, just the preparation that a given forest needs."""
+        table = feature_table(applications, history)
+        inputs = inputs_of(table, forest.features)
+        return cls(table.shares, prepare(inputs, inputs, keep=(KEY, LABEL)).preparation, forest)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         together(
             spark,
@@ -64,11 +73,16 @@ class ApplicantModel:
             )
         )
 
+    def probabilities(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns of rows of the feature table, and their ``probability``."""
+        prepared = Prepared(self.preparation.transform(features, keep), self.preparation)
+        matrix = assemble(narrow(prepared, self.shares, self.forest.features), self.forest.features)
+        return matrix.select(*keep, self.forest.probability().alias("probability"))
+
     def score(self, applications: DataFrame, history: Mapping[str, DataFrame]) -> DataFrame:
         """Each applicant's number, probability of default and class. Nothing is refitted."""
-        features = feature_table(applications, history, self.shares).rows
-        matrix = assemble(self.preparation.transform(features, [KEY]), self.forest.features)
-        scored = matrix.select(KEY, self.forest.probability().alias("probability"))
+        features = feature_table(applications, history_of(applications, history), self.shares)
+        scored = self.probabilities(features.rows, [KEY])
         return number_rows(materialize(scored, "scores"), [], [KEY], "applicant_no").select(
             KEY,
             "applicant_no",

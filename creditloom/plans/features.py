@@ -26,14 +26,20 @@ PREFIXES = {table.name: table.prefix for table in HISTORY}
 
 CREDIT, DEBT, OVERDUE = "amt_credit_sum", "amt_credit_sum_debt", "amt_credit_sum_overdue"
 
+MAX_BROADCAST_APPLICANTS = 5_000_000
+
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """The rows, the history categories with a share column, and each added column's source."""
+    """The rows, the history categories with a share column, and each added column's source.
+
+    ``averaged`` names the history column behind each feature that is a mean.
+    """
 
     rows: DataFrame
     shares: tuple[Category, ...]
     sources: dict[str, str]
+    averaged: dict[str, str]
 
     @property
     def raw_names(self) -> dict[str, str]:
@@ -45,10 +51,11 @@ def history_measures(history: DataFrame) -> list[str]:
     return columns.columns_of_kind(history, columns.NUMERIC, exclude=ID_COLUMNS)
 
 
-def debt_ratios() -> dict[str, Column]:
+def debt_ratios(prefix: str = "") -> dict[str, Column]:
+    """Aggregates over the bureau's amounts, whose column names may bear a prefix."""
     return {
-        "debt_credit_ratio": rollup.ratio_of_totals(DEBT, CREDIT),
-        "overdue_debt_ratio": rollup.ratio_of_totals(OVERDUE, DEBT),
+        "debt_credit_ratio": rollup.ratio_of_totals(prefix + DEBT, prefix + CREDIT),
+        "overdue_debt_ratio": rollup.ratio_of_totals(prefix + OVERDUE, prefix + DEBT),
     }
 
 
@@ -99,10 +106,23 @@ def feature_table(
         if aggregates:
             rollups[table.name] = history[table.name].groupBy(KEY).agg(*aggregates)
 
-    sources = dict.fromkeys(DERIVED_FEATURES, TRAIN_TABLE)
-    sources |= {c: name for name, df in rollups.items() for c in df.columns if c != KEY}
-    rows = rollup.left_enrich(parent, list(rollups.values()), KEY)
-    return FeatureTable(rows, tuple(shares), sources)
+    added = {c: name for name, df in rollups.items() for c in df.columns if c != KEY}
+    rows = columns.mark_complete(rollup.left_enrich(parent, list(rollups.values()), KEY), added)
+    sources = dict.fromkeys(DERIVED_FEATURES, TRAIN_TABLE) | added
+    averaged = {feature: column for own in means.values() for feature, column in own.items()}
+    return FeatureTable(rows, tuple(shares), sources, averaged)
+
+
+def history_of(applications: DataFrame, history: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The history tables without other people's rows, if the applicants' ids can be broadcast.
+
+    Otherwise the tables stay whole: shuffling their rows to filter them would cost more than
+    rolling them all up, which combines rows before it shuffles.
+    """
+    if applications.count() > MAX_BROADCAST_APPLICANTS:
+        return {name: history[name] for name in PREFIXES}
+    ids = F.broadcast(applications.select(KEY))
+    return {name: history[name].join(ids, KEY, "left_semi") for name in PREFIXES}
 
 
 def applicant_ids(*applications: DataFrame) -> DataFrame:

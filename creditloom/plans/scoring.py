@@ -1,10 +1,9 @@
 """Applying saved models to uploaded matrices, which the sender has already prepared."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from creditloom.domain import KEY, ROW_ID, UPLOAD_ID
 from creditloom.errors import MissingInputError
@@ -13,13 +12,14 @@ from creditloom.models import store
 from creditloom.models.calibration import CalibratedModel
 from creditloom.models.matrix import FEATURES, assemble
 from creditloom.operators import selection
-from creditloom.operators.columns import nans_to_null, project, require_columns
+from creditloom.operators.columns import nans_to_null, project, require_columns, rewrite
 from creditloom.operators.ordering import number_rows
 from creditloom.operators.reshape import aggregate_over
 from creditloom.plans.training import FINAL_FEATURES, SELECTED_FEATURES
 from creditloom.runtime import materialize, together
 from creditloom.sources import folders
-from creditloom.sources.csv_files import csv_scan, csv_texts
+from creditloom.sources.csv_files import SURPLUS
+from creditloom.sources.csv_records import ABSENT, FILE_NAME, FILE_NO, RECORD_NO, csv_records
 from creditloom.sources.tables import find_sources, write_table, write_tables
 
 UPLOADS = "scoring_uploads"
@@ -28,6 +28,12 @@ QUARANTINE = "quarantine"
 
 DEFAULT_THRESHOLD = 0.5
 
+SCORED = "scored"
+
+
+def saved_forest(spark: SparkSession, model_dir: str) -> CalibratedModel:
+    return store.load_forest(spark, model_dir, store.load_features(spark, model_dir))
+
 
 def score_batch(
     spark: SparkSession, model_dir: str, output_dir: str, source: str | None = None
@@ -35,16 +41,18 @@ def score_batch(
     """Give every usable row of a matrix a verdict, and quarantine the others.
 
     ``source`` is a CSV or Parquet path; by default the uploads that lie beside the model.
-    Applicants are numbered within their upload, unusable rows included.
+    Applicants are numbered within their upload, unusable rows included. Rows from CSV files also
+    name their file.
     """
     features = store.load_features(spark, model_dir)
     source = source or find_sources(spark, model_dir, [UPLOADS])[UPLOADS]
     uploads = read_uploads(spark, source, features)
     forest = store.load_forest(spark, model_dir, features)
+    identity = [name for name in (ROW_ID, UPLOAD_ID, FILE_NAME) if name in uploads.columns]
     # Numbering samples its input before it sorts, which must not score the rows a second time.
-    scored = materialize(forest_scores(uploads, forest, [ROW_ID, UPLOAD_ID]), "scores")
-    numbered = number_rows(scored, [UPLOAD_ID], [ROW_ID], "applicant_no")
-    identity = [ROW_ID, UPLOAD_ID, "applicant_no"]
+    scored = materialize(forest_scores(uploads, forest, [*identity, "_place"]), "scores")
+    numbered = number_rows(scored, [UPLOAD_ID], ["_place"], "applicant_no")
+    identity.append("applicant_no")
     verdict = scalar.verdict("predicted").alias("verdict")
     outputs = {
         VERDICTS: numbered.where("usable").select(*identity, "probability", "predicted", verdict),
@@ -54,25 +62,101 @@ def score_batch(
 
 
 def read_uploads(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
-    """Read a matrix from CSV or Parquet.
+    """Read a matrix from CSV or Parquet, with a ``_place`` that orders the rows of an upload.
 
-    Without ``upload_id`` it is one upload. Without ``row_id``, the applicant id stands in or, if
-    that is absent too, the order in which the rows are read.
+    Without ``upload_id``, each CSV file or the whole Parquet table is one upload. Without
+    ``row_id``, the applicant id stands in or, if that is absent too, a number that rises as the
+    rows are read. A feature that no file has is an error.
     """
     if not folders.exists(spark, path):
         raise MissingInputError(f"no matrix to score at {path}")
-    if any(name.lower().endswith(".csv") for name in folders.list_names(spark, path)):
-        header = [name.lower() for name in csv_texts(spark, path, line_breaks=False).columns]
-        ids = [StructField(name, LongType()) for name in (ROW_ID, UPLOAD_ID, KEY) if name in header]
-        schema = StructType([*ids, *(StructField(name, DoubleType()) for name in features)])
-        rows = csv_scan(spark, path, schema, other_columns=False, strict=False, line_breaks=False)
-    else:
-        rows = spark.read.parquet(path)
+    if any(name.lower().endswith(".csv") for name in (path, *folders.list_names(spark, path))):
+        return _csv_uploads(spark, path, features)
+    rows = spark.read.parquet(path)
     stand_ins = {
         ROW_ID: F.col(KEY) if KEY in rows.columns else F.monotonically_increasing_id(),
         UPLOAD_ID: F.lit(1).cast("bigint"),
     }
-    return rows.withColumns({c: value for c, value in stand_ins.items() if c not in rows.columns})
+    rows = rows.withColumns({c: value for c, value in stand_ins.items() if c not in rows.columns})
+    return rows.withColumn("_place", F.col(ROW_ID))
+
+
+def _csv_uploads(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
+    ids = dict.fromkeys([ROW_ID, UPLOAD_ID, KEY], "bigint")
+    records = _matrix_records(spark, path, features, extra=ids)
+    lacks = [set(absent) for [absent] in records.select(ABSENT).distinct().collect()]
+    require_columns(set(features) - set.intersection(*lacks or [set()]), features, path)
+    position = F.shiftleft(F.col(FILE_NO) - 1, 40) + F.col(RECORD_NO)
+    return records.withColumns(
+        {
+            "_place": F.struct(ROW_ID, FILE_NO, RECORD_NO),
+            ROW_ID: F.coalesce(ROW_ID, KEY, position),
+            UPLOAD_ID: F.coalesce(UPLOAD_ID, FILE_NO),
+        }
+    )
+
+
+def _matrix_records(
+    spark: SparkSession,
+    folder: str,
+    features: Sequence[str],
+    paths: Sequence[str] | None = None,
+    extra: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """CSV records. Surplus fields may have shifted a record's features, so those are all null."""
+    records = csv_records(spark, folder, {**(extra or {}), **dict.fromkeys(features, "double")}, paths)
+    return rewrite(records, {c: f"IF({SURPLUS}, NULL, {sql.identifier(c)})" for c in features})
+
+
+def score_files(
+    spark: SparkSession,
+    forest: CalibratedModel,
+    folder: str,
+    paths: Sequence[str] | None = None,
+    extra: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Every record of a folder's CSV files, or of some ``paths`` in it, by file and number.
+
+    ``status`` is the first that applies of ``absent_feature`` (the header lacks one), ``malformed``
+    (more fields than the header), ``missing_value`` (a feature is no finite number) and ``scored``.
+    ``extra`` names further columns to carry along, with their types.
+    """
+    records = _matrix_records(spark, folder, forest.features, paths, extra)
+    scored = forest_scores(records, forest, [FILE_NAME, RECORD_NO, ABSENT, SURPLUS, *(extra or ())])
+    needed = F.expr(sql.array(map(sql.string, forest.features), "STRING"))
+    status = (
+        F.when(F.arrays_overlap(ABSENT, needed), "absent_feature")
+        .when(F.col(SURPLUS), "malformed")
+        .when(~F.col("usable"), "missing_value")
+        .otherwise(SCORED)
+    )
+    return scored.select(
+        FILE_NAME,
+        F.col(RECORD_NO).alias("applicant_no"),
+        *(extra or ()),
+        status.alias("status"),
+        "missing_features",
+        "probability",
+        "predicted",
+        F.when(F.col("usable"), scalar.verdict("predicted")).alias("verdict"),
+    )
+
+
+def verdicts_and_quarantine(records: DataFrame) -> dict[str, DataFrame]:
+    """The result of :func:`score_files`, parted into the scored records and all others."""
+    scored = F.col("status") == SCORED
+    return {
+        VERDICTS: records.where(scored).drop("status", "missing_features"),
+        QUARANTINE: records.where(~scored).drop("probability", "predicted", "verdict"),
+    }
+
+
+def score_folder(spark: SparkSession, model_dir: str, folder: str, output_dir: str) -> DataFrame:
+    """Replace the verdicts and the quarantine of a folder of CSV files; return both as one."""
+    records = materialize(score_files(spark, saved_forest(spark, model_dir), folder), "scores")
+    verdicts, quarantine = write_tables(verdicts_and_quarantine(records), output_dir).values()
+    both = verdicts.withColumn("status", F.lit(SCORED)).unionByName(quarantine, True)
+    return both.select(records.drop("missing_features").columns)
 
 
 def _is_usable() -> Column:

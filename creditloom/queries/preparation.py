@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from creditloom.domain import KEY, LABEL, NEW_TABLE, SOURCE_TABLES, TRAIN_TABLE
 from creditloom.functions import sql
 from creditloom.models import store
-from creditloom.operators import preparation, splits
+from creditloom.operators import categories, preparation, splits
 from creditloom.operators.profile import moments
-from creditloom.operators.reshape import melt, melt_numbers, name_of
+from creditloom.operators.reshape import melt_numbers
 from creditloom.plans import matrices
 from creditloom.plans.applications import measures, without_sentinel
-from creditloom.plans.features import feature_table
+from creditloom.plans.features import feature_table, history_of
 from creditloom.queries.features import training_features
 from creditloom.runtime import local_table, materialize, new_folder
 from creditloom.sources.tables import read_table, read_tables, write_table
@@ -98,18 +98,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new applicant's 0/1 indicator for each training category, gaps being one."""
-    train, new = _train_and_new(spark, data_dir)
-    indicators = preparation.fit_indicators(train, TRAIN_TABLE)
-    columns = [category.column_name for category in indicators]
-    numbers = [str(no + 1 - columns.index(column)) for no, column in enumerate(columns)]
-    cells = {category.feature: sql.identifier(category.feature) for category in indicators}
-    return melt(preparation.one_hot(new, indicators), cells, "INT", keep=[KEY]).select(
-        KEY,
-        name_of("column_no", columns).alias("column_name"),
-        name_of("column_no", [category.category for category in indicators]).alias("category"),
-        F.expr(f"{sql.array(numbers, 'INT')}[column_no]").alias("category_no"),
-        F.col("value").alias("indicator"),
-    )
+    return categories.indicator_rows(*_train_and_new(spark, data_dir), KEY)
 
 
 def preparation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +131,7 @@ def prepare_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, SOURCE_TABLES)
     saved = store.load_feature_order(spark, data_dir)
     train = feature_table(tables[TRAIN_TABLE], tables)
-    new = feature_table(tables[NEW_TABLE], tables, train.shares)
+    new = feature_table(tables[NEW_TABLE], history_of(tables[NEW_TABLE], tables), train.shares)
     upload = matrices.export_upload(train, new, list(saved), new_folder(spark, "upload"))
     return melt_numbers(upload, list(saved), keep=[KEY]).selectExpr(
         KEY,

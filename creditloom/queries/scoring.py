@@ -7,8 +7,9 @@ from creditloom.domain import NEW_TABLE, ROW_ID, SOURCE_TABLES, TRAIN_TABLE
 from creditloom.models import store
 from creditloom.operators import selection
 from creditloom.operators.reshape import melt_numbers
-from creditloom.plans import scoring
+from creditloom.plans import monitoring, scoring
 from creditloom.plans.applicant_model import ApplicantModel
+from creditloom.queries.features import training_features
 from creditloom.runtime import new_folder, together
 from creditloom.sources.tables import read_table, read_tables, write_table
 
@@ -28,6 +29,14 @@ def _uploads_and_features(spark: SparkSession, data_dir: str) -> list:
     )
 
 
+def _saved_models(spark: SparkSession, data_dir: str, features: list[str]) -> list:
+    return together(
+        spark,
+        lambda: store.load_forest(spark, data_dir, features),
+        lambda: store.load_logistic(spark, data_dir, features),
+    )
+
+
 def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's verdict on every usable uploaded row, numbered within its upload."""
     return scoring.score_batch(spark, data_dir, new_folder(spark, "scoring"))
@@ -57,14 +66,24 @@ def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the saved forest and the saved logistic model agree and differ on the uploads."""
     uploads, features = _uploads_and_features(spark, data_dir)
-    forest, logistic = together(
-        spark,
-        lambda: store.load_forest(spark, data_dir, features),
-        lambda: store.load_logistic(spark, data_dir, features),
-    )
+    forest, logistic = _saved_models(spark, data_dir, features)
     return scoring.model_agreement(scoring.usable_rows(uploads, features), forest, logistic)
 
 
+def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both saved models replayed on all known outcomes, to see whether they need retraining."""
+    models = _saved_models(spark, data_dir, store.load_features(spark, data_dir))
+    table = training_features(spark, data_dir)
+    return monitoring.backtest(table, *models, new_folder(spark, "backtest"))
+
+
+def explain_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features behind each default warning, ranked by the risk that each adds on its own."""
+    uploads = read_table(spark, data_dir, scoring.UPLOADS)
+    reasons = monitoring.explain_warnings(uploads, scoring.saved_forest(spark, data_dir))
+    return write_table(reasons, new_folder(spark, "explanations"), "reasons")
+
+
 def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's features ranked by their number of splits, with the top 20 marked."""
     trees, features = read_tables(spark, data_dir, [store.TREES, store.FEATURES]).values()

@@ -2,14 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.domain import BUREAU, INSTALLMENTS, POS_CASH, HistoryTable
+from creditloom.domain import (
+    BUREAU,
+    HISTORY_TABLES,
+    INSTALLMENTS,
+    NEW_TABLE,
+    POS_CASH,
+    SOURCE_TABLES,
+    TRAIN_TABLE,
+    HistoryTable,
+)
+from creditloom.plans.applicant_model import ApplicantModel
 from creditloom.plans.ingestion import FILES
-from creditloom.plans.scoring import UPLOADS
+from creditloom.plans.scoring import UPLOADS, saved_forest
 from creditloom.runtime import new_folder
 from creditloom.sources.schemas import APPLICATION_FILES, SOURCE_SCHEMAS
 from creditloom.sources.streams import table_stream
-from creditloom.sources.tables import read_table
-from creditloom.streaming import applications, features, scoring
+from creditloom.sources.tables import read_table, read_tables
+from creditloom.streaming import applications, features, risk, scoring
 
 
 def _history_stream(spark: SparkSession, data_dir: str, table: HistoryTable) -> DataFrame:
@@ -45,3 +55,13 @@ def stream_daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of scored, unusable and warned applicants, kept current as uploads arrive."""
     uploads = table_stream(spark, data_dir, UPLOADS, read_table(spark, data_dir, UPLOADS).schema)
     return scoring.daily_verdicts(uploads, data_dir, new_folder(spark, "daily-verdicts")).catch_up()
+
+
+def stream_applicant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new applicant's default probability, kept current as all their history arrives."""
+    tables, folder = read_tables(spark, data_dir, SOURCE_TABLES), new_folder(spark, "risk")
+    forest = saved_forest(spark, data_dir)
+    ApplicantModel.around(forest, tables[TRAIN_TABLE], tables).save(spark, f"{folder}/model")
+    model = ApplicantModel.load(spark, f"{folder}/model")
+    history = {t: table_stream(spark, data_dir, t, tables[t].schema) for t in HISTORY_TABLES}
+    return risk.applicant_risk(tables[NEW_TABLE], history, model, folder).catch_up()

@@ -23,6 +23,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme and host."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Being empty, it is either there or not, never half written."""
     file_system, location = resolve(spark, path)

@@ -1,34 +1,32 @@
-"""Upserts on plain Parquet, at a cost that follows the size of the change and not of the table."""
+"""Upserts on plain Parquet that read and rewrite only the buckets of keys that they touch."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.errors import MissingInputError
-from creditloom.operators.reshape import union_all
 from creditloom.sources import folders
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_BUCKET, _VERSION = "_bucket", "_version"
 
-
-class _Commit(NamedTuple):
-    folder: str
-    kind: str
-    batch: str
+# However small its changes are, a bucket is compacted before readers need more folders than this.
+_MAX_VERSIONS = 100
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, written by one job at a time.
 
-    Each upsert writes its rows to a new folder and then publishes it with an empty marker file, so
-    readers see the table before or after it and never in between. They combine the latest snapshot
-    with the changes since. Nothing is overwritten or deleted.
+    Rows lie in ``buckets`` folders by a hash of the first key column, sorted by key; that number is
+    fixed by the first upsert. An upsert adds a version to the buckets that it touches and then
+    publishes it with an empty marker file, so readers see the table before or after it and never in
+    between. A bucket gets a new snapshot once its changes outweigh its last one, which keeps the
+    rewriting in proportion to the changes. Nothing is overwritten or deleted.
 
     Among rows of one key, the greatest ``precedence`` columns win, and then the later upsert.
     """
@@ -37,76 +35,123 @@ class KeyedTable:
     path: str
     key: Sequence[str]
     precedence: Sequence[str] = ()
-    changes_per_snapshot: int = 16
+    buckets: int | None = None
 
     def exists(self) -> bool:
         return bool(self._commits())
 
     def latest_batch(self) -> str:
-        return self._commits()[-1].batch
+        return list(self._commits().values())[-1]
 
     def upsert(self, rows: DataFrame, batch: str) -> bool:
-        """Apply rows with distinct keys, unless ``batch`` was applied before. Says if it did."""
+        """Apply rows with distinct keys, unless ``batch`` was applied before. Says if it did.
+
+        Without ``buckets``, a new table gets as many as the session has shuffle partitions.
+        """
         commits = self._commits()
-        if any(commit.batch == batch for commit in commits):
+        if batch in commits.values():
             return False
-        self._commit(rows, len(commits), _CHANGES if commits else _SNAPSHOT, batch)
-        if len(_since_snapshot(commits)) >= self.changes_per_snapshot:
-            self._commit(self.read(), len(commits) + 1, _SNAPSHOT, batch)
+        version = self._commit(rows, _CHANGES if commits else _SNAPSHOT, batch)
+        live = self._live(range(_bucket_count(version))) if commits else []
+        if due := [own for own in live if own[-1].endswith(version) and self._is_due(own)]:
+            self._commit(self._current(due), _SNAPSHOT, batch)
         return True
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that match ``among`` on its key columns, if given."""
-        versions = self._read_all(_since_snapshot(self._commits()))
-        if not versions:
+        """The current rows; only those that match ``among`` on its leading key columns, if given."""
+        if not (commits := self._commits()):
             raise MissingInputError(f"nothing has been written to {self.path}")
+        buckets = _bucket_count(min(commits))
         if among is None:
-            return self._current(versions)
-        return self._winners(_matching(union_all(_numbered(versions)), among, "left_semi"))
-
-    def _commit(self, rows: DataFrame, version: int, kind: str, batch: str) -> None:
-        folder = f"{version:010d}-{kind}-{uuid.uuid4().hex}-{quote(batch, safe='')}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        folders.touch(self.spark, f"{self.path}/_commits/{folder}")
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for folder in folders.list_names(self.spark, f"{self.path}/_commits"):
-            _, kind, _, batch = folder.split("-", 3)
-            commits.append(_Commit(folder, kind, unquote(batch)))
-        return commits
-
-    def _read_all(self, commits: Sequence[_Commit]) -> list[DataFrame]:
-        return [self.spark.read.parquet(f"{self.path}/{commit.folder}") for commit in commits]
-
-    def _current(self, versions: Sequence[DataFrame]) -> DataFrame:
-        """Rank only the keys that changed; the rest of the snapshot passes straight through."""
-        if len(versions) == 1:
-            return versions[0]
-        snapshot, *changes = _numbered(versions)
-        changed_keys = union_all(changes).select(*self.key)
+            return self._current(self._live(range(buckets)))
+        first = F.col(self.key[0]).cast(self._empty().schema[self.key[0]].dataType)
+        touched = F.collect_set(_bucket_of(first, buckets))
+        touched, low, high = among.agg(touched, F.min(first), F.max(first)).first()
+        rivals = self._scan(folder for own in self._live(touched) for folder in own)
+        rivals = rivals.where(first.between(low, high) | first.isNull())
+        return self._winners(_matching(rivals, among, "left_semi"))
+
+    def superseded(self) -> list[str]:
+        """Folders that no new reader needs, and that may be expired while no job is writing."""
+        buckets = range(_bucket_count(min(self._commits())))
+        live = {folder for own in self._live(buckets) for folder in own}
+        return [f for bucket in buckets for f in self._stored(bucket).values() if f not in live]
+
+    def _commit(self, rows: DataFrame, kind: str, batch: str) -> str:
+        commits = self._commits()
+        wanted = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = _bucket_count(min(commits)) if commits else wanted
+        version = f"{len(commits):010d}-{kind}-{buckets}-{uuid.uuid4().hex}"
+        if not commits:
+            rows.limit(0).write.parquet(f"{self.path}/schema/{version}")
+        place = {_BUCKET: _bucket_of(F.col(self.key[0]), buckets), _VERSION: F.lit(version)}
+        placed = rows.withColumns(place).hint("rebalance", _BUCKET)
+        writer = placed.sortWithinPartitions(*place, *self.key).write.partitionBy(*place)
+        writer.mode("append").parquet(f"{self.path}/data")
+        folders.touch(self.spark, f"{self.path}/_commits/{version}={quote(batch, safe='')}")
+        return version
+
+    def _commits(self) -> dict[str, str]:
+        """The batch of each published version, oldest first."""
+        markers = (name.split("=") for name in folders.list_names(self.spark, f"{self.path}/_commits"))
+        return {version: unquote(batch) for version, batch in markers}
+
+    def _stored(self, bucket: int) -> dict[str, str]:
+        parent = f"{self.path}/data/{_BUCKET}={bucket}"
+        names = folders.list_names(self.spark, parent)
+        return {name.removeprefix(f"{_VERSION}="): f"{parent}/{name}" for name in names}
+
+    def _live(self, buckets: Iterable[int]) -> list[list[str]]:
+        """For each bucket with rows, the folders of its latest snapshot and of the changes since."""
+        commits, live = self._commits(), []
+        for stored in map(self._stored, buckets):
+            if versions := [version for version in stored if version in commits]:
+                start = max((v for v in versions if _SNAPSHOT in v), default=versions[0])
+                live.append([stored[version] for version in versions if version >= start])
+        return live
+
+    def _is_due(self, own: Sequence[str]) -> bool:
+        base, *changes = (folders.size(self.spark, folder) for folder in own)
+        return sum(changes) > base or len(own) > _MAX_VERSIONS
+
+    def _empty(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/schema/{min(self._commits())}")
+
+    def _scan(self, versions: Iterable[str]) -> DataFrame:
+        empty = self._empty().withColumn(_VERSION, F.lit(""))
+        if not (versions := list(versions)):
+            return empty
+        reader = self.spark.read.schema(empty.schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*versions).drop(_BUCKET)
+
+    def _current(self, live: Sequence[Sequence[str]]) -> DataFrame:
+        """Rank only the keys that changed; the rest of the snapshots passes straight through."""
+        snapshots = self._scan(own[0] for own in live)
+        if all(len(own) == 1 for own in live):
+            return snapshots.drop(_VERSION)
+        rivals = self._scan(folder for own in live for folder in own[1:])
+        changed_keys = rivals.select(*self.key)
         if self.precedence:
-            changes.append(_matching(snapshot, changed_keys, "left_semi"))
-        unchanged = _matching(versions[0], changed_keys, "left_anti")
-        return unchanged.unionByName(self._winners(union_all(changes)))
+            rivals = rivals.unionByName(_matching(snapshots, changed_keys, "left_semi"))
+        unchanged = _matching(snapshots, changed_keys, "left_anti").drop(_VERSION)
+        return unchanged.unionByName(self._winners(rivals))
 
     def _winners(self, rivals: DataFrame) -> DataFrame:
         # A key has at most one row per version, so these windows stay tiny.
-        order = [F.desc(column) for column in (*self.precedence, "_version")]
+        order = [F.desc(column) for column in (*self.precedence, _VERSION)]
         place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order))
-        return rivals.withColumn("_place", place).where("_place = 1").drop("_place", "_version")
+        return rivals.withColumn("_place", place).where("_place = 1").drop("_place", _VERSION)
+
 
+def _bucket_count(version: str) -> int:
+    return int(version.split("-")[2])
 
-def _numbered(versions: Sequence[DataFrame]) -> list[DataFrame]:
-    return [rows.withColumn("_version", F.lit(no)) for no, rows in enumerate(versions)]
+
+def _bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``keys``, in which null is a key like any other."""
     other = keys.toDF(*[f"_other_{column}" for column in keys.columns])
     return rows.join(other, [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in keys.columns], how)
-
-
-def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-    snapshots = [no for no, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-    return commits[max(snapshots, default=0) :]

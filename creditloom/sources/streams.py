@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from creditloom.sources import csv_files
+from creditloom.sources.csv_records import MAX_FILES
 from creditloom.sources.tables import table_path
 
 # A large backlog is worked off in batches of this size, so that a stop loses only one of them.
 _BYTES_PER_BATCH = 1 << 40
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _reader(spark: SparkSession, schema: StructType, files: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
@@ -23,17 +25,20 @@ def parquet_stream(
     return _reader(spark, schema, files_per_batch).parquet(path)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+def table_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """The files of a named table."""
     # Written as a pattern, the path works for a single file as well as for a directory.
-    return parquet_stream(spark, table_path(folder, f"{{{name}}}"), schema)
+    return parquet_stream(spark, table_path(folder, f"{{{name}}}"), schema, files_per_batch)
 
 
-def csv_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """CSV files whose header lists the schema's columns. A value that does not fit is null."""
-    strings = StructType([StructField(name, StringType()) for name in schema.names])
-    texts = _reader(spark, strings, files_per_batch).options(**csv_files.READ_OPTIONS).csv(folder)
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    return csv_files.typed(texts, types, strict=False)
+def path_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file in a folder or below it. No content is read."""
+    files = min(files_per_batch or MAX_FILES, MAX_FILES)
+    reader = _reader(spark, StructType.fromDDL(_BINARY_FILE), files).format("binaryFile")
+    return reader.load(folder, recursiveFileLookup=True).select("path")

@@ -1,58 +1,122 @@
-"""Scoring uploaded matrices with the saved forest as they arrive."""
+"""Scoring uploaded matrices with the saved forest as they arrive.
 
-from collections.abc import Sequence
+The CSV jobs stream the paths of new files, and read each file by its own header. A file or record
+that cannot be scored is set aside and never stops the stream.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.domain import ROW_ID, UPLOAD_ID
-from creditloom.models import store
-from creditloom.plans.scoring import QUARANTINE, forest_scores
+from creditloom.plans import scoring
+from creditloom.plans.scoring import QUARANTINE, SCORED, VERDICTS
 from creditloom.runtime import cached
-from creditloom.sources.tables import table_path
+from creditloom.sources.keyed_table import KeyedTable
+from creditloom.sources.streams import path_stream
+from creditloom.sources.tables import read_table, table_path
 from creditloom.streaming.job import StreamJob, keep_current
 
 SCORES = "scores"
 
-_SCORE_COLUMNS = (ROW_ID, UPLOAD_ID, "probability", "predicted")
+_DAY, _DAILY = "upload_day", "daily_verdicts"
 
 
-def _scored(uploads: DataFrame, model_dir: str, keep: Sequence[str]) -> DataFrame:
-    features = store.load_features(uploads.sparkSession, model_dir)
-    forest = store.load_forest(uploads.sparkSession, model_dir, features)
-    return forest_scores(uploads, forest, keep)
+@dataclass(frozen=True)
+class Landing:
+    """A folder in which CSV matrices arrive."""
 
+    spark: SparkSession
+    folder: str
+    files_per_batch: int | None = None
 
-def score_arrivals(uploads: DataFrame, model_dir: str, output_dir: str) -> StreamJob:
-    """Append each usable row's score to one table and each unusable row to another."""
-    scored = _scored(uploads, model_dir, [ROW_ID, UPLOAD_ID])
 
-    def append(rows: DataFrame, name: str, batch_no: int) -> None:
-        # A batch owns one partition of the table, so handing it over again adds no rows.
-        rows.write.mode("overwrite").parquet(f"{table_path(output_dir, name)}/batch={batch_no}")
+def score_arriving_files(landing: Landing, model_dir: str, output_dir: str) -> StreamJob:
+    """Append verdicts by file and applicant number. Files need nothing but the saved features."""
 
-    def store_batch(rows: DataFrame, batch_no: int) -> None:
-        with cached(rows):
-            append(rows.where("usable").select(*_SCORE_COLUMNS), SCORES, batch_no)
-            unusable = rows.where("NOT usable").select(ROW_ID, UPLOAD_ID, "missing_features")
-            append(unusable, QUARANTINE, batch_no)
+    def store(records: DataFrame, batch_no: int) -> None:
+        _append(scoring.verdicts_and_quarantine(records), output_dir, batch_no)
 
     def read() -> DataFrame:
-        return uploads.sparkSession.read.parquet(table_path(output_dir, SCORES)).drop("batch")
+        return read_table(landing.spark, output_dir, VERDICTS).drop("batch")
+
+    return _file_job(landing, model_dir, {}, output_dir, store, read)
+
+
+def score_arrivals(landing: Landing, model_dir: str, output_dir: str) -> StreamJob:
+    """Append scores by ``row_id`` and ``upload_id``; a record without them is set aside too."""
+
+    def store(records: DataFrame, batch_no: int) -> None:
+        unnamed = F.expr(f"status = '{SCORED}' AND ({ROW_ID} IS NULL OR {UPLOAD_ID} IS NULL)")
+        records = records.withColumn("status", F.when(unnamed, "no_id").otherwise(F.col("status")))
+        tables = scoring.verdicts_and_quarantine(records)
+        tables[SCORES] = tables.pop(VERDICTS).select(ROW_ID, UPLOAD_ID, "probability", "predicted")
+        _append(tables, output_dir, batch_no)
+
+    def read() -> DataFrame:
+        return read_table(landing.spark, output_dir, SCORES).drop("batch")
+
+    ids = dict.fromkeys([ROW_ID, UPLOAD_ID], "bigint")
+    return _file_job(landing, model_dir, ids, output_dir, store, read)
+
+
+def daily_file_verdicts(landing: Landing, model_dir: str, output_dir: str) -> StreamJob:
+    """:func:`daily_verdicts` of CSV files: each batch's counts are added to the stored ones."""
+    table = KeyedTable(landing.spark, f"{output_dir}/{_DAILY}", [_DAY], buckets=1)
 
-    return StreamJob(scored, output_dir, store_batch, read)
+    def store(records: DataFrame, batch_no: int) -> None:
+        days = _by_day(records.withColumn("usable", F.col("status") == SCORED))
+        if table.exists():
+            mean = F.expr("try_divide(sum(mean_probability * scored), sum(scored))")
+            sums = [F.sum(name).alias(name) for name in ("scored", "unusable", "warnings")]
+            both = days.unionByName(table.read(among=days.select(_DAY)))
+            days = both.groupBy(_DAY).agg(*sums, mean.alias("mean_probability"))
+        table.upsert(days, str(batch_no))
+
+    stamp = {"uploaded_at": "timestamp_ntz"}
+    return _file_job(landing, model_dir, stamp, output_dir, store, table.read)
 
 
 def daily_verdicts(uploads: DataFrame, model_dir: str, output_dir: str) -> StreamJob:
     """Scored, unusable and warned rows per day of upload. Late rows count on their own day."""
-    days = (
-        _scored(uploads, model_dir, ["uploaded_at"])
-        .groupBy(F.col("uploaded_at").cast("date").alias("upload_day"))
-        .agg(
-            F.count_if("usable").alias("scored"),
-            F.count_if(~F.col("usable")).alias("unusable"),
-            F.count_if(F.col("predicted") == 1).alias("warnings"),
-            F.avg("probability").alias("mean_probability"),
-        )
+    forest = scoring.saved_forest(uploads.sparkSession, model_dir)
+    days = _by_day(scoring.forest_scores(uploads, forest, ["uploaded_at"]))
+    return keep_current(days, _DAY, output_dir, _DAILY)
+
+
+def _by_day(scored: DataFrame) -> DataFrame:
+    return scored.groupBy(F.col("uploaded_at").cast("date").alias(_DAY)).agg(
+        F.count_if("usable").alias("scored"),
+        F.count_if(~F.col("usable")).alias("unusable"),
+        F.count_if(F.col("predicted") == 1).alias("warnings"),
+        F.avg("probability").alias("mean_probability"),
     )
-    return keep_current(days, "upload_day", output_dir, "daily_verdicts")
+
+
+def _file_job(
+    landing: Landing,
+    model_dir: str,
+    extra: Mapping[str, str],
+    output_dir: str,
+    store: Callable[[DataFrame, int], None],
+    read: Callable[[], DataFrame],
+) -> StreamJob:
+    forest = scoring.saved_forest(landing.spark, model_dir)
+
+    def store_batch(files: DataFrame, batch_no: int) -> None:
+        # The stream bounds the number of files in a batch.
+        if paths := [row.path for row in files.collect()]:
+            records = scoring.score_files(landing.spark, forest, landing.folder, paths, extra)
+            with cached(records):
+                store(records, batch_no)
+
+    files = path_stream(landing.spark, landing.folder, landing.files_per_batch)
+    return StreamJob(files, output_dir, store_batch, read)
+
+
+def _append(tables: Mapping[str, DataFrame], output_dir: str, batch_no: int) -> None:
+    # A batch owns one partition of each table, so handing it over again adds no rows.
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(f"{table_path(output_dir, name)}/batch={batch_no}")

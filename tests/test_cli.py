@@ -38,6 +38,11 @@ def test_loaded_tables_feed_the_ready_made_queries(sample_dir, tmp_path):
         assert shape.cell_count == lender.read(sample_dir, shape.table_name).size
 
 
+def test_any_source_can_be_previewed(sample_dir, capsys):
+    cli.main(["preview", sample_dir, "bureau", "--rows", "2"])
+    assert str(lender.read(sample_dir, "bureau").sk_id_bureau.min()) in capsys.readouterr().out
+
+
 def test_a_repeated_delivery_is_reported(sample_dir, tmp_path, capsys):
     for _ in range(2):
         cli.main(["refresh", sample_dir, str(tmp_path), "2025-03"])
@@ -53,9 +58,10 @@ def test_streams_run_on_a_landing_folder(spark, sample_dir, tmp_path):
     assert debts.read().count() == lender.read(sample_dir, "bureau").sk_id_curr.nunique()
 
     uploads = lender.read(sample_dir, "scoring_uploads")
-    uploads.to_csv(tmp_path / "uploads" / "all.csv", index=False)
+    for half in range(2):
+        uploads[half::2].to_csv(tmp_path / "uploads" / f"{half}.csv", index=False)
     folders = [sample_dir, str(tmp_path / "uploads"), str(tmp_path / "days")]
-    cli.main(["stream-scores", *folders, "--keep", "daily"])
+    cli.main(["stream-scores", *folders, "--keep", "daily", "--files-per-batch", "1"])
     days = KeyedTable(spark, str(tmp_path / "days" / "daily_verdicts"), ["upload_day"]).read()
     found = {row.upload_day: row.scored + row.unusable for row in days.collect()}
     assert found == uploads.uploaded_at.dt.date.value_counts().to_dict()

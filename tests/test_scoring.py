@@ -6,9 +6,11 @@ from creditloom.errors import MissingColumnError
 from creditloom.models import store
 from creditloom.plans import scoring, training
 from creditloom.plans.applicant_model import ApplicantModel
-from creditloom.queries.scoring import score_new_applicants, score_uploads
+from creditloom.plans.features import feature_table, history_of
+from creditloom.queries import streams
+from creditloom.queries.scoring import backtest_saved_models, score_new_applicants, score_uploads
 from creditloom.sources.tables import read_table, read_tables
-from tests import lender
+from tests import brute_force, lender
 
 
 def test_a_plain_csv_matrix_is_numbered_in_file_order(spark, sample_dir, tmp_path):
@@ -27,6 +29,86 @@ def test_a_plain_csv_matrix_is_numbered_in_file_order(spark, sample_dir, tmp_pat
     assert (held_back.applicant_no, held_back.missing_features) == (2, ["credit_term"])
 
 
+@pytest.fixture(scope="module")
+def scorable(spark, sample_dir):
+    """Usable uploaded rows, as their saved features alone, and the probability of each."""
+    expected = score_uploads(spark, sample_dir).toPandas().set_index("row_id").probability
+    uploads = lender.read(sample_dir, "scoring_uploads").set_index("row_id").loc[expected.index]
+    return uploads[store.load_features(spark, sample_dir)], expected.to_numpy()
+
+
+def test_every_record_of_an_irregular_folder_is_accounted_for(spark, sample_dir, scorable, tmp_path):
+    (matrix, expected), folder = scorable, tmp_path / "in"
+    folder.mkdir()
+    matrix[:4].assign(note='a "quoted",\nnote').to_csv(folder / "a.csv", index=False)
+    matrix[:6][matrix.columns[::-1]].rename(columns=str.upper).to_csv(folder / "b.csv", index=False)
+    matrix[:1].drop(columns="credit_term").to_csv(folder / "c.csv", index=False)
+    # Made-up corruptions: a decimal comma, two tokens that are no finite number, and a short line.
+    header, *lines = matrix[:5].to_csv(index=False).splitlines()
+    rest = lines[0].partition(",")[2]
+    damaged = [header, f"0,5,{rest}", f"7d,{rest}", f"Infinity,{rest}", "1", lines[4]]
+    (folder / "d.csv").write_text("\r\n".join(damaged))
+    (folder / "e.csv").write_text(header)
+
+    for _ in range(2):
+        records = scoring.score_folder(spark, sample_dir, str(folder), str(tmp_path)).toPandas()
+    records = records.sort_values(["file_name", "applicant_no"])
+    assert records.groupby("file_name").status.agg(list).to_dict() == {
+        "a.csv": ["scored"] * 4,
+        "b.csv": ["scored"] * 6,
+        "c.csv": ["absent_feature"],
+        "d.csv": ["malformed", *["missing_value"] * 3, "scored"],
+    }
+    scored = records.dropna()
+    assert len(scored) == 11 and len(lender.read(tmp_path, scoring.QUARANTINE)) == 5
+    np.testing.assert_allclose(scored.probability, expected[scored.applicant_no - 1])
+
+    verdicts = scoring.score_batch(spark, sample_dir, str(tmp_path), str(folder)).toPandas()
+    assert len(verdicts.merge(scored)) == len(verdicts) == verdicts.row_id.nunique() == 11
+
+
+def test_records_keep_their_numbers_when_tasks_share_a_file(
+    spark, configure, sample_dir, scorable, tmp_path
+):
+    configure("spark.sql.files.maxPartitionBytes", "1k")
+    matrix, expected = scorable
+    matrix.to_csv(tmp_path / "large.csv", index=False)
+    found = scoring.score_folder(spark, sample_dir, str(tmp_path / "large.csv"), str(tmp_path))
+    found = found.toPandas().sort_values("applicant_no")
+    assert found.applicant_no.tolist() == list(range(1, len(matrix) + 1))
+    np.testing.assert_allclose(found.probability, expected)
+
+
+def test_the_backtest_and_the_risk_stream_agree_with_batch_scoring(spark, sample_dir):
+    tables = read_tables(spark, sample_dir, SOURCE_TABLES)
+    forest = scoring.saved_forest(spark, sample_dir)
+    model = ApplicantModel.around(forest, tables[TRAIN_TABLE], tables)
+    rows = model.score(tables[TRAIN_TABLE], tables).join(tables[TRAIN_TABLE], "sk_id_curr").toPandas()
+    by_forest, by_logistic = sorted(backtest_saved_models(spark, sample_dir).collect())
+    cells = [(1, 1), (0, 1), (1, 0), (0, 0)]
+    assert by_forest[1:] == pytest.approx(
+        (
+            *(((rows.target == actual) & (rows.predicted == said)).sum() for actual, said in cells),
+            100 * (rows.target != rows.predicted).mean(),
+            brute_force.auc(rows.target, rows.probability),
+            rows.probability.mean(),
+            rows.target.mean(),
+        )
+    )
+    assert sum(by_logistic[1:5]) == len(rows) and by_logistic.auc > 0.5
+
+    streamed = streams.stream_applicant_risk(spark, sample_dir)["sk_id_curr", "probability"]
+    expected = model.score(tables[NEW_TABLE], tables)["sk_id_curr", "probability"]
+    assert dict(streamed.collect()) == pytest.approx(dict(expected.collect()))
+
+
+def test_history_is_filtered_to_the_applicants_before_it_is_rolled_up(spark, lender_dir, capsys):
+    tables = read_tables(spark, lender_dir, SOURCE_TABLES)
+    feature_table(tables[NEW_TABLE], history_of(tables[NEW_TABLE], tables), ()).rows.explain()
+    below_rollups = capsys.readouterr().out.split("partial_avg")[1:]
+    assert sum("LeftSemi" in part.split("FileScan")[0] for part in below_rollups) == 5
+
+
 def test_a_matrix_without_a_needed_feature_is_refused(spark, sample_dir, tmp_path):
     uploads, trees = read_tables(spark, sample_dir, [scoring.UPLOADS, store.TREES]).values()
     lacking = uploads.drop("ext_score_2")

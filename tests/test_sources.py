@@ -58,6 +58,33 @@ def test_bad_csv_input_fails_clearly(spark, tmp_path):
         csv_scan(spark, str(tmp_path), schema, strict=False).collect()
 
 
+@pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
+@pytest.mark.parametrize("amount", ["1,250.50", "1,", "7d", "Infinity"])
+def test_damaged_records_fail_a_strict_read(spark, tmp_path, note, amount):
+    # Made-up corruptions that a plain cast or a lenient reader would let through.
+    (tmp_path / "in.csv").write_text(f'note,amount\n"a,b,c"\n{note},{amount}\nc,2\n')
+    schema = StructType.fromDDL("note string, amount double")
+    with pytest.raises(Exception, match="more fields than the header|is not double"):
+        csv_scan(spark, str(tmp_path), schema).select("amount").collect()
+    lenient = csv_scan(spark, str(tmp_path), schema, strict=False)
+    assert [row.amount for row in lenient.collect()] == [None, None, 2.0]
+    assert lenient.first().note == "a,b,c"
+
+
+@pytest.mark.parametrize(
+    ("kind", "field", "shared"),
+    [("double", "2.5", True), ("string", '"a,""b"', True), ("string", '"a\nb"', False)],
+)
+def test_tasks_share_one_file_unless_fields_span_lines(
+    spark, configure, tmp_path, kind, field, shared
+):
+    configure("spark.sql.files.maxPartitionBytes", "4k")
+    (tmp_path / "in.csv").write_text("id,x\n" + "".join(f"{no},{field}\n" for no in range(3000)))
+    df = csv_scan(spark, str(tmp_path / "in.csv"), StructType.fromDDL(f"id long, x {kind}"))
+    assert (df.rdd.getNumPartitions() > 1) == shared and df.count() == 3000
+    assert sorted(row.id for row in df.collect()) == list(range(3000))
+
+
 def test_loading_checks_all_files_first_and_a_rerun_adds_nothing(spark, tmp_path):
     declared = {"loans": StructType.fromDDL("sk_id_curr long, amount double, kind string")}
     (tmp_path / "Loans.csv").write_text("SK_ID_CURR,AMOUNT,KIND\n1,-2.5,né\n1,-2.5,né\n2,NA,\n")
@@ -93,7 +120,7 @@ def test_every_delivered_line_is_either_kept_or_quarantined(spark, tmp_path):
 
 
 def test_upserts_match_a_dictionary_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], changes_per_snapshot=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=2)
     with pytest.raises(MissingInputError):
         table.read()
     expected = {}
@@ -103,6 +130,24 @@ def test_upserts_match_a_dictionary_across_snapshots(spark, tmp_path):
         expected |= changes
         assert dict(table.read().collect()) == expected and table.read().count() == len(expected)
     assert not table.upsert(local_table(spark, [(0, -1)], "key int, v int"), "a/b-0")
-    snapshots = sorted(folder.name[-1] for folder in tmp_path.glob("*-snapshot-*"))
-    assert snapshots == ["0", "2", "4"]
+    assert len(list(tmp_path.glob("_commits/*-snapshot-*"))) >= 3
+    needed = table.read().inputFiles()
+    assert table.superseded() and not any(old in f for old in table.superseded() for f in needed)
     assert table.read(among=local_table(spark, [(1,), (1,)], "key int")).collect() == [(1, 3)]
+
+
+def test_a_one_key_delivery_reads_and_rewrites_only_its_bucket(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"], buckets=8)
+    table.upsert(spark.range(400).selectExpr("id", "0 AS v"), "base")
+    base, key = set(tmp_path.glob("data/*/*")), spark.range(7, 8)
+    for batch in range(1, 4):
+        table.upsert(key.selectExpr("id", f"{batch} AS v"), str(batch))
+    written = set(tmp_path.glob("data/*/*")) - base
+    [bucket] = {folder.parent for folder in written}
+    assert len(base) == 8 and any("snapshot" in folder.name for folder in written)
+
+    found = table.read(among=key)
+    assert found.collect() == [(7, 3)] and all(f"{bucket}/" in f for f in found.inputFiles())
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(id,7)" in capsys.readouterr().out
+    assert dict(table.read().collect()) == dict.fromkeys(range(400), 0) | {7: 3}

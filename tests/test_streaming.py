@@ -11,11 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from creditloom.domain import HISTORY_TABLES, NEW_TABLE, SOURCE_TABLES, TRAIN_TABLE
+from creditloom.plans.applicant_model import ApplicantModel
 from creditloom.queries import sql
-from creditloom.sources.schemas import SCORING_UPLOADS
-from creditloom.sources.streams import csv_stream, parquet_stream
-from creditloom.sources.tables import read_table
-from creditloom.streaming import applications, features, scoring
+from creditloom.sources.streams import parquet_stream
+from creditloom.sources.tables import read_table, read_tables
+from creditloom.streaming import applications, features, risk, scoring
 from creditloom.streaming.job import StreamJob
 from tests.comparison import assert_same_rows, run_sql
 
@@ -86,7 +87,9 @@ def test_late_and_replayed_files_never_displace_newer_lines(spark, roughened_dir
 
 def test_arriving_csv_matrices_are_scored_exactly_once(spark, roughened_dir, landing):
     parts = shuffled_thirds(roughened_dir, "scoring_uploads")
-    uploads, output = csv_stream(spark, str(landing), SCORING_UPLOADS), str(landing.parent / "out")
+    uploads, output = scoring.Landing(spark, str(landing)), str(landing.parent / "out")
+    parts[1] = parts[1].select(parts[1].column_names[::-1]).drop_columns("cnt_children")
+    parts[2] = parts[2].add_column(0, "note", pa.repeat("two,\nlines", len(parts[2])))
     result = run_with_a_crash(
         lambda: scoring.score_arrivals(uploads, roughened_dir, output),
         lambda no: parts[no].to_pandas().to_csv(landing / f"{no}.csv", index=False),
@@ -97,6 +100,48 @@ def test_arriving_csv_matrices_are_scored_exactly_once(spark, roughened_dir, lan
     assert read_table(spark, output, "quarantine").count() == unusable > 0
 
 
+def test_a_bad_file_is_quarantined_and_later_files_are_scored(spark, sample_dir, landing):
+    matrix = pq.read_table(f"{sample_dir}/scoring_uploads.parquet").to_pandas().iloc[:, 3:]
+    matrix = matrix.drop(columns=["cnt_children", "own_car_age"]).dropna()[:4]
+    files = [matrix.drop(columns="ext_score_1"), matrix, matrix[matrix.columns[::-1]]]
+    (landing / "empty.csv").touch()
+    output = str(landing.parent / "out")
+    verdicts = run_with_a_crash(
+        lambda: scoring.score_arriving_files(scoring.Landing(spark, str(landing)), sample_dir, output),
+        lambda no: files[no].to_csv(landing / f"day {no}[%20].csv", index=False),
+    ).toPandas()
+    by_file = verdicts.pivot(index="applicant_no", columns="file_name", values="probability")
+    assert list(by_file) == ["day 1[%20].csv", "day 2[%20].csv"]
+    assert by_file.index.tolist() == [1, 2, 3, 4] and (by_file.nunique(axis=1) == 1).all()
+    held_back = read_table(spark, output, "quarantine").groupBy("file_name", "status").count()
+    assert held_back.collect() == [("day 0[%20].csv", "absent_feature", 4)]
+
+
+def test_streamed_history_ends_at_the_batch_scores(spark, lender_dir, landing):
+    tables = read_tables(spark, lender_dir, SOURCE_TABLES)
+    model = ApplicantModel.fit(tables[TRAIN_TABLE], tables, trees=8, depth=6)
+    parts = {name: shuffled_thirds(lender_dir, name) for name in HISTORY_TABLES}
+    for name in HISTORY_TABLES:
+        (landing / name).mkdir()
+    history = {t: parquet_stream(spark, str(landing / t), tables[t].schema) for t in HISTORY_TABLES}
+
+    def land(no: int) -> None:
+        for name in HISTORY_TABLES:
+            pq.write_table(parts[name][no], landing / name / f"{no}.parquet")
+
+    new, output = tables[NEW_TABLE], str(landing.parent / "out")
+    found = run_with_a_crash(lambda: risk.applicant_risk(new, history, model, output), land)
+    found = found.toPandas().set_index("sk_id_curr").sort_index()
+    without = {name: tables[name].limit(0) for name in HISTORY_TABLES}
+    for column, known in (("probability", tables), ("initial_probability", without)):
+        expected = model.score(new, known).toPandas().sort_values("sk_id_curr")
+        np.testing.assert_allclose(found[column], expected.probability)
+    owners = np.concatenate([part["sk_id_curr"] for own in parts.values() for part in own])
+    assert found.history_rows.tolist() == [(owners == key).sum() for key in found.index]
+    overturned = (found.probability > 0.5) != (found.initial_probability > 0.5)
+    assert overturned.any() and (found.verdict_changed == overturned).all()
+
+
 def test_a_running_stream_picks_up_new_files(spark, sample_dir, landing):
     schema = read_table(spark, sample_dir, "installments_payments").schema
     payments = parquet_stream(spark, str(landing), schema)

@@ -101,6 +101,14 @@ def test_the_scoring_job_reproduces_the_scores_from_the_exported_matrix(spark, o
     np.testing.assert_allclose(again.probability, scores.logistic_probability[again.row_id])
 
 
+def test_the_stream_scores_the_exported_matrices_by_the_saved_model_alone(spark, output, tmp_path):
+    folders = map(str, [output / "model", output / "matrices" / "matrix.csv", tmp_path])
+    cli.main(["stream-scores", *folders])
+    verdicts, scores = lender.read(tmp_path, "verdicts"), lender.read(output, "scores")
+    assert not verdicts.duplicated(["file_name", "applicant_no"]).any()
+    np.testing.assert_allclose(sorted(verdicts.probability), sorted(scores.forest_probability))
+
+
 def test_the_saved_model_scores_raw_applications(spark, csv_dir, output, tmp_path):
     folders = map(str, [output / "model", csv_dir, tmp_path])
     cli.main(["score-applicants", *folders, "--any-columns"])
