@@ -20,19 +20,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.llm.bpe import Tokenizer
+from creditloom.llm.frames import join_lookup
+from creditloom.llm.kernels.arrays import bounded_slices
+from creditloom.operators.ordering import running_sums, slice_by_range
+from creditloom.runtime import checkpoint
 
 PACKS = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     turns array<struct<
         start: int, end: int, conversations: int, ancestors: array<struct<start: int, end: int>>
     >>,
-    conversations array<struct<conv_id: long, last_turn: int>>
+    conversations array<struct<conv_id: long, part: long, last_turn: int>>
 """
 _RESTORED = """
-    conv_id long, formatted string, turns array<struct<role: string, text: string>>, loss_text string
+    conv_id long, part long, formatted string,
+    turns array<struct<role: string, text: string>>, loss_text string
 """
-_CONVERSATIONS_AT_ONCE = 512
-_PACKS_AT_ONCE = 16
+_BYTES_AT_ONCE = 2 << 20
+_ROWS_AT_ONCE = 16
+
+# What a turn weighs besides its role and text, so that empty turns fill a part too.
+_TURN_BYTES = 16
 
 Turn = tuple[str, str]
 
@@ -87,46 +95,44 @@ def pack_conversations(
     template: ChatTemplate = ChatTemplate(),
     max_tokens: int = 32_768,
     max_conversations: int = 1024,
+    part_bytes: int = 1 << 20,
 ) -> DataFrame:
     """One row per pack (see ``PACKS``), from rows of ``conv_id, turn, role, text``.
 
     ``turns`` gives each stored turn's token interval, the number of conversations that share it
-    (its loss weight) and its ancestors' intervals. ``conversations`` names where each one ends. A
-    conversation is one training sequence and is never cut: one longer than ``max_tokens`` gets an
-    oversized pack.
+    (its loss weight) and its ancestors' intervals. ``conversations`` names where each one ends.
+
+    A conversation longer than ``max_tokens`` gets an oversized pack. One beyond ``part_bytes`` is
+    cut between turns into numbered parts, each a sequence of its own, so no task holds it whole.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows are repeated
     turns. A null role or text is empty. Rows without a ``conv_id`` are left out.
     """
-    role, text = (
-        F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
-        for name in ("role", "text")
-    )
-    entry = F.struct(F.col("turn").isNull(), "turn", role, text)
+    order = ("path", "conv_id", "part")
     conversations = (
-        turns.where(F.col("conv_id").isNotNull())
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+        _in_parts(turns, part_bytes)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("entry")).alias("turns"), F.sum("size").alias("size"))
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text)))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
-        .select("conv_id", "turns.role", "turns.text")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("conv_id", "part", "turns.role", "turns.text", "size")
     )
     schema = to_arrow_schema(StructType.fromDDL(PACKS))
 
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tree = _PrefixTree(template.trained_role)
-        for conv_id, spoken, tokens in _tokenized(batches, tokenizer, template):
+        for name, spoken, tokens in _tokenized(batches, tokenizer, template):
             full = len(tree.conversations) >= max_conversations
             if tree.conversations and (full or tree.size_with(spoken, tokens) > max_tokens):
                 yield tree.row()
                 tree = _PrefixTree(template.trained_role)
-            tree.add(conv_id, spoken, tokens)
+            tree.add(name, spoken, tokens)
         if tree.conversations:
             yield tree.row()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(packs(batches), _PACKS_AT_ONCE):
+        for rows in batched(packs(batches), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
     return conversations.mapInArrow(build, PACKS)
@@ -150,38 +156,67 @@ def restore_conversations(
         turns = pack["turns"].as_py()
         for conversation in pack["conversations"].as_py():
             last = turns[conversation["last_turn"]]
-            seen = np.concatenate([np.arange(s["start"], s["end"]) for s in (*last["ancestors"], last)])
+            intervals = [*last["ancestors"], last]
+            seen = np.concatenate([np.arange(span["start"], span["end"]) for span in intervals])
             seen = seen[np.argsort(positions[seen], kind="stable")]
             decoded = tokenizer.decode(pa.array([tokens[seen], tokens[seen[mask[seen]]]]))
             formatted, trained = decoded.cast(pa.string()).to_pylist()
             yield {
                 "conv_id": conversation["conv_id"],
+                "part": conversation["part"],
                 "formatted": formatted,
                 "turns": template.parse(formatted),
                 "loss_text": template.unescape(trained),
             }
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for pack in batch.to_struct_array() for row in restored(pack))
-        for some in batched(rows, _CONVERSATIONS_AT_ONCE):
+        each_pack = (pack for batch in batches for pack in batch.to_struct_array())
+        rows = (row for pack in each_pack for row in restored(pack))
+        for some in batched(rows, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
     return packs.select(*StructType.fromDDL(PACKS).names).mapInArrow(restore, _RESTORED)
 
 
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """``conv_id, part, entry, size`` per turn. Only very long conversations need running sums."""
+    role, text = (
+        F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
+        for name in ("role", "text")
+    )
+    entries = turns.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").cast("long"),
+        F.struct(F.col("turn").isNull(), "turn", role, text).alias("entry"),
+        (F.octet_length(role).cast("long") + F.octet_length(text) + _TURN_BYTES).alias("size"),
+    )
+    totals = entries.groupBy("conv_id").agg(F.sum("size").alias("total"))
+    long = totals.where(F.col("total") > part_bytes)
+    whole = F.lit(0).cast("long")
+    if long.isEmpty():
+        return entries.withColumn("part", whole)
+    entries = join_lookup(entries, long, ["conv_id"], "entry")
+    # Numbering the rows lets even equal ones fall into different slices.
+    cut = entries.where("total IS NOT NULL").withColumn("row_no", F.monotonically_increasing_id())
+    by, order = ["conv_id"], ["entry", "row_no"]
+    cut = running_sums(slice_by_range(checkpoint(cut), by, order), by, order, {"end": F.col("size")})
+    cut = cut.selectExpr(*entries.columns, f"(`end` - size) div {part_bytes} AS part")
+    return entries.where("total IS NULL").withColumn("part", whole).unionByName(cut)
+
+
 def _tokenized(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, template: ChatTemplate
-) -> Iterator[tuple[int, list[Turn], dict[Turn, tuple[np.ndarray, ...]]]]:
-    """Each conversation's id and turns, with the header, body and footer tokens of every turn."""
+) -> Iterator[tuple[tuple[int, int], list[Turn], dict[Turn, tuple[np.ndarray, ...]]]]:
+    """Each conversation's id and part, its turns, and their header, body and footer tokens."""
     for batch in batches:
-        for start in range(0, len(batch), _CONVERSATIONS_AT_ONCE):
-            ids, roles, texts = batch.slice(start, _CONVERSATIONS_AT_ONCE).to_pydict().values()
+        for rows in bounded_slices(batch["size"].to_numpy(), _BYTES_AT_ONCE):
+            ids, parts, roles, texts, _ = batch[rows].to_pydict().values()
             spoken = [list(zip(*columns)) for columns in zip(roles, texts)]
             distinct = dict.fromkeys(turn for turns in spoken for turn in turns)
-            encoded = tokenizer.encode([part for turn in distinct for part in template.render(*turn)])
-            parts = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
-            tokens = dict(zip(distinct, batched(parts, 3)))
-            yield from ((conv_id, turns, tokens) for conv_id, turns in zip(ids, spoken))
+            rendered = [piece for turn in distinct for piece in template.render(*turn)]
+            encoded = tokenizer.encode(rendered)
+            pieces = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
+            tokens = dict(zip(distinct, batched(pieces, 3)))
+            yield from ((name, turns, tokens) for name, turns in zip(zip(ids, parts), spoken))
 
 
 @dataclass
@@ -192,23 +227,24 @@ class _PrefixTree:
     size: int = 0
     branch: list[tuple[Turn, int]] = field(default_factory=list)
     turns: list[dict] = field(default_factory=list)
-    conversations: list[tuple[int, int]] = field(default_factory=list)
+    conversations: list[tuple[int, int, int]] = field(default_factory=list)
     columns: list[tuple[np.ndarray, ...]] = field(default_factory=list)
 
     def _shared(self, spoken: list[Turn]) -> int:
-        return sum(takewhile(bool, (turn == known for turn, (known, _) in zip(spoken, self.branch))))
+        agreeing = (turn == known for turn, (known, _) in zip(spoken, self.branch))
+        return sum(takewhile(bool, agreeing))
 
     def size_with(self, spoken: list[Turn], tokens: dict) -> int:
         new = spoken[self._shared(spoken) :]
         return self.size + sum(len(part) for turn in new for part in tokens[turn])
 
-    def add(self, conv_id: int, spoken: list[Turn], tokens: dict) -> None:
+    def add(self, name: tuple[int, int], spoken: list[Turn], tokens: dict) -> None:
         del self.branch[self._shared(spoken) :]
         for turn in spoken[len(self.branch) :]:
             self._grow(turn, tokens[turn])
         for _, number in self.branch:
             self.turns[number]["conversations"] += 1
-        self.conversations.append((conv_id, self.branch[-1][1]))
+        self.conversations.append((*name, self.branch[-1][1]))
 
     def _grow(self, turn: Turn, parts: tuple[np.ndarray, ...]) -> None:
         ancestors = []

@@ -1,5 +1,12 @@
 """Ready-made ``(spark, data_dir)`` queries: each operator on its whole table, with digests."""
 
+import hashlib
+from collections import Counter
+from collections.abc import Iterator
+from itertools import batched, groupby, starmap
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +23,11 @@ from creditloom.llm.top_k import quantized, top_inner_products
 from creditloom.llm.toxicity import fit_toxicity, score_toxicity
 from creditloom.sources.tables import read_table
 
+_CONVERSATION_DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "formatted_chars long"
+)
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, with evidence. A fifth of the labels is held out."""
@@ -74,14 +86,41 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     tokenizer = presets.multilingual_tokenizer()
     restored = restore_conversations(pack_conversations(turns, tokenizer), tokenizer)
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
-    return restored.select(
+    parts = restored.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.char_length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"),
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
+        "loss_text",
+        F.char_length("formatted").alias("formatted_chars"),
     )
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return ordered.mapInArrow(_digest_parts, _CONVERSATION_DIGESTS)
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 cannot be computed in pieces, so a conversation's parts stream through it in order."""
+
+    def digest(conv_id: int, parts: Iterator[dict]) -> dict:
+        turns, loss, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+        for part in parts:
+            turns.update(part["lines"].encode())
+            loss.update(part["loss_text"].encode())
+            counts.update(
+                turns=part["n_turns"], loss=len(part["loss_text"]), all=part["formatted_chars"]
+            )
+        return {
+            "conv_id": conv_id,
+            "n_turns": counts["turns"],
+            "turns_sha256": turns.hexdigest(),
+            "loss_chars": counts["loss"],
+            "loss_sha256": loss.hexdigest(),
+            "formatted_chars": counts["all"],
+        }
+
+    parts = (part for batch in batches for part in batch.to_pylist())
+    digests = starmap(digest, groupby(parts, itemgetter("conv_id")))
+    return (pa.RecordBatch.from_pylist(list(rows)) for rows in batched(digests, 10_000))
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
 import random
+from functools import partial
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from creditloom.llm import queries
 from creditloom.llm.chat import ChatTemplate, pack_conversations, restore_conversations
 from creditloom.runtime import local_table
 from tests.llm.corpus import prose, with_clashes
@@ -50,7 +53,7 @@ def test_each_conversation_sees_exactly_its_own_tokens(spark, tokenizer, max_tok
     packs, met = packed.collect(), []
     for pack in packs:
         assert len(pack.token_ids) <= max_tokens
-        for conv_id, last in pack.conversations:
+        for conv_id, _, last in pack.conversations:
             spans = [*pack.turns[last].ancestors, pack.turns[last]]
             seen = [place for span in spans for place in range(span.start, span.end)]
             alone = [
@@ -62,7 +65,7 @@ def test_each_conversation_sees_exactly_its_own_tokens(spark, tokenizer, max_tok
             assert [(pack.token_ids[place], pack.loss_mask[place]) for place in seen] == alone
             assert [pack.position_ids[place] for place in seen] == list(range(len(seen)))
             met.append(conv_id)
-        members = [conversations[conv_id] for conv_id, _ in pack.conversations]
+        members = [conversations[conv_id] for conv_id, *_ in pack.conversations]
         prefixes = {tuple(turns[: n + 1]) for turns in members for n in range(len(turns))}
         assert len(pack.turns) == len(prefixes)
         assert sum(turn.conversations for turn in pack.turns) == sum(map(len, members))
@@ -90,3 +93,25 @@ def test_odd_rows_are_read_back_in_a_defined_order(spark, tokenizer):
         (3, [("assistant", "")], ""),
     ]
     assert restore_conversations(pack_conversations(table(spark, []), tokenizer), tokenizer).isEmpty()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_dominant_conversation_is_cut_into_parts_and_digested_whole(spark, tokenizer, monkeypatch):
+    rng, conversations = random.Random(1), branching(40)
+    conversations[7] = [(("user", "assistant")[n % 2], prose(rng, 8)) for n in range(400)]
+    conversations[8] = [("assistant", "again")] * 200
+    rows = [row if row[0] != 8 else (8, 0, *row[2:]) for row in rows_of(conversations)]
+    turns = table(spark, rng.sample(rows, len(rows)))
+    in_parts = partial(pack_conversations, max_tokens=1500, part_bytes=2000)
+    assert max(len(pack.token_ids) for pack in in_parts(turns, tokenizer).collect()) <= 1500
+
+    def digests(conv_id: int, spoken: list[tuple[str, str]]) -> tuple:
+        lines = "".join(f"{role}\n{text}\n" for role, text in spoken)
+        loss = "".join(text for role, text in spoken if role == "assistant")
+        formatted = sum(len(piece) for turn in spoken for piece in TEMPLATE.render(*turn))
+        hashes = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss)]
+        return conv_id, len(spoken), hashes[0], len(loss), hashes[1], formatted
+
+    monkeypatch.setattr(queries, "pack_conversations", in_parts)
+    found = queries.conversation_digests(turns).collect()
+    assert sorted(found) == [digests(*conversation) for conversation in conversations.items()]
