@@ -4,6 +4,10 @@ Equal vectors are collapsed first. Each remaining vector gets one sign signature
 those that share a signature are compared exactly, as a matrix product. A crowded bucket is cut into
 tiles that different tasks compare. Tasks return link counts and spanning edges, never all pairs; a
 pair is counted only in the first table that brings it together.
+
+Vectors within half the threshold angle of an overfull bucket's centre are all linked, by the
+triangle inequality. Such a core is counted by its size and compared only with the vectors outside
+it, so a huge crowd of near copies does not cost the square of its size.
 """
 
 import math
@@ -11,19 +15,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.components import connected_components, spanning_stars
 from creditloom.llm.frames import join_lookup
 from creditloom.llm.kernels.arrays import list_column, padded_matrix, positions_in
 from creditloom.llm.vectors import count_and_width, vectors_of
-from creditloom.runtime import checkpoint
+from creditloom.runtime import checkpoint, local_table
 
 # Signatures grow with the input, so that unrelated vectors fill a bucket to about this size.
 BUCKET_VECTORS = 256
 TILE_VECTORS = 512
 
+# The fullest buckets of the first table get a core. Others are compared in full, as exactly.
+OVERFULL_BUCKET = 4096
+MAX_CORES = 256
+
+_LINKS = "node long, parent long, links long"
+_NO_CORE = -1
+_ANGLE_MARGIN = 1e-6
+
 
 def embedding_duplicates(
     embeddings: DataFrame, threshold: float = 0.95, miss_rate: float = 1e-4, seed: int = 42
@@ -91,29 +103,88 @@ def _verified(vectors: DataFrame, threshold: float, miss_rate: float, seed: int)
         return _compare_tiles(rows, table, low, high, width, threshold)
 
     signed = vectors.mapInArrow(sign, f"{vectors.schema.toDDL()}, signatures array<long>")
-    placed = checkpoint(signed).select("*", F.posexplode("signatures").alias("table", "bucket"))
-    tiles = F.round(F.count("*") / TILE_VECTORS).cast("int").alias("tiles")
-    crowded = placed.groupBy("table", "bucket").agg(tiles).where("tiles > 1")
-    placed = join_lookup(placed, crowded, ["table", "bucket"], "node").fillna({"tiles": 1})
-    tiled = placed.select(
-        *vectors.columns,
-        "table",
-        "bucket",
+    cored, within_cores = _cores(checkpoint(signed), width, threshold)
+    meetings = _tiled(cored).groupBy("table", "bucket", "low", "high")
+    return meetings.applyInArrow(compare, _LINKS).union(within_cores)
+
+
+def _cores(signed: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The vectors with their ``core``, and the links inside the cores."""
+    first = signed.withColumn("bucket", F.col("signatures")[0])
+    fullest = first.groupBy("bucket").count().where(F.col("count") >= OVERFULL_BUCKET)
+    buckets = [row.bucket for row in fullest.orderBy(F.desc("count"), "bucket").take(MAX_CORES)]
+    if not buckets:
+        return signed.withColumn("core", F.lit(_NO_CORE)), local_table(signed.sparkSession, [], _LINKS)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(buckets), width))
+        for batch in batches:
+            places = positions_in(batch["bucket"], buckets)
+            np.add.at(totals, places, _directions(batch["embedding"], width))
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+
+    partial = first.where(F.col("bucket").isin(buckets)).mapInArrow(sums, "cell long, total double")
+    totals = partial.groupBy("cell").sum("total").toArrow().sort_by("cell")[1].to_numpy()
+    centres = _directions(list_column(totals, np.full(len(buckets), width)), width)
+    nearness = math.cos(max(math.acos(threshold) / 2 - _ANGLE_MARGIN, 0))
+
+    @F.arrow_udf("int")
+    def core_of(embeddings: pa.Array) -> pa.Array:
+        near = _directions(embeddings, width) @ centres.T > nearness
+        return pa.array(np.where(near.any(axis=1), near.argmax(axis=1), _NO_CORE), pa.int32())
+
+    cored = checkpoint(signed.withColumn("core", core_of("embedding")))
+    inside = cored.where(F.col("core") != _NO_CORE)
+    cores = inside.groupBy("core").agg(F.min("node").alias("parent"), F.sum("copies").alias("size"))
+    links = inside.join(F.broadcast(cores), "core")
+    return cored, links.selectExpr("node", "parent", "size - copies AS links")
+
+
+def _tiled(cored: DataFrame) -> DataFrame:
+    """Each vector once for every pair of tiles, ``low`` and ``high``, in which it is compared.
+
+    An ordinary bucket is the one tile 0. A crowded one has its own tiles for each core and the rest.
+    """
+    placed = cored.select("*", F.posexplode("signatures").alias("table", "bucket"))
+    tiles = F.ceil(F.col("count") / TILE_VECTORS)
+    crowded = (
+        placed.groupBy("table", "bucket", "core")
+        .count()
+        .groupBy("table", "bucket")
+        .agg(
+            F.sum("count").alias("size"),
+            F.map_from_entries(F.collect_list(F.struct("core", tiles))).alias("tiles"),
+        )
+        .where(F.col("size") > 2 * TILE_VECTORS)
+    )
+    placed = join_lookup(placed, crowded, ["table", "bucket"], "node")
+
+    def first_tile(core: Column) -> Column:
+        return F.shiftleft(core.cast("long"), 32)
+
+    def tiles_of(core: Column) -> Column:
+        return F.sequence(first_tile(core), first_tile(core) + F.col("tiles")[core] - 1)
+
+    own = F.col("core")
+    tile = first_tile(own) + F.pmod(F.xxhash64("node"), F.col("tiles")[own])
+    others = F.filter(F.map_keys("tiles"), lambda core: (core != own) | (own == _NO_CORE))
+    partners = F.flatten(F.transform(others, tiles_of))
+    return placed.select(
+        *("node", "copies", "embedding", "core", "table", "bucket"),
         F.slice("signatures", 1, F.col("table")).alias("earlier"),
-        F.pmod(F.xxhash64("node"), "tiles").alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"),
+        F.coalesce(tile, F.lit(0)).alias("tile"),
+        F.explode(F.coalesce(partners, F.array(F.lit(0)))).alias("partner"),
     ).withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-    meetings = tiled.groupBy("table", "bucket", "low", "high")
-    return meetings.applyInArrow(compare, "node long, parent long, links long")
 
 
 def _compare_tiles(
     rows: pa.Table, table: int, low: int, high: int, width: int, threshold: float
 ) -> pa.Table:
-    nodes, copies, tile = (rows[column].to_numpy() for column in ("node", "copies", "tile"))
+    nodes, copies, core, tile = (rows[c].to_numpy() for c in ("node", "copies", "core", "tile"))
     directions = _directions(rows["embedding"].combine_chunks(), width)
     left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
     linked = directions[left] @ directions[right].T >= threshold
+    linked &= (core[left, None] != core[right]) | (core[right] == _NO_CORE)
     if low == high:
         linked = np.triu(linked, 1)
     pairs = np.nonzero(linked)

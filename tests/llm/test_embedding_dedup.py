@@ -28,6 +28,22 @@ def test_links_and_components_agree_with_brute_force(spark, monkeypatch, tile):
     assert sorted(found.collect()) == brute_force(ids, matrix)
 
 
+def test_crowds_are_counted_exactly_without_comparing_their_cores(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 60)
+    monkeypatch.setattr(embedding_dedup, "OVERFULL_BUCKET", 150)
+    seen, tiled = [], embedding_dedup._tiled
+    monkeypatch.setattr(embedding_dedup, "_tiled", lambda cored: seen.append(cored) or tiled(cored))
+    rng = np.random.default_rng(1)
+    centre = rng.normal(size=24)
+    noise = rng.uniform(0.02, 0.22, (900, 1)) * rng.normal(size=(900, 24))
+    crowds = np.repeat([centre, -centre], [600, 300], axis=0) + noise
+    matrix = np.vstack([crowds, crowds[:20], rng.normal(size=(100, 24))])
+    ids = rng.permutation(len(matrix)).tolist()
+    found = embedding_duplicates(embeddings(spark, zip(ids, matrix.tolist())), miss_rate=1e-8)
+    assert sorted(found.collect()) == brute_force(ids, matrix)
+    assert seen[0].where("core >= 0").count() > 400
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300]), (22, [1e-300, 0.0, 0.0])]
