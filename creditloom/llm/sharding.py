@@ -24,14 +24,13 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` per document; equal texts share a shard.
 
     A document's size is its UTF-8 bytes plus one for a separator. Groups are ordered by the SHA-256
-    of their text, which shuffles them reproducibly. Null texts form one group, with size 1 each and
-    a null checksum. Rows without an id are left out; of rows that repeat one, the greatest text
-    counts.
+    of their text, which shuffles them reproducibly. A null text counts as empty. Rows without an id
+    are left out; of rows that repeat one, the greatest text counts.
     """
-    content = F.col("text").cast("binary")
+    content = F.coalesce("text", F.lit("")).cast("binary")
     sized = one_per_id(docs.select("doc_id", "text")).select(
         "doc_id",
-        (F.coalesce(F.octet_length(content), F.lit(0)).cast("long") + 1).alias("size"),
+        (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.unhex(F.sha2(content, 256)).alias("group"),
     )

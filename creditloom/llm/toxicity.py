@@ -59,7 +59,7 @@ class ToxicitySettings:
 
     max_examples: int = 30_000
     max_terms: int = 20_000
-    significance: float = 16.0
+    significance: float = 12.0
     enrichment: float = 10.0
     neighbours: int = 15
     evidence: int = 3
