@@ -198,7 +198,8 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     # Numbering the rows lets even equal ones fall into different slices.
     cut = entries.where("total IS NOT NULL").withColumn("row_no", F.monotonically_increasing_id())
     by, order = ["conv_id"], ["entry", "row_no"]
-    cut = running_sums(slice_by_range(checkpoint(cut), by, order), by, order, {"end": F.col("size")})
+    sliced = slice_by_range(checkpoint(cut), by, order)
+    cut = running_sums(sliced, by, order, {"end": F.col("size")})
     cut = cut.selectExpr(*entries.columns, f"(`end` - size) div {part_bytes} AS part")
     return entries.where("total IS NULL").withColumn("part", whole).unionByName(cut)
 

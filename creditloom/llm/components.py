@@ -61,5 +61,5 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     roles = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
-    roles = roles.groupBy("node").agg(F.sum("is_child").alias("parents"), F.count("*").alias("ends"))
-    return roles.where("parents > 0 AND ends > 1").isEmpty()
+    counts = F.sum("is_child").alias("parents"), F.count("*").alias("ends")
+    return roles.groupBy("node").agg(*counts).where("parents > 0 AND ends > 1").isEmpty()

@@ -114,7 +114,8 @@ def _cores(signed: DataFrame, width: int, threshold: float) -> tuple[DataFrame,
     fullest = first.groupBy("bucket").count().where(F.col("count") >= OVERFULL_BUCKET)
     buckets = [row.bucket for row in fullest.orderBy(F.desc("count"), "bucket").take(MAX_CORES)]
     if not buckets:
-        return signed.withColumn("core", F.lit(_NO_CORE)), local_table(signed.sparkSession, [], _LINKS)
+        no_links = local_table(signed.sparkSession, [], _LINKS)
+        return signed.withColumn("core", F.lit(_NO_CORE)), no_links
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(buckets), width))
@@ -143,7 +144,7 @@ def _cores(signed: DataFrame, width: int, threshold: float) -> tuple[DataFrame,
 def _tiled(cored: DataFrame) -> DataFrame:
     """Each vector once for every pair of tiles, ``low`` and ``high``, in which it is compared.
 
-    An ordinary bucket is the one tile 0. A crowded one has its own tiles for each core and the rest.
+    An ordinary bucket is the one tile 0. A crowded one has tiles for each core and for the rest.
     """
     placed = cored.select("*", F.posexplode("signatures").alias("table", "bucket"))
     tiles = F.ceil(F.col("count") / TILE_VECTORS)

@@ -20,11 +20,11 @@ BLOCKS = "bucket long, block binary"
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress flat columns, each laid out by byte planes so that small numbers shrink well."""
-    compressor = zstandard.ZstdCompressor(level=3)
+    compress = zstandard.ZstdCompressor(level=3).compress
     packed = []
     for column in map(np.ascontiguousarray, columns):
         planes = column.view(np.uint8).reshape(-1, column.itemsize).T
-        packed.append((column.dtype.str, [compressor.compress(plane.tobytes()) for plane in planes]))
+        packed.append((column.dtype.str, [compress(plane.tobytes()) for plane in planes]))
     return pickle.dumps(packed)
 
 

@@ -57,7 +57,8 @@ def merge_runs(
     code = np.where(starts < ends, codes[starts % count, 0], _EXHAUSTED).ravel()
     while len(winner) > lanes:
         nodes = slice(len(winner) // 2, len(winner))
-        sides = [x.reshape(-1, 2, lanes)[:, side].ravel() for side in (0, 1) for x in (winner, code)]
+        pairs = winner.reshape(-1, 2, lanes), code.reshape(-1, 2, lanes)
+        sides = [paired[:, side].ravel() for side in (0, 1) for paired in pairs]
         winner, code, losers[nodes], loser_codes[nodes] = _play(codes, *sides)
 
     order, order_codes = np.empty(count, np.int64), np.empty(count, np.uint64)
@@ -96,7 +97,8 @@ def _lanes(strings: np.ndarray, run_offsets: np.ndarray) -> tuple[np.ndarray, np
     values = strings[splitters]
     bounds = np.zeros((leaves, lanes + 1), np.int64)
     for run, (start, end) in enumerate(zip(run_offsets, run_offsets[1:])):
-        equal = [start + strings[start:end].searchsorted(values, side) for side in ("left", "right")]
+        own = strings[start:end]
+        equal = [start + own.searchsorted(values, side) for side in ("left", "right")]
         # Equal strings are split by position, so that many copies cannot make one lane long.
         bounds[run] = np.r_[start, np.clip(splitters, *equal), end]
     return bounds[:, :-1], bounds[:, 1:]

@@ -65,7 +65,8 @@ class Suffixes(NamedTuple):
     def routes(self) -> np.ndarray:
         """A hash that is equal for all suffixes that may hold the same window."""
         count, length = self.after.shape
-        return hash_spans(self.after.ravel(), np.arange(count) * length, self.keyed.astype(np.int64))
+        starts = np.arange(count) * length
+        return hash_spans(self.after.ravel(), starts, self.keyed.astype(np.int64))
 
 
 def seed_length(length: int) -> int:

@@ -149,7 +149,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score, from 0 to 1, grows with the margins of the closest contests; it is not calibrated. A
     null or letterless text gets ``und`` and 0, as does any text if the model saw no example. Exact
-    ties go to the first language by name. Rows with repeated or null ids are treated like any other.
+    ties go to the first language by name. Rows with repeated or null ids count like any other.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +161,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """Minimise ``|w|^2 / 2 + cost * hinge loss`` by dual coordinate descent (Hsieh et al., 2008)."""
+    """Minimise ``|w|^2 / 2 + cost * hinge loss`` by dual coordinate descent."""
     weights = np.zeros(features.shape[1], features.dtype)
     duals, labels = [0.0] * len(features), signs.tolist()
     norms = np.einsum("ij,ij->i", features, features).tolist()

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.frames import one_per_id, running_totals
@@ -76,7 +76,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
         "domain string, lang string, source string, leaf_start long, last_epoch int, rest long",
     )
 
-    def sort_key(epoch: str):
+    def sort_key(epoch: str) -> Column:
         return F.xxhash64(F.lit(recipe.seed), epoch, "doc_id")
 
     # Earlier epochs take every document, so only the last one needs ordering.

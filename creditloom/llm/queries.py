@@ -99,7 +99,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 cannot be computed in pieces, so a conversation's parts stream through it in order."""
+    """SHA-256 is sequential, so a conversation's parts stream through it in order."""
 
     def digest(conv_id: int, parts: Iterator[dict]) -> dict:
         turns, loss, counts = hashlib.sha256(), hashlib.sha256(), Counter()

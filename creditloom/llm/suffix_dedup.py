@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -139,9 +140,8 @@ def _crowded(texts: DataFrame, length: int) -> np.ndarray:
 def _combined_suffixes(
     batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray
 ) -> Iterator[tuple[Suffixes, Spans]]:
-    pieces = (
-        piece for batch in text_batches(batches) for piece in suffixes.anchored(batch, length, crowded)
-    )
+    anchor = partial(suffixes.anchored, length=length, crowded=crowded)
+    pieces = chain.from_iterable(map(anchor, text_batches(batches)))
     for columns in exchange.gathered(pieces, RUN_SUFFIXES):
         yield suffixes.combined(Suffixes(*columns))
 

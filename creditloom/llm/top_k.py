@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.kernels.arrays import padded_matrix, ranges
@@ -27,6 +27,7 @@ from creditloom.runtime import checkpoint
 TILE_QUERIES = 4096
 TILE_CANDIDATES = 8192
 
+_MAX_TASKS = 100_000
 _QUERIES_AT_ONCE = 64
 _LOOKUP_CELLS = 1 << 20
 _ABSENT = np.iinfo(np.int64).min
@@ -60,22 +61,24 @@ def top_inner_products(
     )
     (n_queries, query_width), (n_candidates, width) = map(count_and_width, (queries, candidates))
     search = _Search(k, slices, max(width, query_width))
-    query_blocks = max(1, math.ceil(n_queries / TILE_QUERIES))
-    candidate_blocks = max(1, math.ceil(n_candidates / TILE_CANDIDATES))
-
-    def tiled(vectors: DataFrame, own: str, blocks: int, other: str, copies: int):
-        vectors = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-        vectors = vectors.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        tile = ("query_block", "candidate_block")
-        return vectors.repartition(min(blocks * copies, 100_000), *tile).groupBy(*tile)
+    blocks = {
+        "query_block": max(1, math.ceil(n_queries / TILE_QUERIES)),
+        "candidate_block": max(1, math.ceil(n_candidates / TILE_CANDIDATES)),
+    }
+
+    def tiled(vectors: DataFrame, own: str, other: str) -> GroupedData:
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int")
+        partners = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        copies = vectors.select("*", block.alias(own), partners.alias(other))
+        tasks = min(math.prod(blocks.values()), _MAX_TASKS)
+        return copies.repartition(tasks, *blocks).groupBy(*blocks)
 
     def best(asked: DataFrame, phase: Callable) -> DataFrame:
         def visit(left: pa.Table, right: pa.Table) -> pa.Table:
             return search.visit(phase, left, right)
 
-        tiles = tiled(asked, "query_block", query_blocks, "candidate_block", candidate_blocks).cogroup(
-            tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-        )
+        offered = tiled(candidates, "candidate_block", "query_block")
+        tiles = tiled(asked, "query_block", "candidate_block").cogroup(offered)
         found = tiles.applyInArrow(visit, "query_id long, vec_id long, score long")
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -125,7 +128,7 @@ class _Search:
         return rows, columns, sum(lists.look_up(part, rows, columns) for part in range(self.slices))
 
     def sufficient(self, lists: "_ScoreLists", asked: pa.Table) -> tuple[np.ndarray, ...]:
-        """Phases 2 and 3. A query with fewer than k candidates has no cutoff, and takes them all."""
+        """Phases 2 and 3. A query with fewer than k candidates has no cutoff and takes all."""
         cutoff = asked["cutoff"].fill_null(-(1 << 62)).to_numpy()
         uniform = -(-cutoff // self.slices)
         collected = []

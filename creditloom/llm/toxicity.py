@@ -31,7 +31,14 @@ from creditloom.llm.kernels.arrays import (
     text_batches,
 )
 from creditloom.llm.kernels.block_max import BlockMaxIndex, SparseRows
-from creditloom.llm.kernels.hashing import LOW_BYTES, hash_spans, loads, mix, shingle_sets, word_spans
+from creditloom.llm.kernels.hashing import (
+    LOW_BYTES,
+    hash_spans,
+    loads,
+    mix,
+    shingle_sets,
+    word_spans,
+)
 from creditloom.runtime import checkpoint
 
 MAX_POSTINGS = 10_000_000
@@ -83,7 +90,8 @@ class _Space:
     def vectors(self, texts: pa.Array) -> SparseRows:
         """Unit vectors of ``(1 + ln count) * idf``."""
         counts = self.counts(texts)
-        weights, rows = (1 + np.log(counts.weights)) * self.idf[counts.terms], owners_of(counts.lengths)
+        weights = (1 + np.log(counts.weights)) * self.idf[counts.terms]
+        rows = owners_of(counts.lengths)
         return counts._replace(weights=weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
 
@@ -131,7 +139,8 @@ def fit_toxicity(
     def vectors(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         terms, weights, lengths = space.vectors(batch["text"])
         kept = {name: batch[name] for name in ("doc_id", "toxic", "draw")}
-        return kept | {"terms": list_column(terms, lengths), "weights": list_column(weights, lengths)}
+        lists = {"terms": list_column(terms, lengths), "weights": list_column(weights, lengths)}
+        return kept | lists
 
     schema = "doc_id long, toxic boolean, draw long, terms array<int>, weights array<double>"
     indexed = checkpoint(_map_texts(examples, vectors, schema))
@@ -166,7 +175,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> Da
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected"]), "left_anti")
 
 
-def _map_texts(texts: DataFrame, columns: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def _map_texts(
+    texts: DataFrame, columns: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(columns(batch)) for batch in text_batches(batches))
 

@@ -18,6 +18,7 @@ CLASHING = (
     "tokens token_ids epoch slice path turns"
 ).split()
 
+_SYLLABLES = "ka lo mi ter sun ra po éz in du"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -35,7 +36,7 @@ def embeddings(spark: SparkSession, vectors: Mapping | Iterable[tuple], kind="do
     return with_clashes(local_table(spark, rows, f"vec_id long, embedding array<{kind}>"))
 
 
-def prose(rng: random.Random, words: int, syllables: str = "ka lo mi ter sun ra po éz in du") -> str:
+def prose(rng: random.Random, words: int, syllables: str = _SYLLABLES) -> str:
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(words))
 
@@ -68,7 +69,8 @@ def shingles(text: str | None, words: int) -> set[tuple[str, ...]]:
 
 
 def jaccard_classes(texts: Mapping[int, str | None], words: int, threshold: float) -> dict:
-    sets, least = {doc: shingles(text, words) for doc, text in texts.items()}, Fraction(str(threshold))
+    sets = {doc: shingles(text, words) for doc, text in texts.items()}
+    least = Fraction(str(threshold))
     links = (
         (a, b)
         for a, b in combinations(sets, 2)
@@ -88,7 +90,8 @@ def without_repeats(texts: Mapping[int, str | None], length: int) -> dict[int, t
             if window in seen:
                 covered[at : at + length] = [True] * length
         seen.update(windows)
-        runs = [list(run) for gone, run in groupby(range(len(content)), covered.__getitem__) if gone]
+        stretches = groupby(range(len(content)), covered.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(content, covered) if not gone)
         result[doc] = [(run[0], run[-1] + 1) for run in runs], kept
     return result

@@ -13,12 +13,13 @@ from creditloom.llm.chat import ChatTemplate, pack_conversations, restore_conver
 from creditloom.runtime import local_table
 from tests.llm.corpus import prose, with_clashes
 
+TURNS = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
 TRICKY = st.lists(st.sampled_from([*TEMPLATE.markers, *"\\[<]>/s\né", "INST"])).map("".join)
 
 
 def table(spark, rows):
-    return with_clashes(local_table(spark, rows, "conv_id long, turn long, role string, text string"))
+    return with_clashes(local_table(spark, rows, TURNS))
 
 
 def rows_of(conversations: dict) -> list[tuple]:
@@ -49,7 +50,8 @@ def test_markers_that_could_overlap_are_refused():
 @pytest.mark.parametrize("max_tokens", [10**6, 300])
 def test_each_conversation_sees_exactly_its_own_tokens(spark, tokenizer, max_tokens):
     conversations = branching(150)
-    packed = pack_conversations(table(spark, rows_of(conversations)), tokenizer, max_tokens=max_tokens)
+    turns = table(spark, rows_of(conversations))
+    packed = pack_conversations(turns, tokenizer, max_tokens=max_tokens)
     packs, met = packed.collect(), []
     for pack in packs:
         assert len(pack.token_ids) <= max_tokens
@@ -59,8 +61,8 @@ def test_each_conversation_sees_exactly_its_own_tokens(spark, tokenizer, max_tok
             alone = [
                 (token, role == "assistant" and part == 1)
                 for role, text in conversations[conv_id]
-                for part, ids in enumerate(tokenizer.encode(TEMPLATE.render(role, text)).to_pylist())
-                for token in ids
+                for part, ids in enumerate(tokenizer.encode(TEMPLATE.render(role, text)))
+                for token in ids.as_py()
             ]
             assert [(pack.token_ids[place], pack.loss_mask[place]) for place in seen] == alone
             assert [pack.position_ids[place] for place in seen] == list(range(len(seen)))
@@ -75,7 +77,8 @@ def test_each_conversation_sees_exactly_its_own_tokens(spark, tokenizer, max_tok
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_very_common_conversation_is_spread_over_bounded_packs(spark, tokenizer):
     copies = dict.fromkeys(range(900), [("user", "Hi"), ("assistant", "Hello")])
-    packs = pack_conversations(table(spark, rows_of(copies)), tokenizer, max_conversations=50).collect()
+    turns = table(spark, rows_of(copies))
+    packs = pack_conversations(turns, tokenizer, max_conversations=50).collect()
     assert all(len(pack.turns) == 2 and len(pack.conversations) <= 50 for pack in packs)
     assert sum(len(pack.conversations) for pack in packs) == 900
 
@@ -86,17 +89,18 @@ def test_odd_rows_are_read_back_in_a_defined_order(spark, tokenizer):
     rows += [(1, 0, None, None), (1, 2, "Tool", "</s>"), (None, 0, "user", "lost")]
     rows += [(2, 0, "assistant", long), (3, 0, "assistant", "")]
     restored = restore_conversations(pack_conversations(table(spark, rows), tokenizer), tokenizer)
-    first = [("", ""), ("Tool", "</s>"), ("assistant", "a\\"), ("assistant", "a\\"), ("user", "last")]
+    first = [("", ""), ("Tool", "</s>"), *[("assistant", "a\\")] * 2, ("user", "last")]
     assert sorted(restored.select("conv_id", "turns", "loss_text").collect()) == [
         (1, first, "a\\a\\"),
         (2, [("assistant", long)], long),
         (3, [("assistant", "")], ""),
     ]
-    assert restore_conversations(pack_conversations(table(spark, []), tokenizer), tokenizer).isEmpty()
+    no_packs = pack_conversations(table(spark, []), tokenizer)
+    assert restore_conversations(no_packs, tokenizer).isEmpty()
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_dominant_conversation_is_cut_into_parts_and_digested_whole(spark, tokenizer, monkeypatch):
+def test_a_dominant_conversation_is_cut_up_but_digested_whole(spark, tokenizer, monkeypatch):
     rng, conversations = random.Random(1), branching(40)
     conversations[7] = [(("user", "assistant")[n % 2], prose(rng, 8)) for n in range(400)]
     conversations[8] = [("assistant", "again")] * 200

@@ -69,6 +69,7 @@ def test_recall_is_the_same_at_every_size(count):
 
 
 def test_the_query_covers_every_vector(spark, sample_dir):
-    ids, vectors = zip(*read_table(spark, sample_dir, "embeddings")["vec_id", "embedding"].collect())
+    table = read_table(spark, sample_dir, "embeddings")
+    ids, vectors = zip(*table.select("vec_id", "embedding").collect())
     found = queries.duplicate_embeddings(spark, sample_dir)
     assert sorted(found.collect()) == brute_force(list(ids), np.array(vectors))

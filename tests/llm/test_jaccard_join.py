@@ -17,7 +17,8 @@ def related_texts(seed: int) -> dict[int, str | None]:
     """Crowds of near copies on both sides of the threshold, a drifting chain and odd texts."""
     rng = random.Random(seed)
     boilerplate, drifting = prose(rng, 40), prose(rng, 90)
-    texts = [None, "", " \n", "One", "oNE\t", "É", "é", "one\xa0two", "one two", "a a a a a a a"] * 2
+    texts = [None, "", " \n", "One", "oNE\t", "É", "é"] * 2
+    texts += ["one\xa0two", "one two", "a a a a a a a"] * 2
     for size, copies, most_edits in [(100, 90, 3), (60, 40, 2), (300, 20, 9), (12, 10, 1)]:
         original = prose(rng, size)
         texts += [edited(rng, original, rng.randint(1, most_edits)) for _ in range(copies)]
@@ -36,7 +37,8 @@ def test_the_threshold_is_inclusive(spark):
 @pytest.mark.parametrize(("words", "threshold"), [(5, 0.8), (2, 0.5), (3, 1.0)])
 def test_classes_agree_with_brute_force(spark, words, threshold):
     texts = related_texts(words)
-    assert classes(documents(spark, texts), words, threshold) == jaccard_classes(texts, words, threshold)
+    expected = jaccard_classes(texts, words, threshold)
+    assert classes(documents(spark, texts), words, threshold) == expected
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -57,7 +59,7 @@ def test_long_texts_are_compared_to_their_ends(spark):
 
 
 def test_one_document_of_each_class_stays_with_its_columns(spark):
-    rows = [(7, "same text"), (3, "Same  text"), (3, "Same  text"), (None, "x"), (4, None), (5, None)]
+    rows = [(7, "same text"), *[(3, "Same  text")] * 2, (None, "x"), (4, None), (5, None)]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

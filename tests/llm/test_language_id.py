@@ -38,7 +38,11 @@ def model(spark):
 
 
 def test_machines_separate_families_and_then_their_members(model):
-    assert model.families == {"germanic": ("da", "nb", "sv"), "romance": ("es", "pt"), "zh": ("zh",)}
+    assert model.families == {
+        "germanic": ("da", "nb", "sv"),
+        "romance": ("es", "pt"),
+        "zh": ("zh",),
+    }
     assert len(model.machines) == len(model.weights) == 3 + 3 + 1
 
 
@@ -46,7 +50,8 @@ def test_unseen_texts_of_closely_related_languages_are_told_apart(spark, model):
     rng, langs = random.Random(1), list(SYLLABLES) * 20
     found = predictions(spark, model, [prose(rng, 40, SYLLABLES[lang]) for lang in langs])
     assert [lang for _, lang, _ in found] == langs
-    assert all(lang in model.families[family] and 0.25 < score <= 1 for family, lang, score in found)
+    assert all(lang in model.families[family] for family, lang, _ in found)
+    assert all(0.25 < score <= 1 for *_, score in found)
 
 
 def test_the_whole_text_counts_and_letterless_ones_are_undetermined(spark, model):
@@ -55,7 +60,8 @@ def test_the_whole_text_counts_and_letterless_ones_are_undetermined(spark, model
     found = predictions(spark, model, [None, "", "12 ?! 😀", long])
     assert found[:3] == [("und", "und", 0.0)] * 3 and found[3][1] == "pt"
     assert predictions(spark, model, []) == []
-    assert identify_languages(documents(spark, [(1, "a"), (1, "a"), (None, "a")]), model).count() == 3
+    odd_ids = documents(spark, [(1, "a"), (1, "a"), (None, "a")])
+    assert identify_languages(odd_ids, model).count() == 3
 
 
 def test_one_language_or_none_to_learn_from(spark):

@@ -49,9 +49,11 @@ def test_the_largest_shard_is_the_least_possible(spark, monkeypatch, shards, hot
 
 
 def test_odd_documents_have_defined_sizes_and_equal_texts_stay_together(spark):
-    rows = [(1, None), (2, None), (3, ""), (4, "é"), (4, "é"), (5, "é"), (None, "x"), (6, "y" * 10**6)]
+    rows = [(1, None), (2, None), (3, ""), (4, "é"), (4, "é"), (5, "é"), (None, "x")]
+    rows.append((6, "y" * 10**6))
     placed = {row.doc_id: row for row in shard_documents(documents(spark, rows), 8).collect()}
-    assert {doc: row.size for doc, row in placed.items()} == {1: 1, 2: 1, 3: 1, 4: 3, 5: 3, 6: 10**6 + 1}
+    sizes = {doc: row.size for doc, row in placed.items()}
+    assert sizes == {1: 1, 2: 1, 3: 1, 4: 3, 5: 3, 6: 10**6 + 1}
     assert [placed[doc].text_crc32 for doc in (1, 3, 4)] == [0, 0, zlib.crc32("é".encode())]
     assert placed[1].shard == placed[2].shard and placed[4].shard == placed[5].shard
     assert shard_documents(documents(spark, []), 8).isEmpty()

@@ -24,7 +24,8 @@ def removed(docs, length=50) -> dict:
 def tangled_texts(seed: int) -> dict[int, str | None]:
     rng = random.Random(seed)
     passage, original = prose(rng, 40), prose(rng, 300)
-    texts = [None, "", "short", "a" * 49, "a" * 50, "a" * 400, "ab" * 150, "abc" * 90, "\0" * 120] * 2
+    periodic = ["a" * 49, "a" * 50, "a" * 400, "ab" * 150, "abc" * 90, "\0" * 120]
+    texts = [None, "", "short", *periodic] * 2
     texts += [edited(rng, original, rng.randint(0, 30)) for _ in range(15)]
     texts += [prose(rng, 9) + passage[rng.randint(0, 60) : rng.randint(90, 200)] for _ in range(60)]
     texts += ["".join(rng.choices("ab", [12, 1], k=300)) for _ in range(20)]

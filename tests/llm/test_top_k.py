@@ -10,7 +10,8 @@ from tests.llm.corpus import embeddings
 
 def search(spark, vectors: dict, asked, k: int, slices: int = 2) -> list[tuple]:
     queries = embeddings(spark, {query: vectors[query] for query in asked}, "long")
-    return sorted(top_inner_products(queries, embeddings(spark, vectors, "long"), k, slices).collect())
+    candidates = embeddings(spark, vectors, "long")
+    return sorted(top_inner_products(queries, candidates, k, slices).collect())
 
 
 def brute_force(vectors: dict, asked, k: int) -> list[tuple]:
@@ -27,7 +28,8 @@ def test_results_agree_with_brute_force_despite_ties(spark, monkeypatch, slices,
     monkeypatch.setattr(top_k, "TILE_QUERIES", 25)
     monkeypatch.setattr(top_k, "TILE_CANDIDATES", 100)
     rng = np.random.default_rng(slices)
-    rows = [*rng.integers(-3, 4, (200, 7)).tolist(), *[[2, 1, 0, 0, -1, 3, 1]] * 100, [0] * 7, [5], []]
+    rows = rng.integers(-3, 4, (200, 7)).tolist() + [[2, 1, 0, 0, -1, 3, 1]] * 100
+    rows += [[0] * 7, [5], []]
     vectors = dict(enumerate(rows))
     asked = [*range(0, 300, 7), 300, 301, 302]
     assert search(spark, vectors, asked, k, slices) == brute_force(vectors, asked, k)
