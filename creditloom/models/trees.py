@@ -21,7 +21,7 @@ from creditloom.runtime import collect_bounded_arrow, write_scratch
 
 MAX_NODES = 10_000_000
 
-# Splits are searched among at most this many quantile bins per feature, unless a fit says otherwise.
+# By default, splits are searched among at most this many quantile bins per feature.
 MAX_BINS = 32
 
 LEAF = -1

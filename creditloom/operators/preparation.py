@@ -49,7 +49,8 @@ def fit_scalings(
     """
     summaries = moments(train, columns).collect()
     medians = {row.column_name: [row.mean_value] for row in summaries}
-    medians |= exact_quantiles(train, [s for s in summaries if s.column_name not in complete], [0.5])
+    fillable = [row for row in summaries if row.column_name not in complete]
+    medians |= exact_quantiles(train, fillable, [0.5])
     scalings = {row.column_name: _scaling(row, *medians[row.column_name]) for row in summaries}
     return tuple(scalings[column] for column in columns)
 

@@ -239,13 +239,13 @@ def numeric_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) ->
 def preview_cells(df: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows in the order of all columns, as one row per cell, so any table fits."""
     kinds = {"integer_value": "BIGINT", "double_value": "DOUBLE", "text_value": "STRING"}
-    kind_of = {field.name: "BIGINT" for field in df.schema if isinstance(field.dataType, IntegralType)}
-    kind_of |= dict.fromkeys(columns_of_kind(df, FLOATING), "DOUBLE")
+    integers = [field.name for field in df.schema if isinstance(field.dataType, IntegralType)]
+    floating = columns_of_kind(df, FLOATING)
 
     def cell(column: str) -> str:
-        own = kind_of.get(column, "STRING")
-        values = {kind: sql.identifier(column) if kind == own else "NULL" for kind in kinds.values()}
-        return f"struct({', '.join(f'{k}({values[k]}) AS {name}' for name, k in kinds.items())})"
+        own = "BIGINT" if column in integers else "DOUBLE" if column in floating else "STRING"
+        values = [f"{k}({sql.identifier(column) if k == own else 'NULL'})" for k in kinds.values()]
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in zip(kinds, values))})"
 
     first = preview(nans_to_null(df), list(map(sql.identifier, df.columns)), rows)
     fields = ", ".join(f"{name} {kind}" for name, kind in kinds.items())

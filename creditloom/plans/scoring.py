@@ -104,7 +104,8 @@ def _matrix_records(
     extra: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """CSV records. Surplus fields may have shifted a record's features, so those are all null."""
-    records = csv_records(spark, folder, {**(extra or {}), **dict.fromkeys(features, "double")}, paths)
+    types = {**(extra or {}), **dict.fromkeys(features, "double")}
+    records = csv_records(spark, folder, types, paths)
     return rewrite(records, {c: f"IF({SURPLUS}, NULL, {sql.identifier(c)})" for c in features})
 
 

@@ -58,7 +58,7 @@ class KeyedTable:
         return True
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that match ``among`` on its leading key columns, if given."""
+        """The current rows; with ``among``, only those that match its leading key columns."""
         if not (commits := self._commits()):
             raise MissingInputError(f"nothing has been written to {self.path}")
         buckets = _bucket_count(min(commits))
@@ -93,8 +93,8 @@ class KeyedTable:
 
     def _commits(self) -> dict[str, str]:
         """The batch of each published version, oldest first."""
-        markers = (name.split("=") for name in folders.list_names(self.spark, f"{self.path}/_commits"))
-        return {version: unquote(batch) for version, batch in markers}
+        markers = folders.list_names(self.spark, f"{self.path}/_commits")
+        return dict(map(unquote, marker.split("=")) for marker in markers)
 
     def _stored(self, bucket: int) -> dict[str, str]:
         parent = f"{self.path}/data/{_BUCKET}={bucket}"
@@ -102,7 +102,7 @@ class KeyedTable:
         return {name.removeprefix(f"{_VERSION}="): f"{parent}/{name}" for name in names}
 
     def _live(self, buckets: Iterable[int]) -> list[list[str]]:
-        """For each bucket with rows, the folders of its latest snapshot and of the changes since."""
+        """For each bucket with rows, the folders of its latest snapshot and later changes."""
         commits, live = self._commits(), []
         for stored in map(self._stored, buckets):
             if versions := [version for version in stored if version in commits]:

@@ -36,7 +36,7 @@ def applicant_risk(
     repeated rows count, and rows of other applicants are ignored.
     """
     spark = applications.sparkSession
-    nothing = {name: local_table(spark, [], history[name].schema.toDDL()) for name in HISTORY_TABLES}
+    nothing = {name: local_table(spark, [], rows.schema.toDDL()) for name, rows in history.items()}
     table = feature_table(applications, nothing, model.shares)
     streamed = [c for c in model.preparation.inputs if table.sources.get(c) in HISTORY_TABLES]
     fixed = [c for c in model.preparation.inputs if c not in streamed]

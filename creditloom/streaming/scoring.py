@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditloom.domain import ROW_ID, UPLOAD_ID
 from creditloom.plans import scoring
-from creditloom.plans.scoring import QUARANTINE, SCORED, VERDICTS
+from creditloom.plans.scoring import SCORED, VERDICTS
 from creditloom.runtime import cached
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.streams import path_stream

@@ -10,7 +10,8 @@ from creditloom.runtime import local_table
 def test_long_form_encoding_takes_any_number_of_categories(spark):
     count = categories.MAX_CATEGORIES + 50
     train = spark.range(count).selectExpr("format_string('firm %05d', id) AS employer")
-    new = local_table(spark, [(1, "firm 10042"), (2, "unseen"), (3, None)], "id int, employer string")
+    held = [(1, "firm 10042"), (2, "unseen"), (3, None)]
+    new = local_table(spark, held, "id int, employer string")
     rows = categories.indicator_rows(train, new, "id").toPandas()
     assert len(rows) == 3 * count
     assert (rows.category_no == rows.category.str[5:].astype(int) + 1).all()

@@ -92,7 +92,7 @@ def test_approx_distinct_counts_cover_every_source_column(spark, roughened_dir):
 def test_approx_history_quartiles_are_close_in_rank(spark, roughened_dir):
     tables = {name: lender.read(roughened_dir, name) for name in HISTORY_TABLES}
     found = profiling.approx_history_quartiles(spark, roughened_dir).collect()
-    assert len(found) == sum(table.select_dtypes("number").shape[1] - 2 for table in tables.values())
+    assert len(found) == sum(t.select_dtypes("number").shape[1] - 2 for t in tables.values())
     for row in found:
         values = tables[row.table_name][row.column_name].dropna()
         assert row.value_count == len(values)

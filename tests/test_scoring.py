@@ -37,7 +37,7 @@ def scorable(spark, sample_dir):
     return uploads[store.load_features(spark, sample_dir)], expected.to_numpy()
 
 
-def test_every_record_of_an_irregular_folder_is_accounted_for(spark, sample_dir, scorable, tmp_path):
+def test_all_records_of_irregular_files_are_accounted_for(spark, sample_dir, scorable, tmp_path):
     (matrix, expected), folder = scorable, tmp_path / "in"
     folder.mkdir()
     matrix[:4].assign(note='a "quoted",\nnote').to_csv(folder / "a.csv", index=False)
@@ -83,7 +83,8 @@ def test_the_backtest_and_the_risk_stream_agree_with_batch_scoring(spark, sample
     tables = read_tables(spark, sample_dir, SOURCE_TABLES)
     forest = scoring.saved_forest(spark, sample_dir)
     model = ApplicantModel.around(forest, tables[TRAIN_TABLE], tables)
-    rows = model.score(tables[TRAIN_TABLE], tables).join(tables[TRAIN_TABLE], "sk_id_curr").toPandas()
+    known = tables[TRAIN_TABLE]
+    rows = model.score(known, tables).join(known, "sk_id_curr").toPandas()
     by_forest, by_logistic = sorted(backtest_saved_models(spark, sample_dir).collect())
     cells = [(1, 1), (0, 1), (1, 0), (0, 0)]
     assert by_forest[1:] == pytest.approx(

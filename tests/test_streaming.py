@@ -105,9 +105,9 @@ def test_a_bad_file_is_quarantined_and_later_files_are_scored(spark, sample_dir,
     matrix = matrix.drop(columns=["cnt_children", "own_car_age"]).dropna()[:4]
     files = [matrix.drop(columns="ext_score_1"), matrix, matrix[matrix.columns[::-1]]]
     (landing / "empty.csv").touch()
-    output = str(landing.parent / "out")
+    arrivals, output = scoring.Landing(spark, str(landing)), str(landing.parent / "out")
     verdicts = run_with_a_crash(
-        lambda: scoring.score_arriving_files(scoring.Landing(spark, str(landing)), sample_dir, output),
+        lambda: scoring.score_arriving_files(arrivals, sample_dir, output),
         lambda no: files[no].to_csv(landing / f"day {no}[%20].csv", index=False),
     ).toPandas()
     by_file = verdicts.pivot(index="applicant_no", columns="file_name", values="probability")

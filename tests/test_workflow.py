@@ -13,7 +13,8 @@ from creditloom.plans import scoring, training
 from creditloom.sources.tables import read_table
 from tests import brute_force, lender
 
-SMALL = "--max-rounds 25 --min-importance 10 --alphas 0.001 10 --trees 5 20 --depths 3 5".split()
+SMALL = "--max-rounds 25 --min-importance 5 --alphas 0.001 10 --trees 5 20 --depths 3 5".split()
+SMALL += "--max-leaves 31 --min-leaf-rows 20".split()
 
 
 def train(source: Path, output: Path, *options: str) -> None:
