@@ -146,7 +146,8 @@ def _remaining_links(
     Each group is parted into its core, which is its largest component so far, and the rest. Cores
     of the same component have nothing to add to each other. All other pages are opened.
     """
-    members = members.join(neighbours.select("group").distinct(), "group", "left_semi")
+    involved = neighbours.select("group", F.lit(True).alias("involved")).distinct()
+    members = join_lookup(members, involved, ["group"], "doc_id").where("involved")
     members = checkpoint(_with_component(members, components))
     sizes = members.groupBy("group", "component_id").count()
     core = F.max_by("component_id", F.struct("count", "component_id")).alias("core")
