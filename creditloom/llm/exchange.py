@@ -2,20 +2,31 @@
 
 A task packs all its records for one bucket into a single row. Spark groups the rows by bucket, so
 it handles thousands of times fewer rows, and a fraction of the bytes, than with a row per record.
+
+Buckets have a fixed size, so their number grows with the data. Beyond ``MAX_FAN_OUT`` of them a
+record travels in several hops, which keeps the blocks large.
 """
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.llm.kernels.arrays import rows_by_key
 from creditloom.llm.kernels.hashing import mix
 
-BLOCKS = "bucket long, block binary"
+BLOCKS = "bucket int, block binary"
+MAX_FAN_OUT = 512
+MAX_TASKS = 100_000
+
+Reducer = Callable[[int, Iterator[list[np.ndarray]]], pa.RecordBatch]
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -60,7 +71,7 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def block_rows(blocks: Mapping[int, bytes]) -> pa.RecordBatch:
-    columns = [pa.array(blocks.keys(), pa.int64()), pa.array(blocks.values(), pa.binary())]
+    columns = [pa.array(blocks.keys(), pa.int32()), pa.array(blocks.values(), pa.binary())]
     return pa.record_batch(columns, names=["bucket", "block"])
 
 
@@ -70,16 +81,62 @@ def deal(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     return block_rows({to: pack([column[rows] for column in columns]) for to, rows in by_bucket})
 
 
-def reduce_buckets(
-    blocks: DataFrame,
-    buckets: int,
-    reduce: Callable[[int, Iterator[list[np.ndarray]]], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Call ``reduce(bucket, unpacked blocks)`` once per bucket, in about a task each."""
-
-    def apply(table: pa.Table) -> pa.Table:
-        parts = (unpack(block.as_py()) for block in table["block"])
-        return pa.Table.from_batches([reduce(table["bucket"][0].as_py(), parts)])
-
-    return blocks.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(apply, schema)
+@dataclass(frozen=True)
+class Routing:
+    """The way to a key's bucket: hop i sets digit i, in base ``fan_out``, of the bucket number."""
+
+    hops: int
+    fan_out: int
+
+    @classmethod
+    def with_buckets(cls, wanted: int) -> "Routing":
+        hops = max(1, math.ceil(math.log(wanted, MAX_FAN_OUT)))
+        return cls(hops, math.ceil(wanted ** (1 / hops)))
+
+    @classmethod
+    def for_texts(cls, texts: DataFrame, bucket_bytes: int) -> "Routing":
+        """A bucket per ``bucket_bytes`` of text, or more where cores would otherwise be idle."""
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        return cls.with_buckets(max(math.ceil(size / bucket_bytes), min(cores, MAX_FAN_OUT)))
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.hops
+
+    def origin(self, keys: np.ndarray) -> int:
+        """A bucket to set out from for records that are in none yet, spread evenly over tasks."""
+        return bucket_of(mix(keys).sum(keepdims=True), self.buckets).item()
+
+    def targets(self, hop: int, bucket: int, keys: np.ndarray) -> np.ndarray:
+        """Where a hop takes the records of a bucket."""
+        unit = self.fan_out**hop
+        digits = bucket_of(keys, self.buckets) // unit % self.fan_out
+        return bucket + (digits - bucket // unit % self.fan_out) * unit
+
+    def each_bucket(self, blocks: DataFrame, reduce: Reducer, schema: str = BLOCKS) -> DataFrame:
+        """Call ``reduce(bucket, unpacked blocks)`` once per bucket; tasks get equally many."""
+
+        def apply(table: pa.Table) -> pa.Table:
+            parts = (unpack(block.as_py()) for block in table["block"])
+            return pa.Table.from_batches([reduce(table["bucket"][0].as_py(), parts)])
+
+        dealt = blocks.repartitionById(min(self.buckets, MAX_TASKS), "bucket")
+        return dealt.groupBy("bucket").applyInArrow(apply, schema)
+
+    def deliver(
+        self,
+        blocks: DataFrame,
+        keys_of: Callable[[list[np.ndarray]], np.ndarray],
+        reduce: Reducer,
+        schema: str = BLOCKS,
+    ) -> DataFrame:
+        """Relay blocks that were dealt for hop 0 to their keys' buckets, and reduce them there."""
+
+        def relay(hop: int, bucket: int, parts: Iterator[list[np.ndarray]]) -> pa.RecordBatch:
+            columns = joined(parts)
+            return deal(self.targets(hop, bucket, keys_of(columns)), columns)
+
+        for hop in range(1, self.hops):
+            blocks = self.each_bucket(blocks, partial(relay, hop))
+        return self.each_bucket(blocks, reduce, schema)

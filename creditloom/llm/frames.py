@@ -42,10 +42,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def text_bytes(texts: DataFrame) -> int:
-    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def commonest(keys: DataFrame, at_least: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``limit`` values of column ``key`` that occur ``at_least`` times, and their counts."""
     counts = keys.groupBy("key").count().where(F.col("count") >= at_least)

@@ -4,7 +4,6 @@ A shingle of a single document adds to that set's size but to no intersection. C
 shingles once therefore leaves far less to compare, and orders what is left from rare to common.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -14,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditloom.llm import exchange
-from creditloom.llm.frames import commonest, materialize_and_release, spread, text_bytes
+from creditloom.llm.exchange import Routing
+from creditloom.llm.frames import commonest, materialize_and_release, spread
 from creditloom.llm.kernels.arrays import list_column, positions_in, text_batches
 from creditloom.llm.kernels.hashing import shingle_sets
 
@@ -46,16 +46,17 @@ def shared_shingles(texts: DataFrame, words: int, least_share: Fraction) -> Data
 
     sampled = texts.sample(COMMON_SAMPLE, seed=0).mapInArrow(shingles, "key long")
     common, counts = commonest(sampled, COMMON_COUNT, MAX_COMMON_SHINGLES)
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(text_bytes(texts) / BUCKET_BYTES), cores)
+    routing = Routing.for_texts(texts, BUCKET_BYTES)
     # Common shingles are numbered as if they were one more bucket.
-    tokens = _tokens(counts / COMMON_SAMPLE, buckets, buckets)
-    census = _Census(words, least_share, buckets, common, tokens)
+    tokens = _tokens(counts / COMMON_SAMPLE, routing.buckets, routing.buckets)
+    census = _Census(words, least_share, routing, common, tokens)
 
-    blocks = spread(texts).mapInArrow(census.scatter, exchange.BLOCKS)
-    blocks = exchange.reduce_buckets(blocks, buckets, census.count, exchange.BLOCKS)
+    # In a fixed order, a task that is run again sends every entry the very same way.
+    ordered = spread(texts).sortWithinPartitions("doc_id")
+    blocks = ordered.mapInArrow(census.scatter, exchange.BLOCKS)
+    blocks = routing.deliver(blocks, _addresses, census.count)
     schema = "doc_id long, size long, tokens array<long>"
-    sets = exchange.reduce_buckets(blocks, buckets, census.assemble, schema)
+    sets = routing.deliver(blocks, _addresses, census.assemble, schema)
     return materialize_and_release(sets, "shingle-sets")
 
 
@@ -65,13 +66,19 @@ def _tokens(counts: np.ndarray, bucket: int, buckets: int) -> np.ndarray:
     return levels << LEVEL_SHIFT | (np.arange(len(counts)) * (buckets + 1) + bucket)
 
 
+def _addresses(entries: list[np.ndarray]) -> np.ndarray:
+    """A shingle yet to be counted goes to its equals; all other entries go to their document."""
+    docs, values, kinds = entries
+    return np.where(kinds == _UNCOUNTED, values, docs)
+
+
 @dataclass(frozen=True)
 class _Census:
     """The three kinds of task. They pass on entries of document, value and the value's kind."""
 
     words: int
     least_share: Fraction
-    buckets: int
+    routing: Routing
     common: np.ndarray
     common_tokens: np.ndarray
 
@@ -81,8 +88,10 @@ class _Census:
             places = positions_in(values, self.common)
             common = (places >= 0) & (kinds == _UNCOUNTED)
             values[common], kinds[common] = self.common_tokens[places[common]], _TOKEN
-            routes = np.where(kinds == _UNCOUNTED, values, docs)
-            yield exchange.deal(exchange.bucket_of(routes, self.buckets), [docs, values, kinds])
+            yield self._send(self.routing.origin(docs), [docs, values, kinds])
+
+    def _send(self, bucket: int, entries: list[np.ndarray]) -> pa.RecordBatch:
+        return exchange.deal(self.routing.targets(0, bucket, _addresses(entries)), entries)
 
     def _entries(self, batch: pa.RecordBatch) -> list[np.ndarray]:
         shingles, sizes = shingle_sets(batch["text"], self.words)
@@ -95,10 +104,9 @@ class _Census:
         shingles, counts = np.unique(values[kinds == _UNCOUNTED], return_counts=True)
         places = positions_in(values, shingles[counts > 1])
         shared = (places >= 0) & (kinds == _UNCOUNTED)
-        values[shared] = _tokens(counts[counts > 1], bucket, self.buckets)[places[shared]]
+        values[shared] = _tokens(counts[counts > 1], bucket, self.routing.buckets)[places[shared]]
         kinds[shared] = _TOKEN
-        entries = [column[kinds != _UNCOUNTED] for column in (docs, values, kinds)]
-        return exchange.deal(exchange.bucket_of(entries[0], self.buckets), entries)
+        return self._send(bucket, [column[kinds != _UNCOUNTED] for column in (docs, values, kinds)])
 
     def assemble(self, _: int, blocks: Iterator[list[np.ndarray]]) -> pa.RecordBatch:
         docs, values, kinds = exchange.joined(blocks)

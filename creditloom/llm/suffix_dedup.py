@@ -7,9 +7,9 @@
    with its longest common prefixes, and reads the repeats off them.
 3. The repeated spans are gathered by document and cut out of the texts.
 
-A bucket holds the suffixes of about ``BUCKET_BYTES`` of text at any corpus size. Beyond
-``MAX_FAN_OUT`` buckets the exchange takes several levels, each merging runs and cutting them finer,
-so runs stay long and trees stay shallow. Equal suffixes are combined before every level.
+A bucket holds the suffixes of about ``BUCKET_BYTES`` of text at any corpus size. With very many
+buckets the exchange takes several hops, each merging runs and cutting them finer, so runs stay long
+and trees stay shallow. Equal suffixes are combined before every hop.
 """
 
 import math
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import exchange
-from creditloom.llm.frames import (
-    commonest,
-    materialize_and_release,
-    one_per_id,
-    spread,
-    text_bytes,
-    texts_of,
-)
+from creditloom.llm.exchange import Routing
+from creditloom.llm.frames import commonest, materialize_and_release, one_per_id, spread, texts_of
 from creditloom.llm.kernels import suffixes
 from creditloom.llm.kernels.arrays import list_column, offsets_of, rows_by_key, text_batches
-from creditloom.llm.kernels.hashing import mix
 from creditloom.llm.kernels.loser_tree import as_strings, merge_runs
 from creditloom.llm.kernels.suffixes import Spans, Suffixes
 
 BUCKET_BYTES = 6 << 20
 RUN_SUFFIXES = 300_000
-MAX_FAN_OUT = 512
 
 # Seeds that a sample shows in many surroundings are spread out. This affects only the balance.
 CROWD_SAMPLE = 0.01
@@ -111,20 +104,18 @@ def _between(text: Column, spans: Column) -> Column:
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     if not 2 <= length <= 1000:
         raise ValueError("the length of a repeat must be from 2 to 1000 bytes")
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    wanted = max(math.ceil(text_bytes(texts) / BUCKET_BYTES), min(cores, MAX_FAN_OUT), 2)
-    levels = math.ceil(math.log(wanted, MAX_FAN_OUT))
-    sort = _SuffixSort(length, levels, math.ceil(wanted ** (1 / levels)), _crowded(texts, length))
+    routing = Routing.for_texts(texts, BUCKET_BYTES)
+    # A span is about a quarter of the size of the suffix that it comes from.
+    span_routing = Routing.with_buckets(math.ceil(routing.buckets / 4))
+    sort = _SuffixSort(length, routing, span_routing, _crowded(texts, length))
 
     # In a fixed order, a task that is run again forms the very same runs.
     ordered = spread(texts).sortWithinPartitions("doc_id")
     blocks = ordered.mapInArrow(sort.first_runs, exchange.BLOCKS)
-    for level in range(1, levels + 1):
-        merge = partial(sort.merge, level)
-        blocks = exchange.reduce_buckets(blocks, sort.buckets, merge, exchange.BLOCKS)
-    spans = exchange.reduce_buckets(
-        blocks, sort.span_buckets, _spans_by_document, f"doc_id long, spans {_SPANS}"
-    )
+    for hops_made in range(1, routing.hops + 1):
+        blocks = routing.each_bucket(blocks, partial(sort.merge, hops_made))
+    schema = f"doc_id long, spans {_SPANS}"
+    spans = span_routing.deliver(blocks, itemgetter(0), _spans_by_document, schema)
     return materialize_and_release(spans, "repeated-spans")
 
 
@@ -148,61 +139,51 @@ def _combined_suffixes(
 
 @dataclass(frozen=True)
 class _SuffixSort:
-    """The tasks of the sort. Level i sets digit i of a suffix's bucket number from its route.
+    """The tasks of the sort.
 
     A block holds a front-coded run, preceded by some of the spans that are already settled.
     """
 
     length: int
-    levels: int
-    fan_out: int
+    routing: Routing
+    span_routing: Routing
     crowded: np.ndarray
 
-    @property
-    def buckets(self) -> int:
-        return self.fan_out**self.levels
-
-    @property
-    def span_buckets(self) -> int:
-        return math.ceil(self.buckets / 4)
-
     def first_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found, spans in _combined_suffixes(batches, self.length, self.crowded):
-            origin = mix(found.doc[:1]) + found.position[:1].astype(np.uint64)
-            yield self._deal(0, exchange.bucket_of(origin, self.buckets).item(), found, spans)
+            yield self._deal(0, self.routing.origin(found.doc + found.position), found, spans)
 
-    def merge(self, level: int, bucket: int, blocks: Iterator[list[np.ndarray]]) -> pa.RecordBatch:
+    def merge(self, hop: int, bucket: int, blocks: Iterator[list[np.ndarray]]) -> pa.RecordBatch:
+        """Merge a bucket's runs, and send on finer runs or, after the last hop, the repeats."""
         columns = exchange.joined([*block, [len(block[-1])]] for block in blocks)
         spans, run_offsets = Spans(*columns[:3]), offsets_of(columns[-1])
         found, shared = suffixes.decoded(columns[3:-1], self.length)
         del columns
+        arrived = hop == self.routing.hops
         if len(shared):
             order, common = merge_runs(found.after, shared, run_offsets)
-            if level < self.levels:
-                found, settled = suffixes.combined(found.take(order))
-            else:
+            if arrived:
                 settled = suffixes.repeats(found, order, common)
+            else:
+                found, settled = suffixes.combined(found.take(order))
             spans = Spans(*exchange.joined([spans, settled]))
-        if level < self.levels:
-            return self._deal(level, bucket, found, spans)
-        spans = spans.merged()
-        return exchange.deal(exchange.bucket_of(spans.doc, self.span_buckets), spans)
-
-    def _deal(self, level: int, bucket: int, found: Suffixes, spans: Spans) -> pa.RecordBatch:
-        unit = self.fan_out**level
-
-        def by_digit(keys: np.ndarray) -> dict[int, np.ndarray]:
-            return rows_by_key(exchange.bucket_of(keys, self.buckets) // unit % self.fan_out)
+        if not arrived:
+            return self._deal(hop, bucket, found, spans)
+        spans, origin = spans.merged(), bucket % self.span_routing.buckets
+        return exchange.deal(self.span_routing.targets(0, origin, spans.doc), spans)
 
+    def _deal(self, hop: int, bucket: int, found: Suffixes, spans: Spans) -> pa.RecordBatch:
         spans = spans.merged()
-        runs, settled = by_digit(found.routes()), by_digit(spans.doc)
+        runs, settled = (
+            rows_by_key(self.routing.targets(hop, bucket, keys))
+            for keys in (found.routes(), spans.doc)
+        )
         nothing, blocks = np.empty(0, np.int64), {}
-        for digit in sorted(runs.keys() | settled.keys()):
-            run = found.take(runs.get(digit, nothing))
-            if level == 0:
+        for target in sorted(runs.keys() | settled.keys()):
+            run = found.take(runs.get(target, nothing))
+            if hop == 0:
                 run = run.take(np.argsort(as_strings(run.after)))
-            passengers = [column[settled.get(digit, nothing)] for column in spans]
-            target = bucket + (digit - bucket // unit % self.fan_out) * unit
+            passengers = [column[settled.get(target, nothing)] for column in spans]
             blocks[target] = exchange.pack([*passengers, *suffixes.front_coded(run)])
         return exchange.block_rows(blocks)
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from creditloom.llm import frames, jaccard_join, shingle_counts
+from creditloom.llm import exchange, frames, jaccard_join, shingle_counts
 from creditloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import documents, edited, jaccard_classes, prose
 
@@ -50,6 +50,14 @@ def test_paged_groups_sampled_ranks_and_salted_joins_lose_no_link(spark, monkeyp
     assert classes(documents(spark, texts), 4, 0.85) == jaccard_classes(texts, 4, 0.85)
 
 
+def test_a_census_of_several_hops_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(shingle_counts, "BUCKET_BYTES", 20_000)
+    texts = related_texts(1)
+    assert exchange.Routing.for_texts(documents(spark, texts), 20_000).hops > 1
+    assert classes(documents(spark, texts)) == jaccard_classes(texts, 5, 0.8)
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     rng = random.Random(0)
     opening, ending = prose(rng, 60_000), prose(rng, 60_000)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creditloom.llm import queries, suffix_dedup
+from creditloom.llm import exchange, queries, suffix_dedup
 from creditloom.llm.kernels.arrays import offsets_of
 from creditloom.llm.kernels.loser_tree import as_strings, merge_runs
 from creditloom.llm.kernels.suffixes import common_prefixes
@@ -57,8 +57,9 @@ def test_spans_agree_with_brute_force(spark, length):
     assert removed(documents(spark, texts), length) == without_repeats(texts, length)
 
 
-def test_several_levels_and_crowded_seeds_change_nothing(spark, monkeypatch):
-    small = {"MAX_FAN_OUT": 3, "BUCKET_BYTES": 10_000, "RUN_SUFFIXES": 500, "CROWD_SIZE": 3}
+def test_several_hops_and_crowded_seeds_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", 3)
+    small = {"BUCKET_BYTES": 10_000, "RUN_SUFFIXES": 500, "CROWD_SIZE": 3}
     for name, value in (small | {"CROWD_SAMPLE": 1.0}).items():
         monkeypatch.setattr(suffix_dedup, name, value)
     texts = tangled_texts(1)
