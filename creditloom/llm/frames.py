@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.runtime import local_table, materialize
@@ -15,10 +15,14 @@ SALTS = 1024
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def valid_text() -> Column:
+    """The column ``text``, with null as empty and invalid UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` alone. A null text becomes empty; invalid UTF-8 becomes U+FFFD."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    """``doc_id`` and :func:`valid_text` alone."""
+    return docs.select(F.col("doc_id").cast("long"), valid_text())
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from creditloom.errors import TooLargeError
 from creditloom.llm import exchange
-from creditloom.llm.frames import one_per_id, spread, texts_of
+from creditloom.llm.frames import one_per_id, spread, texts_of, valid_text
 from creditloom.llm.kernels.arrays import (
     changes,
     flat_bytes,
@@ -112,15 +112,15 @@ class ToxicityModel:
         weights = 1 / (np.sqrt(np.maximum(2 - 2 * cosines, 0)) + _LEAST_DISTANCE)
         return (weights * self.toxic[slots]).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-300)
 
-    def score(self, batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        vectors = self.space.vectors(batch["text"])
-        slots, cosines = self.index.nearest(vectors, self.settings.neighbours)
+    def judge(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """The ``score`` and the ``evidence`` of each text."""
+        slots, cosines = self.index.nearest(self.space.vectors(texts), self.settings.neighbours)
         scores = _sigmoid(self.slope * self.votes(slots, cosines) + self.intercept)
         slots, cosines = slots[:, : self.settings.evidence], cosines[:, : self.settings.evidence]
         fields = self.ids[slots].ravel(), self.toxic[slots].ravel(), cosines.ravel()
         examples = pa.StructArray.from_arrays(fields, ["example_id", "toxic", "cosine"])
         evidence = list_column(examples, np.full(len(slots), slots.shape[1]))
-        return {"doc_id": batch["doc_id"], "score": scores, "evidence": evidence}
+        return {"score": pa.array(scores), "evidence": evidence}
 
 
 def fit_toxicity(
@@ -165,14 +165,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     does. Without any toxic example all scores are 0. Rows with repeated or null ids are scored like
     any other.
     """
-    return _map_texts(spread(texts_of(docs)), model.score, _SCORES)
+
+    def scores(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        return {"doc_id": batch["doc_id"], **model.judge(batch["text"])}
+
+    return _map_texts(spread(texts_of(docs)), scores, _SCORES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
-    """The documents, in all their columns, whose id no row scoring ``cutoff`` or more has."""
-    rejected = score_toxicity(docs, model).where(F.col("score") >= cutoff)
-    rejected = checkpoint(rejected.select(F.col("doc_id").alias("rejected")))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected"]), "left_anti")
+    """The rows, in all their columns, that score below ``cutoff``; see :func:`score_toxicity`.
+
+    Each row is judged in the task that reads it, so no text has to be joined back to its score.
+    """
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batches = text_batches([pa.record_batch({"text": texts})])
+        scores = [model.judge(batch["text"])["score"] for batch in batches]
+        return pa.chunked_array(scores, pa.float64()).combine_chunks()
+
+    return docs.where(score(valid_text()) < cutoff)
 
 
 def _map_texts(

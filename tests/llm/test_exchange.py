@@ -28,9 +28,9 @@ def test_every_key_reaches_its_bucket_through_few_targets_per_hop(wanted):
     np.testing.assert_array_equal(places, exchange.bucket_of(keys, routing.buckets))
 
 
-def test_a_hop_is_a_single_shuffle(spark):
+def test_a_hop_is_a_single_shuffle(spark, capsys):
     blocks = local_table(spark, [(0, exchange.pack([np.arange(9)]))], exchange.BLOCKS)
-    delivered = Routing(hops=2, fan_out=3).deliver(
+    Routing(hops=2, fan_out=3).deliver(
         blocks, itemgetter(0), lambda bucket, _: pa.record_batch({"n": [bucket]}), "n long"
-    )
-    assert delivered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    ).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2

@@ -85,6 +85,12 @@ def test_only_toxic_rows_are_dropped(spark, model):
     )
 
 
+def test_filtering_shuffles_no_text(spark, sample_dir, model, capsys):
+    drop_toxic(read_table(spark, sample_dir, "documents"), model).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize(("texts", "known"), [({}, []), ({1: "ka", 2: "lo"}, [(1, 0)])])
 def test_without_toxic_examples_all_scores_are_zero(spark, texts, known):
     docs = documents(spark, texts)
