@@ -88,5 +88,9 @@ def test_name_catalog_marks_clashes_and_gives_the_names_in_use(spark, roughened_
 
 def test_a_vocabulary_too_wide_for_a_schema_is_refused(spark):
     values = categories.category_values({"t": spark.range(11).selectExpr("STRING(id) AS s")}, {})
-    with pytest.raises(TooLargeError, match="more than 10 category values"):
-        categories.fit_vocabulary(values, bound=10)
+    spark.conf.set(categories.MAX_CATEGORIES_SETTING, 10)
+    try:
+        with pytest.raises(TooLargeError, match="more than 10 category values"):
+            categories.fit_vocabulary(values)
+    finally:
+        spark.conf.unset(categories.MAX_CATEGORIES_SETTING)
