@@ -42,6 +42,9 @@ MAX_CROWDED_SEEDS = 1_000_000
 
 _SPANS = "array<struct<start: int, end: int>>"
 
+# What a cut leaves of a UTF-8 character: its last bytes at the start, or its first ones at the end.
+_CUT_CHARACTER = r"^[\x80-\xBF]+|([\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
+
 
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id, spans`` for each document that repeats a passage of one with a smaller id.
@@ -77,18 +80,20 @@ def strip_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = one_per_id(docs)
     marked = docs.select("doc_id", F.struct("*").alias("row"))
     marked = marked.join(_repeated_spans(texts_of(docs), length), "doc_id", "left")
-
-    def whole_characters(piece: Column) -> Column:
-        mended = F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}"))
-        return F.when(F.is_valid_utf8(piece), piece).otherwise(mended)
-
     pieces = _between(F.make_valid_utf8("row.text"), F.col("spans"))
-    rest = F.array_join(F.transform(pieces, whole_characters), "")
+    rest = F.array_join(F.transform(pieces, _whole_characters), "")
     shortened = F.filter(F.array(F.col("row").withField("text", rest)), lambda row: row.text != "")
     remaining = F.when(F.col("spans").isNull(), F.array("row")).otherwise(shortened)
     return marked.select(F.inline(remaining))
 
 
+def _whole_characters(piece: Column) -> Column:
+    """A piece of valid text without the characters that were cut in two at its ends."""
+    bytewise = F.decode(piece.cast("binary"), "ISO-8859-1")
+    trimmed = F.encode(F.regexp_replace(bytewise, _CUT_CHARACTER, ""), "ISO-8859-1")
+    return F.when(F.is_valid_utf8(piece), piece).otherwise(trimmed.cast("string"))
+
+
 def _between(text: Column, spans: Column) -> Column:
     """The pieces of a text before, between and after its spans."""
     starts = F.array_prepend(spans["end"], 0)

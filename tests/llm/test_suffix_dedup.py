@@ -88,6 +88,19 @@ def test_stripping_keeps_columns_and_whole_characters(spark):
     }
 
 
+def test_stripping_takes_only_the_characters_that_a_span_touches(spark):
+    # Made-up texts of characters that share first or last bytes, U+FFFD among them.
+    rng, letters = random.Random(0), "a\néèĩ€₭ガ😀😁𐘀\N{REPLACEMENT CHARACTER}"
+    texts = {doc: "".join(rng.choices(letters, k=40)) for doc in range(40)}
+    expected = {}
+    for doc, (spans, _) in without_repeats(texts, 9).items():
+        owners = [no for no, letter in enumerate(texts[doc]) for _ in letter.encode()]
+        touched = {no for start, end in spans for no in owners[start:end]}
+        expected[doc] = "".join(letter for no, letter in enumerate(texts[doc]) if no not in touched)
+    stripped = strip_repeats(documents(spark, texts), 9)
+    assert dict(stripped.select("doc_id", "text").collect()) == expected
+
+
 def test_the_query_digests_every_document(spark, sample_dir):
     texts = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     expected = [
