@@ -1,36 +1,39 @@
 """CSV files from many senders, each read by its own header, with every record accounted for.
 
-A scan of the raw lines finds each file's header and whether it can be split between tasks. Files
-with equally many columns are then parsed together by Spark's CSV reader, and a small table tells
-where each file keeps the wanted columns. No record is shuffled.
+A scan of the raw lines finds each file's header and whether it can be split between tasks. That
+gives a table which tells where each file keeps the wanted columns. Spark's CSV reader then parses
+the files by position, in one scan for those that can be split and one for the others, and the
+records are joined with that table. Nothing is collected per file.
 """
 
 import csv
 import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from posixpath import basename
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions import sql
+from creditloom.operators.ordering import number_rows
 from creditloom.operators.reshape import union_all
-from creditloom.runtime import collect_bounded, local_table, materialize
+from creditloom.runtime import local_table, materialize
 from creditloom.sources import folders
-from creditloom.sources.csv_files import SURPLUS, csv_texts, ends_inside_quotes, typed
+from creditloom.sources.csv_files import SURPLUS, csv_texts, ends_inside_quotes, field_count, typed
 
+# The files of one streamed batch. Up to this many, tables with a row per file are broadcast.
 MAX_FILES = 50_000
 
 FILE_NAME, FILE_NO, RECORD_NO, ABSENT = "file_name", "_file_no", "_record_no", "_absent"
 
 # A first line is read as a header up to this length, which the csv module can always parse.
 _MAX_HEADER_CHARS = 131_072
-_LAYOUTS = (
-    f"_uri string, {FILE_NAME} string, {FILE_NO} long, {ABSENT} array<string>, _places array<int>"
+_LAYOUT = f"{FILE_NAME} string, {ABSENT} array<string>, _places array<int>, _width int"
+_RECORDS = (
+    "_uri string, _line_breaks boolean, _block long, _read_no long, _count int, "
+    "_fields array<string>"
 )
-_RECORDS = f"_uri string, _block long, _read_no long, {SURPLUS} boolean, _fields array<string>"
 
 
 def csv_records(
@@ -41,27 +44,31 @@ def csv_records(
     The columns of ``types`` are found by name, ignoring case, and are null where a value is missing
     or does not fit. With them come ``FILE_NAME`` (relative to the folder), ``FILE_NO`` (from 1, by
     name), ``RECORD_NO`` (from 1 in each file), ``ABSENT`` (the columns that the header lacks) and
-    ``SURPLUS``. More than ``MAX_FILES`` files at once are an error.
+    ``SURPLUS``.
     """
+    sources = list(map(_literal, paths or [folder]))
     root = folders.absolute_path(spark, folder)
-    layouts, alike = [], defaultdict(list)
-    for file_no, (uri, line, line_breaks) in enumerate(_first_lines(spark, paths or [folder]), 1):
-        header = [name.lower() for name in next(csv.reader([line]))]
-        place_of = {name: place for place, name in reversed(list(enumerate(header)))}
-        places = [place_of.get(name.lower()) for name in types]
-        absent = [name for name, place in zip(types, places) if place is None]
-        path = unquote(urlparse(uri).path)
-        name = basename(path) if path == root else path.removeprefix(f"{root}/")
-        layouts.append((uri, name, file_no, absent, places))
-        alike[len(header), line_breaks].append(_literal(unquote(uri)))
+    layouts = _layouts(_first_lines(spark, sources), root, list(types))
+    # Records are cheapest to parse at their own width, so a scan takes the most common one.
+    kinds = layouts.groupBy("_line_breaks").agg(
+        F.count("*").alias("files"),
+        F.greatest(F.mode("_width"), F.max(F.array_max("_places")) + 1).alias("width"),
+        F.min("_size").alias("smallest"),
+        F.max("_size").alias("largest"),
+    )
+    kinds = kinds.collect()
+
+    def per_file(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if sum(kind.files for kind in kinds) <= MAX_FILES else table
 
-    scans = [_scan(spark, own, *shape) for shape, own in alike.items()]
+    scans = [_scan(spark, sources, kind) for kind in kinds]
     records = union_all([local_table(spark, [], _RECORDS), *scans])
-    texts = records.join(F.broadcast(local_table(spark, layouts, _LAYOUTS)), "_uri").selectExpr(
-        *(FILE_NAME, FILE_NO, ABSENT, SURPLUS, "_block", "_read_no"),
+    files = per_file(number_rows(layouts, [], ["_uri"], FILE_NO))
+    texts = records.join(files, ["_uri", "_line_breaks"]).selectExpr(
+        *(FILE_NAME, FILE_NO, ABSENT, f"_count > _width AS {SURPLUS}", "_block", "_read_no"),
         *[f"get(_fields, _places[{no}]) AS {sql.identifier(c)}" for no, c in enumerate(types)],
     )
-    return _numbered(materialize(typed(texts, dict(types), strict=False), "records"))
+    return _numbered(materialize(typed(texts, dict(types), strict=False), "records"), per_file)
 
 
 def _literal(path: str) -> str:
@@ -69,38 +76,59 @@ def _literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _first_lines(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str, bool]]:
-    lines = spark.read.text(list(map(_literal, paths)), recursiveFileLookup=True).selectExpr(
+def _first_lines(spark: SparkSession, sources: list[str]) -> DataFrame:
+    lines = spark.read.text(sources, recursiveFileLookup=True).selectExpr(
         "value",
-        "_metadata.file_path AS uri",
+        "_metadata.file_path AS _uri",
+        "_metadata.file_size AS _size",
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
     )
     first = F.min_by("value", F.when(F.trim("value") != "", F.col("place")))
-    files = lines.groupBy("uri").agg(
+    files = lines.groupBy("_uri", "_size").agg(
         F.make_valid_utf8(first).substr(1, _MAX_HEADER_CHARS).alias("line"),
-        F.bool_or(ends_inside_quotes("value")).alias("line_breaks"),
+        F.bool_or(ends_inside_quotes("value")).alias("_line_breaks"),
     )
-    return sorted(collect_bounded(files.dropna(), MAX_FILES, "files to read at once"))
+    return files.dropna()
 
 
-def _scan(spark: SparkSession, paths: list[str], width: int, line_breaks: bool) -> DataFrame:
-    names = [f"_{place}" for place in range(width)]
-    return csv_texts(spark, paths, names, line_breaks).selectExpr(
-        "_metadata.file_path AS _uri",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _read_no",
-        SURPLUS,
-        f"{sql.array(names, 'STRING')} AS _fields",
+def _layouts(first_lines: DataFrame, root: str, wanted: Sequence[str]) -> DataFrame:
+    """Each file's name, its number of columns and the places of the wanted ones."""
+
+    @F.udf(returnType=_LAYOUT, useArrow=False)
+    def layout(uri: str, line: str) -> tuple:
+        header = [name.lower() for name in next(csv.reader([line]))]
+        place_of = {name: place for place, name in reversed(list(enumerate(header)))}
+        places = [place_of.get(name.lower()) for name in wanted]
+        absent = [name for name, place in zip(wanted, places) if place is None]
+        path = unquote(urlparse(uri).path)
+        name = basename(path) if path == root else path.removeprefix(f"{root}/")
+        return name, absent, places, len(header)
+
+    files = first_lines.withColumn("layout", layout("_uri", "line"))
+    return materialize(files.select("_uri", "_size", "_line_breaks", "layout.*"), "layouts")
+
+
+def _scan(spark: SparkSession, sources: list[str], kind: Row) -> DataFrame:
+    """The records of all files of a kind, and of others of such a size, which the join drops."""
+    names, line_breaks = [f"_{place}" for place in range(kind.width)], kind["_line_breaks"]
+    texts = csv_texts(spark, sources, names, line_breaks, recursiveFileLookup=True)
+    return texts.where(F.col("_metadata.file_size").between(kind.smallest, kind.largest)).select(
+        F.col("_metadata.file_path").alias("_uri"),
+        F.lit(line_breaks).alias("_line_breaks"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_read_no"),
+        field_count(names).alias("_count"),
+        F.expr(sql.array(names, "STRING")).alias("_fields"),
     )
 
 
-def _numbered(records: DataFrame) -> DataFrame:
+def _numbered(records: DataFrame, per_file: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A task numbers a block of a file without gaps, so one offset per block places its records."""
     blocks = records.groupBy(FILE_NO, "_block").agg(
         F.max("_read_no").alias("last"), F.count("*").alias("size")
     )
     reached = F.sum("size").over(Window.partitionBy(FILE_NO).orderBy("_block"))
     offsets = blocks.select(FILE_NO, "_block", (reached - F.col("last")).alias(RECORD_NO))
-    placed = records.join(F.broadcast(offsets), [FILE_NO, "_block"])
+    placed = records.join(per_file(offsets), [FILE_NO, "_block"])
     numbered = placed.withColumn(RECORD_NO, F.col(RECORD_NO) + F.col("_read_no"))
     return numbered.drop("_block", "_read_no")

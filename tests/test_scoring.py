@@ -9,6 +9,8 @@ from creditloom.plans.applicant_model import ApplicantModel
 from creditloom.plans.features import feature_table, history_of
 from creditloom.queries import streams
 from creditloom.queries.scoring import backtest_saved_models, score_new_applicants, score_uploads
+from creditloom.sources.csv_files import SURPLUS
+from creditloom.sources.csv_records import ABSENT, FILE_NAME, FILE_NO, RECORD_NO, csv_records
 from creditloom.sources.tables import read_table, read_tables
 from tests import brute_force, lender
 
@@ -67,6 +69,34 @@ def test_all_records_of_irregular_files_are_accounted_for(spark, sample_dir, sco
     assert len(verdicts.merge(scored)) == len(verdicts) == verdicts.row_id.nunique() == 11
 
 
+def test_a_folder_may_hold_more_files_than_are_broadcast(
+    spark, as_on_a_cluster, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("creditloom.sources.csv_records.MAX_FILES", 2)
+    # Made-up files of unlike widths and sizes; the second record of each has a surplus field.
+    files = {
+        "a.csv": "x\n1\n2,0\n",
+        "b.csv": 'note,X\n"two,\nlines",3\n"",4,0\n',
+        "c.csv": "y,x,a long name,another long name\n0,5,0,0\n0,6,0,0,0\n0\n",
+        "d.csv": "y\n7\n8,\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    records = csv_records(spark, str(tmp_path), {"x": "double"})
+    found = records.select(FILE_NAME, FILE_NO, RECORD_NO, "x", SURPLUS, ABSENT).collect()
+    assert sorted(found) == [
+        ("a.csv", 1, 1, 1.0, False, []),
+        ("a.csv", 1, 2, 2.0, True, []),
+        ("b.csv", 2, 1, 3.0, False, []),
+        ("b.csv", 2, 2, 4.0, True, []),
+        ("c.csv", 3, 1, 5.0, False, []),
+        ("c.csv", 3, 2, 6.0, True, []),
+        ("c.csv", 3, 3, None, False, []),
+        ("d.csv", 4, 1, None, False, ["x"]),
+        ("d.csv", 4, 2, None, True, ["x"]),
+    ]
+
+
 def test_records_keep_their_numbers_when_tasks_share_a_file(
     spark, configure, sample_dir, scorable, tmp_path
 ):
