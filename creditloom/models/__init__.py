@@ -1 +1 @@
-"""Classifiers fitted with MLlib, with their calibration, tuning and storage."""
+"""Classifiers fitted on Spark, with their calibration, tuning and storage."""

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 
 import pytest
@@ -56,6 +57,15 @@ def configure(spark: SparkSession) -> Iterator:
         spark.conf.set(setting, value)
 
 
+@pytest.fixture
+def jobs_so_far(spark: SparkSession) -> Iterator:
+    """Count the Spark jobs that a test has started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture
 def as_on_a_cluster(configure) -> None:
     """Keep small data in many partitions and join by shuffling, as large data would be."""

@@ -10,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from creditloom.models.boosting import BoostingSettings, boosted_fit, stopping_point
-from creditloom.models.forest import ForestGrid, forest_fit
+from creditloom.models.forest import ForestGrid, bootstrap, forest_fit
 from creditloom.models.logistic import logistic_fit
 from creditloom.models.matrix import Matrix
 from creditloom.models.trees import Trees
@@ -153,6 +153,18 @@ def test_each_boosted_tree_takes_a_newton_step_after_all_earlier_ones(rows, matr
     assert sum(counts.values()) == model.trees[: model.best_round].splits.sum()
 
 
+def test_a_boosting_round_costs_one_job_per_level(spark, rows, jobs_so_far, monkeypatch):
+    monkeypatch.setattr("creditloom.models.matrix._MIN_CELLS_PER_TASK", 2000)
+    monkeypatch.setattr("creditloom.models.boosting.CELLS_PER_BLOCK", 0)
+    matrix = Matrix.lay_out(spark.createDataFrame(rows), "id", "y", FEATURES)
+    jobs = [jobs_so_far()]
+    for rounds in (1, 9):
+        boosted_fit(matrix, matrix, BoostingSettings(max_rounds=rounds, max_depth=2))
+        jobs.append(jobs_so_far())
+    short, long = np.diff(jobs)
+    assert round((long - short) / 8) == 2
+
+
 def test_boosting_stops_a_fixed_patience_after_its_best():
     settings = BoostingSettings(patience=2, max_rounds=6)
     assert stopping_point([], settings) == (1, 3)
