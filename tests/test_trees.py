@@ -165,6 +165,25 @@ def test_a_boosting_round_costs_one_job_per_level(spark, rows, jobs_so_far, monk
     assert round((long - short) / 8) == 2
 
 
+def test_boosting_gives_the_same_trees_however_many_tasks_sum(spark, rows, monkeypatch):
+    monkeypatch.setattr("creditloom.models.matrix._MIN_CELLS_PER_TASK", 1200)
+    monkeypatch.setattr("creditloom.models.boosting._TREES_PER_CACHE", 2)
+    monkeypatch.setattr("creditloom.models.matrix._MAX_SMALL_ROWS", 0)
+    matrix = Matrix.lay_out(spark.createDataFrame(rows), "id", "y", FEATURES)
+    settings = BoostingSettings(
+        max_rounds=5, max_depth=4, max_leaves=9, min_leaf_rows=30, feature_share=0.6
+    )
+    alone = boosted_fit(matrix, matrix, settings)
+    monkeypatch.setattr("creditloom.models.boosting.CELLS_PER_BLOCK", 0)
+    shared = boosted_fit(matrix, matrix, settings)
+    np.testing.assert_array_equal(shared.trees.nodes, alone.trees.nodes)
+    assert shared.split_counts() == alone.split_counts()
+    for tree, splits in zip(shared.trees.nodes, shared.trees.splits):
+        sizes = np.unique_counts(leaves(tree, rows)).counts
+        assert 1 < len(sizes) <= 9 and sizes.min() >= 30
+        assert len(set(tree["feature"][splits])) <= 2
+
+
 def test_boosting_stops_a_fixed_patience_after_its_best():
     settings = BoostingSettings(patience=2, max_rounds=6)
     assert stopping_point([], settings) == (1, 3)
