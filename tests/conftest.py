@@ -3,6 +3,7 @@ import uuid
 from collections.abc import Iterator
 
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import SparkSession
 
 from creditloom.session import get_session
@@ -71,3 +72,13 @@ def as_on_a_cluster(configure) -> None:
     """Keep small data in many partitions and join by shuffling, as large data would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fit small matrices as large ones: in many blocks and tasks, and never row by row."""
+    monkeypatch.setattr(Estimator, "fit", lambda *_: pytest.fail("fitted row by row"))
+    monkeypatch.setattr("creditloom.models.matrix._MAX_SMALL_ROWS", 0)
+    monkeypatch.setattr("creditloom.models.matrix._MIN_CELLS_PER_TASK", 500)
+    monkeypatch.setattr("creditloom.models.matrix._SPREAD_TASKS", 2)
+    monkeypatch.setattr("creditloom.models.blocks._ROWS_PER_BLOCK", 400)

@@ -191,3 +191,49 @@ def test_boosting_stops_a_fixed_patience_after_its_best():
     assert stopping_point([0.6, 0.5, 0.7], settings) == (3, 5)
     assert stopping_point([0.6, 0.5, 0.5, 0.9], settings) == (1, 3)
     assert stopping_point([0.6, 0.5, 0.7], replace(settings, max_rounds=4)) == (3, 4)
+
+
+def test_a_large_forest_makes_the_best_gini_splits(spark, rows, as_if_large):
+    # Of two features both are tried at each split, and binning leaves out no threshold.
+    coarse = rows.assign(**{name: rows[name].round() + 0.0 for name in FEATURES})
+    matrix = Matrix.lay_out(spark.createDataFrame(coarse), "id", "y", FEATURES[:2])
+    [tree] = forest_fit(matrix, 1, 3).nodes
+    values, labels = coarse[FEATURES[:2]].to_numpy().T, coarse.y.to_numpy()
+    hashes = matrix.rows.orderBy("id").select(F.xxhash64("id")).toArrow()[0].to_numpy()
+    draws = bootstrap(ForestGrid.seed, 0)(hashes.view("u8"))
+    assert (draws.mean(), draws.var()) == pytest.approx((1, 1), abs=0.15)
+    weights = draws * brute_force.balanced_weights(labels)
+
+    def share(own: np.ndarray) -> float:
+        return np.average(labels[own], weights=weights[own])
+
+    def impurity(own: np.ndarray, low: np.ndarray) -> float:
+        sides = (own & low, own & ~low)
+        return sum(weights[side].sum() * share(side) * (1 - share(side)) for side in sides)
+
+    def check(node: np.void, own: np.ndarray, depth: int) -> None:
+        assert node["value"] == pytest.approx(share(own))
+        offers = [impurity(own, x <= cut) for x in values for cut in np.unique(x[own])[:-1]]
+        if node["feature"] < 0:
+            assert depth == 3 or share(own) in (0, 1) or not offers
+            return
+        low = values[node["feature"]] <= node["threshold"]
+        assert impurity(own, low) == pytest.approx(min(offers))
+        check(tree[node["low"]], own & low, depth + 1)
+        check(tree[node["high"]], own & ~low, depth + 1)
+
+    check(tree[0], draws > 0, 0)
+
+
+def test_a_large_forest_has_unlike_trees_whatever_the_cores(spark, rows, as_if_large, monkeypatch):
+    matrix = Matrix.lay_out(spark.createDataFrame(rows), "id", "y", FEATURES)
+    grid = ForestGrid(sizes=(3, 30), depths=(2, 3))
+    forests, neutral = grid.fit([matrix, matrix.where(F.col("y") == 0)])
+    assert [(len(forest), forest.depths().max()) for forest in forests] == grid.settings
+    assert (neutral[-1].nodes["value"] == 0.5).all()
+    roots = forests[-1].nodes["value"][:, 0]
+    assert len(set(roots)) == 30 and roots.mean() == pytest.approx(0.5, abs=0.01)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr("creditloom.models.forest._MAX_COUNTS_PER_TASK", 10_000)
+    np.testing.assert_array_equal(grid.fit([matrix])[0][-1].nodes, forests[-1].nodes)
