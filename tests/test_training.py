@@ -198,3 +198,9 @@ def test_the_forest_winner_comes_close_to_the_true_formula(spark, lender_dir, la
 def test_the_first_of_equally_good_settings_wins():
     assert best_index([0.6, 0.7, 0.7]) == 1
     assert best_index([None, None]) == 0
+
+
+def test_a_large_penalty_path_reaches_every_minimum(
+    spark, lender_dir, numbers_and_labels, as_if_large
+):
+    test_the_penalty_path_reaches_every_minimum(spark, lender_dir, numbers_and_labels)
