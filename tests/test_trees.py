@@ -155,7 +155,7 @@ def test_each_boosted_tree_takes_a_newton_step_after_all_earlier_ones(rows, matr
 
 def test_a_boosting_round_costs_one_job_per_level(spark, rows, jobs_so_far, monkeypatch):
     monkeypatch.setattr("creditloom.models.matrix._MIN_CELLS_PER_TASK", 2000)
-    monkeypatch.setattr("creditloom.models.boosting.CELLS_PER_BLOCK", 0)
+    monkeypatch.setattr("creditloom.models.matrix._MAX_SMALL_ROWS", 0)
     matrix = Matrix.lay_out(spark.createDataFrame(rows), "id", "y", FEATURES)
     jobs = [jobs_so_far()]
     for rounds in (1, 9):
@@ -173,15 +173,16 @@ def test_boosting_gives_the_same_trees_however_many_tasks_sum(spark, rows, monke
     settings = BoostingSettings(
         max_rounds=5, max_depth=4, max_leaves=9, min_leaf_rows=30, feature_share=0.6
     )
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     alone = boosted_fit(matrix, matrix, settings)
-    monkeypatch.setattr("creditloom.models.boosting.CELLS_PER_BLOCK", 0)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
     shared = boosted_fit(matrix, matrix, settings)
     np.testing.assert_array_equal(shared.trees.nodes, alone.trees.nodes)
     assert shared.split_counts() == alone.split_counts()
     for tree, splits in zip(shared.trees.nodes, shared.trees.splits):
         sizes = np.unique_counts(leaves(tree, rows)).counts
         assert 1 < len(sizes) <= 9 and sizes.min() >= 30
-        assert len(set(tree["feature"][splits])) <= 2
+        assert splits.sum() == len(sizes) - 1
 
 
 def test_boosting_stops_a_fixed_patience_after_its_best():
@@ -237,3 +238,7 @@ def test_a_large_forest_has_unlike_trees_whatever_the_cores(spark, rows, as_if_l
     monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     monkeypatch.setattr("creditloom.models.forest._MAX_COUNTS_PER_TASK", 10_000)
     np.testing.assert_array_equal(grid.fit([matrix])[0][-1].nodes, forests[-1].nodes)
+
+
+def test_large_boosted_trees_split_best_on_their_own_gradients(spark, rows, as_if_large):
+    test_each_boosted_tree_splits_best_on_its_own_gradient(spark, rows)
