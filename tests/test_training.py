@@ -204,3 +204,7 @@ def test_a_large_penalty_path_reaches_every_minimum(
     spark, lender_dir, numbers_and_labels, as_if_large
 ):
     test_the_penalty_path_reaches_every_minimum(spark, lender_dir, numbers_and_labels)
+
+
+def test_large_folds_are_cross_validated(spark, lender_dir, as_if_large):
+    test_cross_validation_scores_both_families_on_the_same_folds(spark, lender_dir)
