@@ -178,3 +178,7 @@ def test_new_applicants_get_calibrated_probabilities(spark, lender_dir):
     assert scores.probability.mean() == pytest.approx(default_rate, abs=0.05)
     rows = scores.merge(lender.read(lender_dir, NEW_TABLE))
     assert rows.probability.between(0, 1).all() and rows.probability.corr(rows.ext_score_1) > 0.6
+
+
+def test_a_reloaded_model_of_a_large_table_scores_alike(spark, lender_dir, tmp_path, as_if_large):
+    test_a_reloaded_model_scores_alike_whatever_other_rows_there_are(spark, lender_dir, tmp_path)
