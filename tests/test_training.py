@@ -208,3 +208,19 @@ def test_a_large_penalty_path_reaches_every_minimum(
 
 def test_large_folds_are_cross_validated(spark, lender_dir, as_if_large):
     test_cross_validation_scores_both_families_on_the_same_folds(spark, lender_dir)
+
+
+def test_a_large_logistic_fit_needs_few_passes(spark, as_if_large, jobs_so_far):
+    random = np.random.default_rng(7)
+    number, kind = random.normal(size=900), random.choice(4, 900, p=[0.6, 0.3, 0.08, 0.02])
+    # Indicators that add up to the intercept, a near copy and an empty column.
+    x = np.column_stack([np.eye(4)[kind], number, number + random.normal(0, 0.05, 900), 0 * kind])
+    labels = (random.random(900) < brute_force.sigmoid(number + kind - 2)).astype(int)
+    rows = pd.DataFrame(x).add_prefix("x")
+    df = spark.createDataFrame(rows.assign(id=rows.index, y=labels))
+    matrix = Matrix.lay_out(df, "id", "y", list(rows))
+    before = jobs_so_far()
+    [[model]] = LogisticGrid((1e-4,)).fit([matrix])
+    assert jobs_so_far() - before <= 12 and model.weights[-1] == 0
+    reached = brute_force.logistic_objective(x, labels, model.weights, model.intercept, 1e-4)
+    assert reached <= brute_force.least_logistic_objective(x, labels, 1e-4) + 1e-8
