@@ -83,7 +83,7 @@ def read_uploads(spark: SparkSession, path: str, features: Sequence[str]) -> Dat
 
 def _csv_uploads(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
     ids = dict.fromkeys([ROW_ID, UPLOAD_ID, KEY], "bigint")
-    records = _matrix_records(spark, path, features, extra=ids)
+    records = _without_shifted(csv_records(spark, path, _matrix_types(features, ids)), features)
     lacks = [set(absent) for [absent] in records.select(ABSENT).distinct().collect()]
     require_columns(set(features) - set.intersection(*lacks or [set()]), features, path)
     position = F.shiftleft(F.col(FILE_NO) - 1, 40) + F.col(RECORD_NO)
@@ -96,16 +96,12 @@ def _csv_uploads(spark: SparkSession, path: str, features: Sequence[str]) -> Dat
     )
 
 
-def _matrix_records(
-    spark: SparkSession,
-    folder: str,
-    features: Sequence[str],
-    paths: Sequence[str] | None = None,
-    extra: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """CSV records. Surplus fields may have shifted a record's features, so those are all null."""
-    types = {**(extra or {}), **dict.fromkeys(features, "double")}
-    records = csv_records(spark, folder, types, paths)
+def _matrix_types(features: Sequence[str], extra: Mapping[str, str] | None) -> dict[str, str]:
+    return {**(extra or {}), **dict.fromkeys(features, "double")}
+
+
+def _without_shifted(records: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Surplus fields may have shifted a CSV record's features, so those become all null."""
     return rewrite(records, {c: f"IF({SURPLUS}, NULL, {sql.identifier(c)})" for c in features})
 
 
@@ -122,8 +118,6 @@ def score_files(
     (more fields than the header), ``missing_value`` (a feature is no finite number) and ``scored``.
     ``extra`` names further columns to carry along, with their types.
     """
-    records = _matrix_records(spark, folder, forest.features, paths, extra)
-    scored = forest_scores(records, forest, [FILE_NAME, RECORD_NO, ABSENT, SURPLUS, *(extra or ())])
     needed = F.expr(sql.array(map(sql.string, forest.features), "STRING"))
     status = (
         F.when(F.arrays_overlap(ABSENT, needed), "absent_feature")
@@ -131,11 +125,17 @@ def score_files(
         .when(~F.col("usable"), "missing_value")
         .otherwise(SCORED)
     )
-    return scored.select(
+
+    def scores(records: DataFrame, position: Sequence[str]) -> DataFrame:
+        keep = [*position, FILE_NAME, ABSENT, SURPLUS, *(extra or ())]
+        scored = forest_scores(_without_shifted(records, forest.features), forest, keep)
+        return scored.withColumn("status", status).drop(ABSENT)
+
+    return csv_records(spark, folder, _matrix_types(forest.features, extra), paths, scores).select(
         FILE_NAME,
         F.col(RECORD_NO).alias("applicant_no"),
         *(extra or ()),
-        status.alias("status"),
+        "status",
         "missing_features",
         "probability",
         "predicted",

@@ -8,17 +8,20 @@ records are joined with that table. Nothing is collected per file.
 
 import csv
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from posixpath import basename
 from urllib.parse import unquote, urlparse
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions import sql
+from creditloom.functions import fields, sql
 from creditloom.operators.ordering import number_rows
 from creditloom.operators.reshape import union_all
-from creditloom.runtime import local_table, materialize
+from creditloom.runtime import local_table, materialize, ship_package
 from creditloom.sources import folders
 from creditloom.sources.csv_files import SURPLUS, csv_texts, ends_inside_quotes, field_count, typed
 
@@ -34,10 +37,15 @@ _RECORDS = (
     "_uri string, _line_breaks boolean, _block long, _read_no long, _count int, "
     "_fields array<string>"
 )
+_POSITION = (FILE_NO, "_block", "_read_no")
 
 
 def csv_records(
-    spark: SparkSession, folder: str, types: Mapping[str, str], paths: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    types: Mapping[str, str],
+    paths: Sequence[str] | None = None,
+    condense: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per record of the files under ``folder``, or of just the given ``paths`` in it.
 
@@ -45,7 +53,11 @@ def csv_records(
     or does not fit. With them come ``FILE_NAME`` (relative to the folder), ``FILE_NO`` (from 1, by
     name), ``RECORD_NO`` (from 1 in each file), ``ABSENT`` (the columns that the header lacks) and
     ``SURPLUS``.
+
+    Records are stored before they get their ``RECORD_NO``. To store less, ``condense(records,
+    keep)`` may turn each into one narrower row that still has the ``keep`` columns.
     """
+    ship_package(spark)
     sources = list(map(_literal, paths or [folder]))
     root = folders.absolute_path(spark, folder)
     layouts = _layouts(_first_lines(spark, sources), root, list(types))
@@ -64,11 +76,43 @@ def csv_records(
     scans = [_scan(spark, sources, kind) for kind in kinds]
     records = union_all([local_table(spark, [], _RECORDS), *scans])
     files = per_file(number_rows(layouts, [], ["_uri"], FILE_NO))
-    texts = records.join(files, ["_uri", "_line_breaks"]).selectExpr(
-        *(FILE_NAME, FILE_NO, ABSENT, f"_count > _width AS {SURPLUS}", "_block", "_read_no"),
-        *[f"get(_fields, _places[{no}]) AS {sql.identifier(c)}" for no, c in enumerate(types)],
+    rows = _wanted_columns(records.join(files, ["_uri", "_line_breaks"]), types)
+    if condense:
+        rows = condense(rows, _POSITION)
+    return _numbered(materialize(rows, "records"), per_file)
+
+
+def _wanted_columns(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Pick and convert the fields. Arrow parses all doubles at once, far faster than casts do."""
+    others = {name: data_type for name, data_type in types.items() if data_type != "double"}
+    doubles = [sql.identifier(name) for name in types if name not in others]
+    texts = {c: f"get(_fields, _places[{no}]) AS {sql.identifier(c)}" for no, c in enumerate(types)}
+    picked = records.selectExpr(
+        *(FILE_NAME, ABSENT, f"_count > _width AS {SURPLUS}", *_POSITION, "_fields", "_places"),
+        *map(texts.get, others),
     )
-    return _numbered(materialize(typed(texts, dict(types), strict=False), "records"), per_file)
+    if doubles:
+        picked = _with_doubles(picked, np.array([name not in others for name in types]))
+    rows = picked.selectExpr("*", *[f"get(_doubles, {no}) AS {c}" for no, c in enumerate(doubles)])
+    return typed(rows.drop("_fields", "_places", "_doubles"), others, strict=False)
+
+
+def _with_doubles(records: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """Replace the fields and their places by ``_doubles``, the values at the ``chosen`` places.
+
+    Spark would inline a UDF into every use of its result, and copy its arguments as often.
+    """
+    count, kept = int(chosen.sum()), records.drop("_fields", "_places")
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch["_places"].flatten().filter(np.tile(chosen, len(batch)))
+            firsts = batch["_fields"].offsets.to_numpy()[:-1].repeat(count)
+            values = fields.parsed_doubles(batch["_fields"].values.take(pc.add(places, firsts)))
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype="i4") * count, values)
+            yield batch.drop_columns(["_fields", "_places"]).append_column("_doubles", lists)
+
+    return records.mapInArrow(parse, f"{kept.schema.toDDL()}, _doubles array<double>")
 
 
 def _literal(path: str) -> str:
@@ -77,18 +121,30 @@ def _literal(path: str) -> str:
 
 
 def _first_lines(spark: SparkSession, sources: list[str]) -> DataFrame:
-    lines = spark.read.text(sources, recursiveFileLookup=True).selectExpr(
+    lines = spark.read.text(sources, recursiveFileLookup=True).where(F.trim("value") != "")
+    lines = lines.select(
         "value",
-        "_metadata.file_path AS _uri",
-        "_metadata.file_size AS _size",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        F.col("_metadata.file_path").alias("_uri"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_read_no"),
+        ends_inside_quotes("value").alias("_line_breaks"),
     )
-    first = F.min_by("value", F.when(F.trim("value") != "", F.col("place")))
-    files = lines.groupBy("_uri", "_size").agg(
+    # Spark sorts the rows of an aggregate over texts, so it must not see all lines.
+    telling = lines.mapInArrow(_run_starts, lines.schema)
+    first = F.min_by("value", F.struct("_block", "_read_no"))
+    return telling.groupBy("_uri", "_size").agg(
         F.make_valid_utf8(first).substr(1, _MAX_HEADER_CHARS).alias("line"),
-        F.bool_or(ends_inside_quotes("value")).alias("_line_breaks"),
+        F.bool_or("_line_breaks").alias("_line_breaks"),
     )
-    return files.dropna()
+
+
+def _run_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop each line that is like the one before in file, block and open quotes."""
+    for lines in batches:
+        marks = lines.select(["_uri", "_block", "_line_breaks"]).columns
+        file, block, quotes = (pc.not_equal(own[1:], own[:-1]) for own in marks)
+        yield pa.concat_batches([lines[:1], lines[1:].filter(pc.or_(pc.or_(file, block), quotes))])
 
 
 def _layouts(first_lines: DataFrame, root: str, wanted: Sequence[str]) -> DataFrame:
