@@ -31,8 +31,13 @@ def melt(
     df: DataFrame, values: Mapping[str, str], value_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One ``(*keep, column_no, value, column_name)`` row per row and named SQL expression."""
-    cells = f"posexplode({sql.array(values.values(), value_type)}) AS (column_no, value)"
-    long = df.selectExpr(*map(sql.identifier, keep), cells)
+    kept = list(map(sql.identifier, keep))
+    # Spark only interprets an explode that reads many columns, so the array is built beforehand.
+    # A plain explode would then add a filter for empty arrays, which builds it once more.
+    packed = df.selectExpr(*kept, f"{sql.array(values.values(), value_type)} AS _cells")
+    explode = "posexplode_outer" if values else "posexplode"
+    long = packed.selectExpr(*kept, f"{explode}(_cells) AS (column_no, value)")
+    long = long.withColumn("column_no", F.coalesce("column_no", F.lit(0)))
     return long.withColumn("column_name", name_of("column_no", list(values)))
 
 
